@@ -98,6 +98,7 @@ def plan_migration(
     drop_states: tuple[str, ...] = (),
     read_obs: Observation | None = None,
     write_obs: Observation | None = None,
+    key_obs: Observation | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Plan the items and quarantine outputs of one migration over export lines.
 
@@ -119,6 +120,12 @@ def plan_migration(
     ranked = routed.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
 
     winners = ranked.filter(F.col("reason").isNull())
+    if key_obs is not None:
+        winners = winners.observe(
+            key_obs,
+            F.count(F.lit(1)).alias("keys"),
+            F.count_if(F.coalesce(F.col("state").isin(list(drop_states) or [""]), F.lit(False))).alias("dropped"),
+        )
     if drop_states:
         winners = winners.filter(~F.coalesce(F.col("state").isin(list(drop_states)), F.lit(False)))
     items = winners.select(F.from_json("line", ITEM_DDL).alias("item")).select("item.*")
@@ -160,7 +167,7 @@ def run_migration(
     is logged and then raised.
     """
     stages: list[dict] = []
-    read_obs, write_obs = Observation("read"), Observation("write")
+    read_obs, write_obs, key_obs = Observation("read"), Observation("write"), Observation("keys")
     started = time.time()
     stage = "read"
     try:
@@ -168,7 +175,7 @@ def run_migration(
         stage_times = {"read": time.time() - started}
         stage = "transform"
         t0 = time.time()
-        target, quarantine = plan_migration(lines, profile, contract, drop_states, read_obs, write_obs)
+        target, quarantine = plan_migration(lines, profile, contract, drop_states, read_obs, write_obs, key_obs)
         script = not profile.keep_unlisted
         optional = list(contract.optional)
         if script:
@@ -202,12 +209,13 @@ def run_migration(
         stages.append({"stage": stage, "status": "failed", "error": str(exc)[:2000]})
         _write_log(spark, output, stages)
         raise
-    r, wr = read_obs.get, write_obs.get
+    r, wr, k = read_obs.get, write_obs.get, key_obs.get
     stages = [
         {"stage": "read", "status": "ok", "rows_in": r["lines"], "rows_out": r["valid"],
          "null_mandatory": None, "seconds": stage_times["read"]},
         {"stage": "transform", "status": "ok", "rows_in": r["valid"], "rows_out": wr["written"],
-         "null_mandatory": None, "seconds": stage_times["transform"]},
+         "null_mandatory": None, "seconds": stage_times["transform"], "keys": k["keys"],
+         "dropped_by_state": k["dropped"] if drop_states else 0},
         {"stage": "write", "status": "ok", "rows_in": wr["written"], "rows_out": wr["written"],
          "null_mandatory": wr["null_mandatory"], "seconds": stage_times["write"]},
     ]
@@ -221,7 +229,10 @@ def run_migration(
     )
 
 
-STAGE_LOG_DDL = "stage string, status string, rows_in bigint, rows_out bigint, null_mandatory bigint, seconds double, error string"
+STAGE_LOG_DDL = (
+    "stage string, status string, rows_in bigint, rows_out bigint, null_mandatory bigint, seconds double, "
+    "keys bigint, dropped_by_state bigint, error string"
+)
 
 
 def _write_log(spark: SparkSession, output: str, stages: list[dict]) -> str:
