@@ -19,6 +19,54 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+# Reference SQL (DuckDB) of the exact reports, appended to snap.LATEST_ITEMS_SQL.
+STATE_COUNTS_BY_USE_CASE_SQL = """
+SELECT use_case_id, state, count(*) AS n_items FROM latest GROUP BY ALL
+"""
+
+DOCUMENTS_PER_ITEM_HISTOGRAM_SQL = """
+SELECT CASE WHEN json_type(line, '$.results.l') = 'ARRAY'
+            THEN CAST(json_array_length(line, '$.results.l') AS INTEGER) END AS n_documents,
+       count(*) AS n_items
+FROM latest GROUP BY ALL
+"""
+
+ITEM_SIZE_BY_USE_CASE_SQL = """
+SELECT use_case_id, count(*) AS n_items, CAST(sum(strlen(line)) AS BIGINT) AS total_bytes,
+       CAST(max(strlen(line)) AS BIGINT) AS max_bytes, sum(strlen(line)) / count(*) AS mean_bytes
+FROM latest GROUP BY ALL
+"""
+
+ITEMS_PER_TENANT_MONTH_SQL = """
+SELECT split_part(request_key, ':', 1) AS tenant, strftime(epoch_ms(last_updated), '%Y-%m') AS month,
+       count(*) AS n_items
+FROM latest GROUP BY ALL
+"""
+
+VALIDATE_EXPORT_FILES_SQL = """
+, found AS (
+  SELECT file_name, count(*) AS lines_found, sum(strlen(line) + 1) AS bytes_found
+  FROM kv_export_lines GROUP BY file_name
+), joined AS (
+  SELECT coalesce(m.file_name, f.file_name) AS file_name, m.items_declared, m.bytes_written AS bytes_declared,
+         CAST(coalesce(f.lines_found, 0) AS BIGINT) AS lines_found,
+         CAST(coalesce(f.bytes_found, 0) AS BIGINT) AS bytes_found, m.file_name IS NOT NULL AS listed
+  FROM export_manifest m FULL OUTER JOIN found f ON m.file_name = f.file_name
+)
+SELECT file_name, items_declared, bytes_declared, lines_found, bytes_found,
+  CASE WHEN NOT listed THEN 'unlisted' WHEN lines_found = 0 THEN 'missing'
+       WHEN lines_found < items_declared THEN 'short' WHEN lines_found > items_declared THEN 'long'
+       WHEN bytes_declared IS NOT NULL AND bytes_declared <> bytes_found THEN 'bytes_differ'
+       ELSE 'ok' END AS status
+FROM joined
+"""
+
+WORD_COUNT_DOCUMENTS_SQL = """
+, words AS (SELECT unnest(regexp_split_to_array(text, '[ \t\n\r\f]+')) AS word FROM documents)
+SELECT word, count(*) AS n FROM words WHERE word <> '' GROUP BY word
+"""
+
+
 def tenant_of(key: F.Column) -> F.Column:
     """Tenant of a key: its text up to, not including, the first ':' (the whole key without one)."""
     return F.substring_index(key, ":", 1)

@@ -20,6 +20,77 @@ from kvshift.session import new_run_dir
 from kvshift.sources.catalog import read_catalog_table, register_table
 from kvshift.sources.export import latest_per_key, parse_items
 
+# Reference SQL (DuckDB) of the jobs below, each appended to snap.LATEST_ITEMS_SQL.
+PARSE_EXPORT_ITEMS_SQL = """
+SELECT file_name, line_no, request_key AS item_key, use_case_id, version_text AS version,
+       last_updated_text AS last_updated, state,
+       CASE WHEN json_type(line, '$.results.l') = 'ARRAY'
+            THEN CAST(json_array_length(line, '$.results.l') AS INTEGER) END AS n_documents,
+       coalesce(json_type(line, '$.workflowId.m') = 'OBJECT', false) AS has_workflow,
+       CAST((json_type(line, '$.index1.s') IS NOT NULL)::INT + (json_type(line, '$.index2.s') IS NOT NULL)::INT
+          + (json_type(line, '$.index3.s') IS NOT NULL)::INT + (json_type(line, '$.index4.s') IS NOT NULL)::INT
+          + (json_type(line, '$.updateMetadataApprovalMap.m') IS NOT NULL)::INT AS INTEGER) AS n_optional
+FROM classified WHERE is_object
+"""
+
+QUARANTINE_BAD_EXPORT_LINES_SQL = """
+SELECT file_name, line_no, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+DEDUPE_SNAPSHOT_ITEMS_SQL = """
+, counts AS (
+  SELECT request_key, count(*) AS n_lines, count(DISTINCT line) AS n_distinct FROM valid GROUP BY request_key
+)
+SELECT l.request_key, c.n_lines, c.n_distinct, l.version, l.last_updated, l.state
+FROM latest l JOIN counts c USING (request_key)
+"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT request_key, count(*) AS n_lines, count(DISTINCT line) AS n_distinct_lines,
+       count(DISTINCT version_dec) AS n_versions, list_sort(list(DISTINCT file_name)) AS files
+FROM valid GROUP BY request_key HAVING count(*) >= 2
+"""
+
+READ_CATALOG_TABLE_SQL = """
+SELECT request_key, version, state FROM valid
+"""
+
+CONCAT_USECASE_VERSION_SQL = """
+SELECT request_key, use_case_id || ':' || version_text AS usecase_and_version FROM latest
+"""
+
+NULL_PATTERN_ID_SQL = """
+SELECT request_key, CAST(
+    (coalesce(json_type(line, '$.index1'), 'NULL') = 'NULL')::INT
+  + 2 * (coalesce(json_type(line, '$.index2'), 'NULL') = 'NULL')::INT
+  + 4 * (coalesce(json_type(line, '$.index3'), 'NULL') = 'NULL')::INT
+  + 8 * (coalesce(json_type(line, '$.index4'), 'NULL') = 'NULL')::INT
+  + 16 * (coalesce(json_type(line, '$.updateMetadataApprovalMap'), 'NULL') = 'NULL')::INT AS INTEGER) AS null_pattern
+FROM latest
+"""
+
+DROP_COMPLETE_ROWS_SQL = """
+SELECT file_name, line_no, state FROM classified
+WHERE is_object AND request_key IS NOT NULL AND state IS DISTINCT FROM 'COMPLETE'
+"""
+
+EXPLODE_DOCUMENT_METADATA_SQL = """
+, docs AS (
+  SELECT request_key, line, unnest(range(CAST(json_array_length(line, '$.results.l') AS BIGINT))) AS i
+  FROM latest WHERE json_type(line, '$.results.l') = 'ARRAY'
+)
+SELECT request_key, CAST(i AS INTEGER) AS doc_index,
+  json_extract_string(line, '$.results.l[' || i || '].m.otherAttributes.m.invoiceNumber.s') AS invoice_number,
+  json_extract_string(line, '$.results.l[' || i || '].m.otherAttributes.m.invoiceType.s') AS invoice_type,
+  json_extract_string(line, '$.results.l[' || i || '].m.otherAttributes.m.Flavor.s') AS flavor,
+  json_extract_string(line, '$.results.l[' || i || '].m.otherAttributes.m.orderId.s') AS order_id,
+  json_extract_string(line, '$.results.l[' || i || '].m.otherAttributes.m.marketplaceId.s') AS marketplace_id,
+  json_extract_string(line, '$.results.l[' || i || '].m.storageAttributes.m.storageType.s') AS storage_type,
+  CAST(json_extract_string(line, '$.results.l[' || i || '].m.storageAttributes.m.storageDate.n') AS BIGINT) AS storage_date,
+  json_extract_string(line, '$.results.l[' || i || '].m.storageAttributes.m.storageTypeSpecificAttributes.m.DOCUMENT_ID.s') AS document_id
+FROM docs
+"""
+
 PARSED_COLUMNS = [
     "file_name", "line_no", "request_key", "use_case_id", "version_text", "last_updated_text",
     "state", "n_documents", "has_workflow", "n_optional",
