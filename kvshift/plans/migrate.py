@@ -244,3 +244,29 @@ def _write_log(spark: SparkSession, output: str, stages: list[dict]) -> str:
 
 def read_stage_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(STAGE_LOG_DDL).json(log_path)
+
+
+CARRY = "\u0000"
+
+
+def migrate_lines(df: DataFrame, profile: Profile, contract: TargetContract | None, line_col: str = "line") -> DataFrame:
+    """Add ``item_json``: each row's line migrated under ``profile`` and rendered as the sink would.
+
+    Rows without a line get a null ``item_json``; every other column is carried through unchanged.
+    The line must hold a valid item (see :func:`kvshift.sources.export.classify_lines`).
+    """
+    carry = df.columns
+    present = df.filter(F.col(line_col).isNotNull())
+    absent = df.filter(F.col(line_col).isNull()).withColumn("item_json", F.lit(None).cast("string"))
+    items = present.select(
+        *[F.col(c).alias(CARRY + c) for c in carry],
+        F.from_json(F.col(line_col), ITEM_DDL).alias(CARRY + "item"),
+    ).select(*[CARRY + c for c in carry], CARRY + "item.*")
+    migrated = migrate_items(items, profile)
+    target_cols = [c for c in migrated.columns if not c.startswith(CARRY)]
+    if profile.keep_unlisted or contract is None:
+        rendered = render_sparse(migrated, target_cols)
+    else:
+        rendered = render_nested_nulls(migrated, [c for c in contract.columns if c in migrated.columns])
+    out = migrated.select(*[F.col(CARRY + c).alias(c) for c in carry], rendered.alias("item_json"))
+    return out.unionByName(absent)

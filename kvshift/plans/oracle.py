@@ -3,6 +3,7 @@
 Each statement runs over the source tables registered as views under their own names.
 """
 
+from kvshift.plans import change_jobs as c
 from kvshift.plans import report_jobs as r
 from kvshift.plans import snapshot as s
 from kvshift.plans import snapshot_jobs as j
@@ -28,4 +29,10 @@ SQL: dict[str, str] = {
     "items_per_tenant_month": _on_latest(r.ITEMS_PER_TENANT_MONTH_SQL),
     "validate_export_files": _on_latest(r.VALIDATE_EXPORT_FILES_SQL),
     "word_count_documents": _on_latest(r.WORD_COUNT_DOCUMENTS_SQL),
+    "duplicate_change_deliveries": c.DUPLICATE_CHANGE_DELIVERIES_SQL,
+    "change_log_compaction": c.CHANGE_RECORDS_SQL + c.CHANGE_LOG_COMPACTION_SQL,
+    "late_change_records": c.CHANGE_RECORDS_SQL + c.LATE_CHANGE_RECORDS_SQL,
+    "change_key_anomalies": s.LATEST_ITEMS_SQL.replace("WITH obj AS", "WITH records AS ("
+        + c.CHANGE_RECORDS_SQL.split("WITH records AS (", 1)[1].rsplit(")", 1)[0] + "), obj AS", 1)
+        + c.CHANGE_KEY_ANOMALIES_SQL,
 }
