@@ -358,3 +358,25 @@ def empty_vs_absent_census(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("n_docs") - F.col("n_rows")).alias("n_absent"),
         )
     )
+
+
+def infer_union_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Union schema of all exported items as (path, leaf kind, lines having it)."""
+    from kvshift.operators.json_nodes import infer_union_schema
+
+    return infer_union_schema(spark, snap.export_lines(spark, data_dir))
+
+
+def tag_conflict_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute paths whose tagged values carry different type tags on different items."""
+    from kvshift.operators.json_nodes import tag_conflict_paths
+
+    return tag_conflict_paths(spark, snap.export_lines(spark, data_dir))
+
+
+def resolve_rename_chains_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final names of rename rules that feed into each other, with cycles flagged."""
+    from kvshift.operators.rules import resolve_rename_chains
+    from kvshift.sources.tables import read_table
+
+    return resolve_rename_chains(spark, read_table(spark, data_dir, "rename_rules"))
