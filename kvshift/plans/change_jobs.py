@@ -34,6 +34,11 @@ WITH records AS (
 )
 """
 
+CHANGE_COUNTS_HOURLY_SQL = """
+SELECT date_trunc('hour', created_at) AS hour, event_name, count(DISTINCT event_id) AS n_events
+FROM kv_change_lines GROUP BY ALL
+"""
+
 DUPLICATE_CHANGE_DELIVERIES_SQL = """
 SELECT event_id, count(*) AS n_deliveries FROM kv_change_lines GROUP BY event_id HAVING count(*) >= 2
 """

@@ -30,6 +30,7 @@ SQL: dict[str, str] = {
     "validate_export_files": _on_latest(r.VALIDATE_EXPORT_FILES_SQL),
     "word_count_documents": _on_latest(r.WORD_COUNT_DOCUMENTS_SQL),
     "duplicate_change_deliveries": c.DUPLICATE_CHANGE_DELIVERIES_SQL,
+    "change_counts_hourly_stream": c.CHANGE_COUNTS_HOURLY_SQL,
     "change_log_compaction": c.CHANGE_RECORDS_SQL + c.CHANGE_LOG_COMPACTION_SQL,
     "late_change_records": c.CHANGE_RECORDS_SQL + c.LATE_CHANGE_RECORDS_SQL,
     "change_key_anomalies": s.LATEST_ITEMS_SQL.replace("WITH obj AS", "WITH records AS ("
