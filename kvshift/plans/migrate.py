@@ -270,3 +270,28 @@ def migrate_lines(df: DataFrame, profile: Profile, contract: TargetContract | No
         rendered = render_nested_nulls(migrated, [c for c in contract.columns if c in migrated.columns])
     out = migrated.select(*[F.col(CARRY + c).alias(c) for c in carry], rendered.alias("item_json"))
     return out.unionByName(absent)
+
+
+def _escape(name: str) -> str:
+    import re
+
+    return re.escape(name)
+
+
+def source_to_target_path_rules(profile: Profile) -> list[tuple[str, str]]:
+    """Regular-expression rules that map flattened source leaf paths to their migrated paths.
+
+    Document members are renamed first (inside ``results.l[i].m``), then the workflow map is
+    re-nested, then top-level names are renamed.
+    """
+    end = r"(?=[.\[]|$)"
+    rules: list[tuple[str, str]] = []
+    for old, new in profile.document_renames.items():
+        if old != new:
+            rules.append((rf"^{_escape(RESULTS_COLUMN)}\.l\[(\d+)\]\.m\.{_escape(old)}{end}", f"{RESULTS_COLUMN}.l[$1].m.{new}"))
+    wrapped = profile.top_renames.get(WORKFLOW_COLUMN, WORKFLOW_COLUMN)
+    rules.append((rf"^{_escape(WORKFLOW_COLUMN)}\.m{end}", f"{wrapped}.m.generateInvoiceGraph.m"))
+    for old, new in profile.top_renames.items():
+        if old != new and old != WORKFLOW_COLUMN:
+            rules.append((rf"^{_escape(old)}{end}", new))
+    return rules
