@@ -221,3 +221,26 @@ def verify_written_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.join(patterns, "key", "left").select(
         F.col("key").alias("request_id"), "status", pattern_ok.alias("pattern_ok")
     )
+
+
+# Write capacity of the target table shared by all loading tasks, in items per second.
+LOAD_WRITES_PER_SECOND = 20_000.0
+LOAD_WRITERS = 8
+
+
+def load_target_into_key_value_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the final-profile target items into the key-value table at a bounded rate.
+
+    Returns one report row per writer task: batches, items, write attempts, throttled retries and
+    seconds spent.
+    """
+    from kvshift.sinks.kv_store import FolderStore, load_items
+
+    target = _target(spark, data_dir, "final")
+    items = target.select(F.col("RequestId.s").alias("request_id"), render_sparse(target).alias("item_json"))
+    store_path = new_run_dir(spark, "kv-table")
+    if "://" in store_path and not store_path.startswith("file:"):
+        raise ValueError("the folder-backed store needs a shared file system path")
+    store_path = store_path.removeprefix("file:")
+    report = load_items(items, lambda: FolderStore(store_path), LOAD_WRITES_PER_SECOND, LOAD_WRITERS)
+    return report
