@@ -1,80 +1,155 @@
 """Walking arbitrary JSON lines node by node, for schema inference and drift detection.
 
-A declared schema sees only the members it names; these operators see every node.  The walk is one
-recursive query: each level explodes the objects and arrays of the previous level with
-``variant_explode``, so it runs on the executors with no driver-side loop, and its depth is that of
-the data.  Paths join member names with ``.`` and write every list element as ``[]``.
+A declared schema sees only the members it names; these operators see every node.  Each line is
+parsed once into a variant and expanded, one level of objects and arrays per step, into an array of
+its nodes held in the line's own row.  Per-line summaries (distinct paths, tags) are therefore taken
+before anything is shuffled: the only exchange carries map-side partial aggregates keyed by path,
+whose number is bounded by the distinct paths, not by the data.  The number of steps is the
+deepest bracket nesting in the input, measured by one aggregation over the text before the walk is
+planned; there is no recursion limit and no driver-side loop over data.  Paths join member names
+with ``.`` and write every list element as ``[]``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Member names of a tagged value: string, number, map and list.
 TAGS = ("s", "n", "m", "l")
 
-NODES_SQL = """
-WITH RECURSIVE nodes(line_id, path, v) AS (
-  SELECT line_id, CAST('' AS STRING), v FROM {roots}
-  UNION ALL
-  SELECT n.line_id,
-         CASE WHEN e.key IS NULL THEN concat(n.path, '[]')
-              WHEN n.path = '' THEN e.key
-              ELSE concat(n.path, '.', e.key) END,
-         e.value
-  FROM nodes n, LATERAL variant_explode(n.v) e
-)
-SELECT line_id, path, v, schema_of_variant(v) AS shape FROM nodes
-"""
 
+def max_nesting(text: Column) -> Column:
+    """Deepest nesting of ``{``/``[`` in JSON text, ignoring brackets inside string literals."""
+    no_strings = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    brackets = F.regexp_replace(no_strings, r"[^\[\]{}]", "")
+    steps = F.transform(F.split(brackets, ""), lambda c: F.when(c.isin("[", "{"), 1).when(c.isin("]", "}"), -1).otherwise(0))
+    start = F.struct(F.lit(0).alias("d"), F.lit(0).alias("m"))
+    walk = F.aggregate(
+        steps,
+        start,
+        lambda acc, x: F.struct((acc["d"] + x).alias("d"), F.greatest(acc["m"], acc["d"] + x).alias("m")),
+    )
+    return walk["m"]
 
-def json_object_roots(lines: DataFrame, line_col: str = "line", id_cols: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Lines that are one JSON object, as ``(line_id, v)`` with the parsed variant."""
-    line_id = F.concat_ws("\u0000", *[F.col(c).cast("string") for c in id_cols])
-    parsed = lines.select(line_id.alias("line_id"), F.try_parse_json(F.col(line_col)).alias("v"))
-    return parsed.filter(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT<"))
 
+def json_object_roots(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines that are one JSON object, as a single variant column ``v``."""
+    parsed = lines.select(F.try_parse_json(F.col(line_col)).alias("v"))
+    return parsed.filter(F.try_variant_get(F.col("v"), "$", "map<string,variant>").isNotNull())
 
-def json_nodes(spark: SparkSession, roots: DataFrame) -> DataFrame:
-    """Every node below each root: ``(line_id, path, leaf, tag)``.
 
-    ``leaf`` is string, number, boolean, null, empty_object or empty_array for leaves, else null.
-    ``tag`` is the member name of a tagged value (an object with exactly one member, named s, n, m
-    or l), else null.
-    """
-    nodes = spark.sql(NODES_SQL, roots=roots)
-    shape = F.col("shape")
-    keys = F.map_keys(F.try_variant_get(F.col("v"), "$", "map<string,variant>"))
-    is_object = shape.startswith("OBJECT<")
-    is_array = shape.startswith("ARRAY<")
+def _member_path(path: Column, key: Column) -> Column:
+    return F.when(path == "", key).otherwise(F.concat(path, F.lit("."), key))
+
+
+def _opened(node: Column) -> Column:
+    """A frontier node with its value viewed once as an object and once as an array."""
+    v = node["v"]
+    return F.struct(
+        node["path"].alias("path"),
+        v.alias("v"),
+        F.try_variant_get(v, "$", "map<string,variant>").alias("members"),
+        F.try_variant_get(v, "$", "array<variant>").alias("elements"),
+    )
+
+
+def _children(node: Column) -> Column:
+    path, members, elements = node["path"], node["members"], node["elements"]
+    return (
+        F.when(members.isNotNull(), F.transform(F.map_entries(members), lambda e: F.struct(_member_path(path, e["key"]).alias("path"), e["value"].alias("v"))))
+        .when(elements.isNotNull(), F.transform(elements, lambda x: F.struct(F.concat(path, F.lit("[]")).alias("path"), x.alias("v"))))
+        .otherwise(F.array())
+    )
+
+
+def _describe(node: Column) -> Column:
+    """``(path, leaf, tag)`` of an opened node; the variant itself is not kept."""
+    members, elements = node["members"], node["elements"]
+    scalar = F.schema_of_variant(node["v"])
     leaf = (
-        F.when(shape == "STRING", F.lit("string"))
-        .when(shape == "OBJECT<>", F.lit("empty_object"))
-        .when(is_array & (F.size(F.try_variant_get(F.col("v"), "$", "array<variant>")) == 0), F.lit("empty_array"))
-        .when(shape == "BOOLEAN", F.lit("boolean"))
-        .when(shape == "VOID", F.lit("null"))
-        .when(~is_object & ~is_array, F.lit("number"))
+        F.when(members.isNotNull(), F.when(F.size(members) == 0, F.lit("empty_object")))
+        .when(elements.isNotNull(), F.when(F.size(elements) == 0, F.lit("empty_array")))
+        .when(scalar == "STRING", F.lit("string"))
+        .when(scalar == "BOOLEAN", F.lit("boolean"))
+        .when(scalar == "VOID", F.lit("null"))
+        .otherwise(F.lit("number"))
     )
-    tag = F.when(is_object, F.when((F.size(keys) == 1) & F.get(keys, 0).isin(*TAGS), F.get(keys, 0)))
-    return nodes.select("line_id", "path", leaf.alias("leaf"), tag.alias("tag"))
+    keys = F.map_keys(members)
+    tag = F.when((F.size(keys) == 1) & F.get(keys, 0).isin(*TAGS), F.get(keys, 0))
+    return F.struct(node["path"].alias("path"), leaf.alias("leaf"), tag.alias("tag"))
 
 
-def infer_union_schema(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def json_nodes(roots: DataFrame, depth: int) -> DataFrame:
+    """Every root's nodes below it as one array column ``nodes`` of ``(path, leaf, tag)``.
+
+    ``depth`` is the deepest container nesting to walk (see :func:`max_nesting`).  The root itself
+    is left out.  ``leaf`` is string, number, boolean, null, empty_object or empty_array for leaves,
+    else null.  ``tag`` is the member name of a tagged value (an object with exactly one member,
+    named s, n, m or l), else null.
+
+    Each step describes the frontier, keeps only the description, and makes the frontier's children
+    the next frontier, so a value's bytes are carried only until its own level is reached.
+    """
+    root = _opened(F.struct(F.lit("").alias("path"), F.col("v").alias("v")))
+    state = roots.select(
+        F.array().cast("array<struct<path:string,leaf:string,tag:string>>").alias("done"),
+        F.transform(_children(root), _opened).alias("frontier"),
+    )
+    for _ in range(max(depth - 1, 0)):
+        state = state.select(
+            F.concat("done", F.transform("frontier", _describe)).alias("done"),
+            F.transform(F.flatten(F.transform("frontier", _children)), _opened).alias("frontier"),
+        )
+    return state.select(F.concat("done", F.transform("frontier", _describe)).alias("nodes"))
+
+
+def walk_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """:func:`json_nodes` of the object lines, walked to the deepest nesting found in the text."""
+    depth = lines.agg(F.max(max_nesting(F.col(line_col)))).first()[0] or 0
+    return json_nodes(json_object_roots(lines, line_col), int(depth))
+
+
+def infer_union_schema(lines: DataFrame) -> DataFrame:
     """Distinct ``(path, leaf)`` pairs over all object lines, with the number of lines having each.
 
     Leaves that are always empty maps or lists are kept, unlike Spark's JSON inference.
     """
-    leaves = json_nodes(spark, json_object_roots(lines)).filter(F.col("leaf").isNotNull())
-    per_line = leaves.select("path", "leaf", "line_id").distinct()
-    return per_line.groupBy("path", "leaf").agg(F.count(F.lit(1)).alias("n_lines"))
+    per_line = walk_lines(lines).select(
+        F.explode(
+            F.array_distinct(
+                F.transform(
+                    F.filter("nodes", lambda n: n["leaf"].isNotNull()),
+                    lambda n: F.struct(n["path"].alias("path"), n["leaf"].alias("leaf")),
+                )
+            )
+        ).alias("p")
+    )
+    return per_line.groupBy(F.col("p.path").alias("path"), F.col("p.leaf").alias("leaf")).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def tag_conflict_paths(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def tag_conflict_paths(lines: DataFrame) -> DataFrame:
     """Paths whose tagged values carry two or more different tags across lines."""
-    tagged = json_nodes(spark, json_object_roots(lines)).filter(F.col("tag").isNotNull())
-    per_line = tagged.select("path", "line_id", "tag").distinct()
+    pairs = F.array_sort(
+        F.array_distinct(
+            F.transform(
+                F.filter("nodes", lambda n: n["tag"].isNotNull()),
+                lambda n: F.struct(n["path"].alias("path"), n["tag"].alias("tag")),
+            )
+        )
+    )
+    per_line_pairs = walk_lines(lines).select(pairs.alias("pairs"))
+    first_of_path = F.transform(
+        "pairs",
+        lambda p, i: F.struct(
+            p["path"].alias("path"),
+            p["tag"].alias("tag"),
+            ((i == 0) | (p["path"] != F.get(F.col("pairs"), i - 1)["path"])).alias("first"),
+        ),
+    )
+    per_line = per_line_pairs.select(F.explode(first_of_path).alias("p")).select("p.*")
     per_path = per_line.groupBy("path").agg(
         F.array_sort(F.collect_set("tag")).alias("tags"),
-        F.count_distinct("line_id").alias("n_lines"),
+        F.count_if("first").alias("n_lines"),
     )
     return per_path.filter(F.size("tags") >= 2)

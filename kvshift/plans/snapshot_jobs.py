@@ -364,14 +364,14 @@ def infer_union_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union schema of all exported items as (path, leaf kind, lines having it)."""
     from kvshift.operators.json_nodes import infer_union_schema
 
-    return infer_union_schema(spark, snap.export_lines(spark, data_dir))
+    return infer_union_schema(snap.export_lines(spark, data_dir))
 
 
 def tag_conflict_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute paths whose tagged values carry different type tags on different items."""
     from kvshift.operators.json_nodes import tag_conflict_paths
 
-    return tag_conflict_paths(spark, snap.export_lines(spark, data_dir))
+    return tag_conflict_paths(snap.export_lines(spark, data_dir))
 
 
 def resolve_rename_chains_job(spark: SparkSession, data_dir: str) -> DataFrame:
