@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,11 +40,28 @@ def shared_dir(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="kvshift-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the shared checkpoint folder, with its lineage cut.
+
+    For an intermediate that several later branches read: each branch then reads the saved rows
+    instead of recomputing the plan, and a lost executor costs a re-read, not a recomputation from
+    the sources.  The rows are held in storage only while the checkpoint is written, so the plan
+    runs once rather than once for the action and again for the checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder under the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
