@@ -97,18 +97,24 @@ def duplicate_change_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def change_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last change of every key, with the key's number of distinct changes."""
+    """The last change of every key, with the key's number of distinct changes.
+
+    One hash aggregation per key: the last change is the maximum of (sequence number, event id,
+    change), which is combined map-side, so a key with very many changes costs one row per map task
+    in the shuffle rather than a sort of all its changes in one task.
+    """
     records = with_image_fields(distinct_records_by_key(_records(spark, data_dir)))
-    w = Window.partitionBy("request_key").orderBy(F.col("sequence_number").desc(), F.col("event_id").desc())
     version = F.when(
         (F.col("event_name") != "REMOVE") & is_digits(F.col("image_version_text")),
         F.col("image_version_text").try_cast("bigint"),
     )
-    return (
-        records.withColumn("_rank", F.row_number().over(w))
-        .withColumn("n_changes", F.count(F.lit(1)).over(Window.partitionBy("request_key")))
-        .filter("_rank = 1")
-        .select("request_key", "event_name", "sequence_number", version.alias("version"), "n_changes")
+    last = F.max(F.struct("sequence_number", "event_id", "event_name", version.alias("version")))
+    return records.groupBy("request_key").agg(last.alias("_last"), F.count(F.lit(1)).alias("n_changes")).select(
+        "request_key",
+        F.col("_last.event_name").alias("event_name"),
+        F.col("_last.sequence_number").alias("sequence_number"),
+        F.col("_last.version").alias("version"),
+        "n_changes",
     )
 
 

@@ -128,25 +128,51 @@ def quarantine_bad_export_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dedupe_snapshot_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One latest item per key with the number of its copies and of their distinct texts."""
+    """One latest item per key with the number of its copies and of their distinct texts.
+
+    Hash aggregations only: the latest copy is the maximum of (version, last update, line text) and
+    is combined map-side, and distinct texts are counted by Spark's two-step distinct aggregation,
+    keyed first by (key, text).  No key's copies are sorted together in one task.
+    """
     valid = snap.classified_lines(spark, data_dir).filter(F.col("reason").isNull())
-    ranked = snap.with_copy_counts(valid)
-    return ranked.filter("_rank = 1").select(
-        "request_key", "n_lines", F.col("n_distinct").cast("bigint").alias("n_distinct"),
-        "version", "last_updated", "state",
+    latest = F.max(
+        F.struct(
+            F.col("version_text").try_cast("decimal(38,0)").alias("v"),
+            F.col("last_updated_text").try_cast("decimal(38,0)").alias("u"),
+            F.col("line").alias("line"),
+            "version",
+            "last_updated",
+            "state",
+        )
+    )
+    return valid.groupBy("request_key").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("line").alias("n_distinct"),
+        latest.alias("_latest"),
+    ).select(
+        "request_key",
+        "n_lines",
+        F.col("n_distinct").cast("bigint").alias("n_distinct"),
+        F.col("_latest.version").alias("version"),
+        F.col("_latest.last_updated").alias("last_updated"),
+        F.col("_latest.state").alias("state"),
     )
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys on two or more valid lines: how many copies, how they differ and which files hold them."""
+    """Keys on two or more valid lines: how many copies, how they differ and which files hold them.
+
+    One aggregation per key over (count, distinct texts, distinct versions, file set); the file set
+    is bounded by the number of export files, whatever the key's number of copies.
+    """
     valid = snap.classified_lines(spark, data_dir).filter(F.col("reason").isNull())
-    ranked = snap.with_copy_counts(valid).filter(F.col("n_lines") >= 2)
-    return ranked.groupBy("request_key").agg(
-        F.first("n_lines").alias("n_lines"),
-        F.first("n_distinct").cast("bigint").alias("n_distinct_lines"),
-        F.first("n_versions").cast("bigint").alias("n_versions"),
+    per_key = valid.groupBy("request_key").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("line").cast("bigint").alias("n_distinct_lines"),
+        F.count_distinct(F.col("version_text").try_cast("decimal(38,0)")).cast("bigint").alias("n_versions"),
         F.array_sort(F.collect_set("file_name")).alias("files"),
     )
+    return per_key.filter(F.col("n_lines") >= 2)
 
 
 def read_catalog_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ changes is ``sequence_number``, whatever the arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvshift.sources.export import is_digits, parse_header, quarantine_reason
@@ -21,18 +21,13 @@ def change_records(changes: DataFrame) -> DataFrame:
 
 
 def distinct_records_by_key(records: DataFrame) -> DataFrame:
-    """One row per event id, partitioned by key.
+    """One row per event id.
 
-    Repeats are identical rows, so they sit next to each other in (sequence, event id) order within
-    their key; dropping a row equal to its predecessor dedupes in the same shuffle that later
-    per-key steps use.
+    Repeated deliveries are identical rows, so any one of them stands for the record.  The dedupe is
+    keyed by event id, which is unique per change: repeats are dropped map-side before the shuffle,
+    and a key with very many changes is still spread over all tasks.
     """
-    w = Window.partitionBy("request_key").orderBy("sequence_number", "event_id")
-    return (
-        records.withColumn("_prev", F.lag("event_id").over(w))
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("event_id")))
-        .drop("_prev")
-    )
+    return records.dropDuplicates(["event_id"])
 
 
 def with_image_fields(records: DataFrame) -> DataFrame:
