@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kvshift.plans import snapshot as snap
 from kvshift.plans.migrate import migrate_lines
 from kvshift.session import new_run_dir
+from kvshift.operators.overtaking import overtaking_counts
 from kvshift.sinks.keyed_table import KeyedTable, keep_highest
 from kvshift.sources.changes import applied_changes, change_records, distinct_records_by_key, with_image_fields
 from kvshift.sources.export import is_digits
@@ -118,63 +119,20 @@ def change_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _overtaking_counts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one key's records: how many later-sequenced records arrived strictly earlier.
-
-    Records are visited in descending sequence order while a Fenwick tree over arrival ranks counts
-    those already seen (greater sequence) with a smaller arrival: O(n log n) per key.
-    """
-    pdf = pdf.sort_values(["sequence_number", "event_id"], ascending=[False, False]).reset_index(drop=True)
-    arrivals = pdf["arrived_at"].to_numpy()
-    ranks = pd.Series(arrivals).rank(method="dense").astype(int).to_numpy()
-    size = int(ranks.max()) if len(ranks) else 0
-    tree = [0] * (size + 1)
-    counts = []
-    seqs = pdf["sequence_number"].to_numpy()
-    i = 0
-    n = len(pdf)
-    while i < n:
-        j = i
-        while j < n and seqs[j] == seqs[i]:
-            j += 1
-        for k in range(i, j):
-            r, total = ranks[k] - 1, 0
-            while r > 0:
-                total += tree[r]
-                r -= r & -r
-            counts.append(total)
-        for k in range(i, j):
-            r = ranks[k]
-            while r <= size:
-                tree[r] += 1
-                r += r & -r
-        i = j
-    pdf["n_overtaking"] = counts
-    out = pdf[pdf["n_overtaking"] > 0]
-    return out[["event_id", "request_key", "sequence_number", "n_overtaking"]]
-
-
 def late_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records overtaken in delivery by a later change of the same key, with the overtaking count.
 
-    A window flags the keys that have any late record (the earliest arrival among greater
-    sequences precedes the record's own); only those keys' records are counted exactly, per key.
+    An exact per-record dominance count (greater sequence number, strictly earlier arrival) within
+    each key; keys with very many changes are split into bounded blocks rather than handled whole.
     """
     records = distinct_records_by_key(_records(spark, data_dir)).select(
-        "event_id", "request_key", "sequence_number", "arrived_at"
+        "event_id", "request_key", "sequence_number", F.unix_micros("arrived_at").alias("arrived_us")
     )
-    later = Window.partitionBy("request_key").orderBy(F.col("sequence_number").desc()).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    flagged = records.withColumn("_first_later_arrival", F.min("arrived_at").over(later)).withColumn(
-        "_late", F.coalesce(F.col("_first_later_arrival") < F.col("arrived_at"), F.lit(False))
-    )
-    key_has_late = F.max(F.col("_late").cast("int")).over(Window.partitionBy("request_key"))
-    candidates = flagged.withColumn("_key_late", key_has_late).filter(F.col("_key_late") == 1).select(
-        "event_id", "request_key", "sequence_number", "arrived_at"
-    )
-    return candidates.groupBy("request_key").applyInPandas(
-        _overtaking_counts, "event_id string, request_key string, sequence_number bigint, n_overtaking bigint"
+    counts = overtaking_counts(records, "request_key", "sequence_number", "arrived_us", "event_id")
+    return (
+        counts.filter(F.col("n_overtaking") > 0)
+        .join(records, "event_id")
+        .select("event_id", "request_key", "sequence_number", "n_overtaking")
     )
 
 

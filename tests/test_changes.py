@@ -5,7 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kvshift.plans.change_jobs import _overtaking_counts, change_rows, resolve_final_items, snapshot_rows
+from kvshift.operators.overtaking import overtaking_counts
+from kvshift.plans.change_jobs import change_rows, resolve_final_items, snapshot_rows
 from kvshift.sinks.keyed_table import KeyedTable
 from kvshift.sources.changes import change_records, distinct_records_by_key
 
@@ -53,16 +54,13 @@ def brute_force_late(records):
 
 
 def test_late_records_match_brute_force(spark):
-    import pandas as pd
-
     recs = spark.createDataFrame(CHANGES, DDL)
-    distinct = distinct_records_by_key(change_records(recs)).toPandas()
-    got = {}
-    for _, group in distinct.groupby("request_key"):
-        for _, row in _overtaking_counts(group[["event_id", "request_key", "sequence_number", "arrived_at"]].copy()).iterrows():
-            got[row["event_id"]] = row["n_overtaking"]
-    assert got == brute_force_late(CHANGES)
-    assert isinstance(distinct, pd.DataFrame) and len(distinct) == 8
+    distinct = distinct_records_by_key(change_records(recs)).withColumn("arrived_us", F.unix_micros("arrived_at"))
+    assert distinct.count() == 8
+    for group_limit, blocks in [(100_000, 512), (1, 2)]:
+        counts = overtaking_counts(distinct, "request_key", "sequence_number", "arrived_us", "event_id", group_limit, blocks)
+        got = {r["event_id"]: r["n_overtaking"] for r in counts.filter("n_overtaking > 0").collect()}
+        assert got == brute_force_late(CHANGES)
 
 
 def test_final_state_equals_sequential_replay(spark):
