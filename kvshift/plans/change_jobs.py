@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvshift.plans import snapshot as snap
 from kvshift.plans.migrate import migrate_lines
 from kvshift.session import new_run_dir
 from kvshift.operators.overtaking import overtaking_counts
+from kvshift.operators.previous import with_previous
 from kvshift.sinks.keyed_table import KeyedTable, keep_highest
 from kvshift.sources.changes import applied_changes, change_records, distinct_records_by_key, with_image_fields
 from kvshift.sources.export import is_digits
@@ -143,9 +143,11 @@ def change_key_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         snap.classified_lines(spark, data_dir).filter(F.col("reason").isNull()).select("request_key").distinct()
         .withColumn("_in_snapshot", F.lit(True))
     )
-    w = Window.partitionBy("request_key").orderBy("sequence_number", "event_id")
-    prev = F.lag("event_name").over(w)
-    joined = records.join(snapshot_keys, "request_key", "left")
+    joined = with_previous(
+        records.join(snapshot_keys, "request_key", "left"),
+        "request_key", ["sequence_number", "event_id"], "event_name", "_prev",
+    )
+    prev = F.col("_prev")
     exists_before = F.when(prev.isNull(), F.coalesce(F.col("_in_snapshot"), F.lit(False))).otherwise(prev != "REMOVE")
     with_state = joined.withColumn("_exists", exists_before)
     anomaly = (
