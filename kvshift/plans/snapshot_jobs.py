@@ -6,7 +6,7 @@ files behind write them under the session's shared folder first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvshift.functions.tagged import concat_attributes, decode_attributes, encode_attributes, null_pattern_id
@@ -372,11 +372,16 @@ def empty_vs_absent_census(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("raw").isin('{"m":{}}', '{"l":[]}')).alias("n_empty"),
     )
-    # The aggregate has one row per distinct member name, so a global window over it is small.
-    n_docs = F.max(F.when(F.col("member").isNull(), F.col("n_rows"))).over(Window.partitionBy())
+    # The document count is one row; joining it on a constant key broadcasts exactly that row
+    # instead of gathering every member into one window task.
+    n_docs = (
+        per_member.filter(F.col("member").isNull())
+        .select(F.lit(0).alias("_one"), F.col("n_rows").alias("n_docs"))
+    )
     return (
-        per_member.withColumn("n_docs", n_docs)
-        .filter(F.col("member").isNotNull())
+        per_member.filter(F.col("member").isNotNull())
+        .withColumn("_one", F.lit(0))
+        .join(F.broadcast(n_docs), "_one")
         .select(
             "member",
             F.col("n_rows").alias("n_present"),
