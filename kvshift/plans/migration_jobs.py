@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvshift.operators.reconcile import canonical_text, fingerprint, reconcile_fingerprints
+from kvshift.operators.reconcile import canonical_text, fingerprint, reconcile_fingerprints, reconcile_texts, reconciliation_report
 from kvshift.operators.selection import exclude_null_pattern, filter_null_pattern, null_pattern_counts, sql_over_view
 from kvshift.plans import snapshot as snap
 from kvshift.plans.migrate import plan_migration, read_stage_log, run_migration
@@ -47,6 +47,21 @@ def migrate_snapshot_final_profile(spark: SparkSession, data_dir: str) -> DataFr
     return written.select(F.get_json_object("value", "$.RequestId.s").alias("request_id"), F.col("value").alias("item_json"))
 
 
+def reconcile_migrated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the final-profile migration, read back what it wrote and reconcile it with the planned
+    target items of the latest valid export items: one report row of row counts and keys per status.
+
+    Every planned item must arrive exactly once and intact; the written lines are compared as raw
+    text in canonical form, so a lost or repeated output file, a member written as null and a
+    changed value all show.  One shuffle of (key, side, fingerprint) tuples, no join of items.
+    """
+    result = _migrate(spark, data_dir, "final")
+    target = _target(spark, data_dir, "final")
+    expected = target.select(F.col("RequestId.s").alias("key"), render_sparse(target).alias("value"))
+    written = spark.read.text(result.items_path).select(F.get_json_object("value", "$.RequestId.s").alias("key"), "value")
+    return reconciliation_report(reconcile_texts(expected, written))
+
+
 def migrate_snapshot_final_drop_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-profile migration of the items whose state is not exactly COMPLETE."""
     result = _migrate(spark, data_dir, "final", drop_states=("COMPLETE",))
