@@ -186,6 +186,44 @@ def null_pattern_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_pattern_counts(target, list(snap.contract(spark, data_dir).optional))
 
 
+def migration_null_pattern_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per null pattern: rows the script-profile migration wrote into that pattern's folder against
+    the rows of the planned target with that pattern, and how many written rows are misfiled.
+
+    A written row is misfiled when the optional members its own JSON lacks give another pattern
+    than its folder.  Both sides are aggregated before they meet (at most one row per pattern), so
+    the final join is of two small tables whatever the data size.
+    """
+    con = snap.contract(spark, data_dir)
+    optional = list(con.optional)
+    result = _migrate(spark, data_dir, "script")
+    predicted = null_pattern_counts(_target(spark, data_dir, "script"), optional).select(
+        "null_pattern", F.col("n_items").alias("expected_rows")
+    )
+    written = spark.read.text(result.items_path).select(
+        F.col("null_pattern").cast("int").alias("null_pattern"),
+        F.json_object_keys("value").alias("_members"),
+    )
+    own_pattern = F.lit(0)
+    for name, bit in optional:
+        own_pattern = own_pattern + F.shiftleft((~F.array_contains("_members", name)).cast("int"), bit)
+    per_folder = written.groupBy("null_pattern").agg(
+        F.count(F.lit(1)).alias("written_rows"),
+        F.count_if(own_pattern.cast("int") != F.col("null_pattern")).alias("misfiled_rows"),
+    )
+    joined = predicted.join(per_folder, "null_pattern", "full")
+    expected_rows = F.coalesce(F.col("expected_rows"), F.lit(0)).cast("bigint")
+    written_rows = F.coalesce(F.col("written_rows"), F.lit(0)).cast("bigint")
+    misfiled = F.coalesce(F.col("misfiled_rows"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "null_pattern",
+        expected_rows.alias("expected_rows"),
+        written_rows.alias("written_rows"),
+        misfiled.alias("misfiled_rows"),
+        ((expected_rows == written_rows) & (misfiled == 0)).alias("ok"),
+    )
+
+
 def sql_over_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(spark, data_dir, "script")
     query = (

@@ -52,3 +52,15 @@ def test_damaged_output_is_reported(spark):
         None: "null_key",
     }
     assert reconcile_texts(expected, expected).filter(F.col("status") != "match").count() == 0
+
+
+def test_null_pattern_report_matches_written_folders(spark, sf_small):
+    from kvshift.plans.migration_jobs import migration_null_pattern_report, migrate_snapshot_script_profile
+
+    report = migration_null_pattern_report(spark, sf_small).collect()
+    assert report and all(r["ok"] for r in report)
+    assert len({r["null_pattern"] for r in report}) == len(report)
+    n_keys = snap.latest(spark, sf_small).select("request_key").distinct().count()
+    assert sum(r["expected_rows"] for r in report) == sum(r["written_rows"] for r in report) == n_keys
+    written = migrate_snapshot_script_profile(spark, sf_small).groupBy("null_pattern").count().collect()
+    assert {r["null_pattern"]: r["count"] for r in written} == {r["null_pattern"]: r["written_rows"] for r in report}
