@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvshift.operators.reconcile import canonical_text, fingerprint, reconcile_fingerprints, reconcile_texts, reconciliation_report
+from kvshift.operators.reconcile import (
+    canonical_text, fingerprint, reconcile_by_key, reconcile_fingerprints, reconcile_texts, reconciliation_report,
+)
 from kvshift.operators.selection import exclude_null_pattern, filter_null_pattern, null_pattern_counts, sql_over_view
 from kvshift.plans import snapshot as snap
 from kvshift.plans.migrate import plan_migration, read_stage_log, run_migration
 from kvshift.session import new_run_dir
+from kvshift.sources.typed_json import read_typed_json
 from kvshift.sinks.json_lines import render_nested_nulls, render_sparse, write_by_null_pattern, write_json_nested_nulls, write_json_sparse
 
 NULL_PATTERN_PARAMETER = 30
@@ -62,6 +65,21 @@ def reconcile_migrated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     return reconciliation_report(reconcile_texts(expected, written))
 
 
+def read_typed_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the planned final-profile items as sparse JSON lines, scan them back with the target
+    schema and reconcile both by key: one report row.
+
+    Proves the sink and the scan agree on absent, null and empty values: an absent member reads
+    back as null, and empty maps and lists read back empty, not null.
+    """
+    target = _target(spark, data_dir, "final")
+    out = new_run_dir(spark, "round-trip")
+    write_json_sparse(target, out)
+    back = read_typed_json(spark, out, target.schema)
+    statuses = reconcile_by_key(target, back, F.col("RequestId.s"))
+    return reconciliation_report(statuses)
+
+
 def migrate_snapshot_final_drop_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-profile migration of the items whose state is not exactly COMPLETE."""
     result = _migrate(spark, data_dir, "final", drop_states=("COMPLETE",))
