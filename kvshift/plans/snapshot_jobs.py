@@ -391,6 +391,57 @@ def empty_vs_absent_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rename_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rename rule, with its chain resolved: how many latest items (top-level rules) and
+    how many documents and items (document rules) carry the attribute it renames.
+
+    A rule that touches nothing is stale or misspelt; this shows it before a migration runs.  Names
+    are counted with one aggregation keyed by (scope, name), combined map-side, and joined to the
+    rules, which hold one row per rule.
+    """
+    from kvshift.operators.rules import resolve_rename_chains
+    from kvshift.sources.tables import read_table
+
+    latest = snap.latest(spark, data_dir)
+    docs = F.from_json("line", "results struct<l:array<struct<m:map<string,string>>>>")["results"]["l"]
+    doc_names = F.transform(
+        F.coalesce(docs, F.array().cast("array<struct<m:map<string,string>>>")),
+        lambda d: F.coalesce(F.map_keys(d["m"]), F.array().cast("array<string>")),
+    )
+    per_item = latest.select(F.json_object_keys("line").alias("top"), F.flatten(doc_names).alias("doc"))
+
+    def tally(scope: str, names: F.Column, items: int, documents: int) -> F.Column:
+        return F.transform(
+            names,
+            lambda n: F.struct(
+                F.lit(scope).alias("scope"), n.alias("name"), F.lit(items).alias("i"), F.lit(documents).alias("d")
+            ),
+        )
+
+    tallies = F.concat(
+        tally("top", F.coalesce(F.col("top"), F.array().cast("array<string>")), 1, 0),
+        tally("results", F.array_distinct("doc"), 1, 0),
+        tally("results", F.col("doc"), 0, 1),
+    )
+    counts = (
+        per_item.select(F.inline(tallies))
+        .groupBy("scope", "name")
+        .agg(F.sum("i").alias("n_items"), F.sum("d").alias("n_documents"))
+    )
+    chains = resolve_rename_chains(spark, read_table(spark, data_dir, "rename_rules"))
+    joined = chains.join(counts, (chains["scope"] == counts["scope"]) & (chains["old_name"] == counts["name"]), "left")
+    return joined.select(
+        chains["profile"],
+        chains["scope"],
+        "old_name",
+        "final_name",
+        "hops",
+        "cyclic",
+        F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
+        F.when(chains["scope"] == "top", F.lit(None)).otherwise(F.coalesce("n_documents", F.lit(0))).cast("bigint").alias("n_documents"),
+    )
+
+
 def infer_union_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union schema of all exported items as (path, leaf kind, lines having it)."""
     from kvshift.operators.json_nodes import infer_union_schema
