@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kvshift.llm.decontamination import benchmark_overlap
 from kvshift.llm.near_duplicates import near_duplicates
 
 
@@ -14,3 +16,16 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document, on four-word shingles at a similarity of 0.8."""
     return near_duplicates(table(spark, data_dir, "documents"), shingle=4).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the words covered by ten-word benchmark windows and the items they come from."""
+    found = benchmark_overlap(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
