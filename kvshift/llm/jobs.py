@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvshift.llm.decontamination import benchmark_overlap
+from kvshift.llm.language import fit_languages, identify_languages
 from kvshift.llm.near_duplicates import near_duplicates
 
 
@@ -29,3 +30,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents that are not held out.
+
+    A quarter of the documents is held out to measure accuracy: those whose id, hashed by CRC-32,
+    leaves 2 when divided by four.
+    """
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select(F.col("id").alias("doc_id"), F.crc32(F.col("id").cast("string")) % 4 == 2, "lang_pred", "score", "ambiguous").toDF("doc_id", "held_out", "lang_pred", "score", "ambiguous")
