@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvshift.llm.decontamination import benchmark_overlap
 from kvshift.llm.language import fit_languages, identify_languages
 from kvshift.llm.near_duplicates import near_duplicates
+from kvshift.llm.token_shards import read_token_shards, write_token_shards
+from kvshift.session import new_run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +46,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = fit_languages(docs.where(~held_out))
     return identify_languages(docs, model).select(F.col("id").alias("doc_id"), F.crc32(F.col("id").cast("string")) % 4 == 2, "lang_pred", "score", "ambiguous").toDF("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def token_shard_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as compressed token-id files, read them back and give each one's place and checksum."""
+    path = new_run_dir(spark, "token-shards")
+    write_token_shards(table(spark, data_dir, "documents"), path, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return read_token_shards(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

@@ -21,19 +21,23 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 class Alphabet:
-    """Which bytes separate words; A-Z count as a-z.  Non-ASCII bytes always belong to words."""
+    """Which bytes separate words; A-Z count as a-z if ``fold``.  Non-ASCII bytes always belong to words."""
 
-    def __init__(self, separators: bytes, seed: int = 7):
+    def __init__(self, separators: bytes, fold: bool = True, seed: int = 7):
         self.separator = np.zeros(256, bool)
         self.separator[list(separators)] = True
         self.value = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
-        self.value[65:91] = self.value[97:123]
+        if fold:
+            self.value[65:91] = self.value[97:123]
         self.value[self.separator] = 0
 
 
 SPACED = Alphabet(bytes([0x20, *range(0x09, 0x0E)]))
 """Words are runs of anything but ASCII white space."""
 
+SPACED_EXACT = Alphabet(bytes([0x20, *range(0x09, 0x0E)]), fold=False)
+"""The same words, told apart by case."""
+
 ALPHANUMERIC = Alphabet(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 """Words are runs of ASCII letters, digits and non-ASCII characters."""
 
