@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kvshift.llm.decontamination import benchmark_overlap
 from kvshift.llm.language import fit_languages, identify_languages
 from kvshift.llm.near_duplicates import near_duplicates
+from kvshift.llm.token_counts import count_tokens
 from kvshift.llm.token_shards import read_token_shards, write_token_shards
 from kvshift.session import new_run_dir
 
@@ -53,3 +54,9 @@ def token_shard_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     path = new_run_dir(spark, "token-shards")
     write_token_shards(table(spark, data_dir, "documents"), path, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     return read_token_shards(spark, path).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a 512-token context."""
+    counts = count_tokens(table(spark, data_dir, "documents"), f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
