@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from kvshift.llm.decontamination import benchmark_overlap
 from kvshift.llm.language import fit_languages, identify_languages
+from kvshift.llm.license_scan import scan_licenses
 from kvshift.llm.near_duplicates import near_duplicates
+from kvshift.llm.text_scoring import score_texts
 from kvshift.llm.token_counts import count_tokens
 from kvshift.llm.token_shards import read_token_shards, write_token_shards
 from kvshift.session import new_run_dir
@@ -60,3 +62,19 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Bytes and tokens of every document, and whether it exceeds a 512-token context."""
     counts = count_tokens(table(spark, data_dir, "documents"), f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under models learned from four fifths of them.
+
+    Held out are the documents whose id, hashed by CRC-32, leaves 1 when divided by five.
+    """
+    docs = table(spark, data_dir, "documents")
+    held_out = lambda column: F.crc32(F.col(column).cast("string")) % 5 == 1
+    scores = score_texts(docs, docs.where(~held_out("doc_id")))
+    return scores.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 BLOCK_BYTES = 1 << 20
 """Bytes hashed at once; a block grows beyond this only for a single longer word."""
@@ -135,3 +136,12 @@ def shingles(words: np.ndarray, first: np.ndarray, k: int, whole_if_short: bool
             part[left <= i] = 0
         total += part
     return mix(total), begin
+
+
+def numbered(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[tuple[pa.Array, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The blocks of a task's batches, each row with a number of its own, the same if the task runs again."""
+    at_row = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        for rows, body, at in row_blocks(batch, column, max_bytes):
+            yield pa.array(np.arange(at_row, at_row + rows.num_rows)), rows, body, at
+            at_row += rows.num_rows
