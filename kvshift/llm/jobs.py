@@ -11,6 +11,7 @@ from kvshift.llm.decontamination import benchmark_overlap
 from kvshift.llm.language import fit_languages, identify_languages
 from kvshift.llm.license_scan import scan_licenses
 from kvshift.llm.near_duplicates import near_duplicates
+from kvshift.llm.quality_rules import apply_quality_rules
 from kvshift.llm.text_scoring import score_texts
 from kvshift.llm.token_counts import count_tokens
 from kvshift.llm.token_shards import read_token_shards, write_token_shards
@@ -78,3 +79,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = lambda column: F.crc32(F.col(column).cast("string")) % 5 == 1
     scores = score_texts(docs, docs.where(~held_out("doc_id")))
     return scores.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and quality verdict of every document."""
+    return apply_quality_rules(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

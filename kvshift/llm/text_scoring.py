@@ -1,8 +1,9 @@
 """Language-model scores of whole texts: prediction by partial matching over bytes, and word frequencies.
 
-The byte model is a context trie of depth two, learned from all training texts: 256^3 counts at most,
-whatever the corpus, so it can be broadcast.  A symbol unseen in a context costs an escape, and the
-next shorter context excludes the symbols that the longer one would have predicted.
+The byte model is a context trie learned from all training texts.  It holds every context of up to two
+bytes and each longer one that makes up at least one part in ``CONTEXT_PARTS`` of the corpus, of which
+there can be no more than that many, whatever the corpus; so it can be broadcast.  A symbol unseen in a
+context costs an escape, and the next shorter context excludes the symbols that the longer one predicts.
 
 Word frequencies have no such bound.  A fixed number of the most frequent words is broadcast; the
 occurrences of all others, none of which is common enough to skew a join, meet their counts by a join.
@@ -21,6 +22,10 @@ from kvshift.llm import words as W
 from kvshift.session import cut_lineage
 
 FREQUENT_WORDS = 1 << 18
+DEPTHS = (3, 5)
+"""Lengths of the longer contexts."""
+CONTEXT_PARTS = 1 << 15
+SLOT_BITS = 18
 END = 0
 """Closes every text; also stands for what precedes it."""
 
@@ -29,19 +34,18 @@ _LOWER[65:91] += 32
 
 
 def _grams(body: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte, and an end per row, with the two bytes before it in the row: ``before2 << 16 | before1 << 8 | byte``."""
+    """Every byte, and an end per row, with the bytes before it in the row in the digits above it (base 256)."""
     closed = at + np.arange(len(at))
-    text = np.full(closed[-1], END, np.uint32)
+    text = np.full(closed[-1], END, np.int64)
     inside = np.ones(len(text), bool)
     inside[closed[1:] - 1] = False
     text[inside] = _LOWER[body]
     gram = text.copy()
-    gram[1:] |= text[:-1] << 8
-    gram[2:] |= text[:-2] << 16
-    starts = closed[:-1]
-    gram[starts] &= 0xFF
-    second = starts[np.diff(closed) > 1] + 1
-    gram[second] &= 0xFFFF
+    for back in range(1, DEPTHS[-1] + 1):
+        gram[back:] |= text[:-back] << 8 * back
+    size = np.diff(closed)
+    for place in range(DEPTHS[-1]):
+        gram[closed[:-1][size > place] + place] &= (1 << 8 * (place + 1)) - 1
     return gram, closed
 
 
@@ -52,30 +56,71 @@ def context_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for _, body, at in W.row_blocks(batch, "text"):
                 gram, n = np.unique(_grams(body, at)[0], return_counts=True)
-                yield pa.record_batch([pa.array(gram.astype(np.int32)), pa.array(n)], names=["gram", "n"])
+                yield pa.record_batch([pa.array(gram), pa.array(n)], names=["gram", "n"])
 
-    return texts.mapInArrow(count, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def fit_byte_model(texts: DataFrame) -> ByteModel:
+    counts = cut_lineage(context_counts(texts))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    levels = []
+    for depth in (2, *DEPTHS):
+        grams = counts.groupBy((F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
+        if depth > 2:
+            context = F.shiftright("gram", 8).alias("context")
+            common = grams.groupBy(context).agg(F.sum("n").alias("all")).where(F.col("all") * CONTEXT_PARTS >= total)
+            grams = grams.withColumn("context", context).join(common, "context").select("gram", "n")
+        found = grams.toPandas().sort_values("gram")
+        levels.append((found.gram.to_numpy(np.int64), found.n.to_numpy(np.int64)))
+    return ByteModel(*levels)
 
 
 class ByteModel:
-    """log10 probabilities of a byte after the two before it, for every context that was seen."""
-
-    def __init__(self, gram: np.ndarray, n: np.ndarray):
-        shorter = _predict(np.bincount(gram & 0xFF, n, 256)[None, :], np.full((1, 256), 1 / 256))
-        middle = _predict(np.bincount(gram & 0xFFFF, n, 1 << 16).reshape(256, 256), np.repeat(shorter, 256, 0))
-        contexts, of = np.unique(gram >> 8, return_inverse=True)
-        counts = np.zeros((len(contexts), 256))
-        counts[of, gram & 0xFF] = n
-        longest = _predict(counts, middle[contexts & 0xFF])
-        # Contexts never seen as a pair are predicted from their last byte.
+    """log10 probabilities of a byte after those before it, for every context in the trie."""
+
+    def __init__(self, short: tuple[np.ndarray, np.ndarray], *longer: tuple[np.ndarray, np.ndarray]):
+        gram, n = short
+        none = _predict(np.bincount(gram & 0xFF, n, 256)[None, :], np.full((1, 256), 1 / 256))
+        one = _predict(np.bincount(gram & 0xFFFF, n, 1 << 16).reshape(256, 256), np.repeat(none, 256, 0))
+        # Contexts of two bytes that were never seen are predicted from the last one.
         self.row = (np.arange(1 << 16) & 0xFF).astype(np.int32)
-        self.row[contexts] = 256 + np.arange(len(contexts))
-        self.log10 = np.log10(np.concatenate([middle, longest])).astype(np.float32)
+        self.context = np.full(1 << SLOT_BITS, -1, np.int64)
+        self.place = np.zeros(1 << SLOT_BITS, np.int32)
+        chances = one
+        for depth, (gram, n) in zip((2, *DEPTHS), (short, *longer)):
+            contexts, of = np.unique(gram >> 8, return_inverse=True)
+            counts = np.zeros((len(contexts), 256))
+            counts[of, gram & 0xFF] = n
+            rows = len(chances) + np.arange(len(contexts), dtype=np.int32)
+            chances = np.concatenate([chances, _predict(counts, chances[self._rows(contexts, depth - 1)])])
+            if depth == 2:
+                self.row[contexts] = rows
+            else:
+                # A context whose slot is taken is left to the next shorter one.
+                slot = self._slot(contexts, depth)
+                free = self.context[slot] == -1
+                self.context[slot[free]], self.place[slot[free]] = contexts[free] << 8 | depth, rows[free]
+        self.log10 = np.log10(chances).astype(np.float32)
+
+    def _slot(self, context: np.ndarray, depth: int) -> np.ndarray:
+        return ((context * 8 + depth).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def _rows(self, context: np.ndarray, most: int) -> np.ndarray:
+        """The row of the longest context in the trie, of ``most`` bytes at most."""
+        row = self.row[context & 0xFFFF]
+        for depth in DEPTHS:
+            if depth <= most:
+                own = context & (1 << 8 * depth) - 1
+                slot = self._slot(own, depth)
+                row = np.where(self.context[slot] == own << 8 | depth, self.place[slot], row)
+        return row
 
     def score(self, body: np.ndarray, at: np.ndarray) -> np.ndarray:
+        if len(at) < 2:
+            return np.zeros(0)
         gram, closed = _grams(body, at)
-        values = self.log10[self.row[gram >> 8], gram & 0xFF]
-        return np.add.reduceat(values, closed[:-1], dtype=np.float64) if len(at) > 1 else np.zeros(0)
+        return np.add.reduceat(self.log10[self._rows(gram >> 8, DEPTHS[-1]), gram & 0xFF], closed[:-1], dtype=np.float64)
 
 
 def _predict(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -110,8 +155,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     """
     context = docs.sparkSession.sparkContext
     learn = training.select(F.col(f"`{text_column}`").alias("text"))
-    grams = context_counts(learn).toPandas()
-    model = ByteModel(grams.gram.to_numpy(np.int64), grams.n.to_numpy(np.int64))
+    model = fit_byte_model(learn)
     counts = cut_lineage(word_counts(learn))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas().sort_values("word")
