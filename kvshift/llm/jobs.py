@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from kvshift.llm.decontamination import benchmark_overlap
 from kvshift.llm.language import fit_languages, identify_languages
 from kvshift.llm.license_scan import scan_licenses
+from kvshift.llm.mixing import domain_memberships, fit_domains, fit_rates
 from kvshift.llm.near_duplicates import near_duplicates
 from kvshift.llm.quality_rules import apply_quality_rules
 from kvshift.llm.text_scoring import score_texts
 from kvshift.llm.token_counts import count_tokens
 from kvshift.llm.token_shards import read_token_shards, write_token_shards
-from kvshift.session import new_run_dir
+from kvshift.session import cut_lineage, new_run_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +85,20 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and quality verdict of every document."""
     return apply_quality_rules(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of labelled documents with their domain: toxic, or else plain or poor by quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "plain").when(F.col("quality") == 0, "poor")
+    return documents.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to repeat each document so that nine tenths of all tokens are plain, one tenth poor and none toxic."""
+    docs = table(spark, data_dir, "documents")
+    model = fit_domains(labelled_domains(docs, table(spark, data_dir, "labels")))
+    members = cut_lineage(domain_memberships(docs, model))
+    total = members.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    weights = {"plain": 0.9, "poor": 0.1}
+    rated = fit_rates(members, [weights.get(domain, 0.0) * total for domain in model.domains])
+    return rated.select(F.col("id").alias("doc_id"), "n_tokens", *(F.col("posteriors")[k].alias(f"p_{d}") for k, d in enumerate(model.domains)), "rate")
