@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # One row per step of every chain: a step follows the rule of the current name, unless that rule
 # maps the name to itself.  A step onto a name already seen marks the chain cyclic and ends it.
 RENAME_CHAINS_SQL = """
-WITH RECURSIVE chain(profile, scope, old_name, at, seen, hops, cyclic) AS (
+WITH RECURSIVE chain(profile, scope, old_name, at, seen, hops, cyclic) MAX RECURSION LEVEL {longest} AS (
   SELECT profile, scope, old_name, old_name, array(old_name), 0, false
   FROM {rules} WHERE action = 'rename'
   UNION ALL
@@ -29,4 +29,6 @@ GROUP BY profile, scope, old_name
 def resolve_rename_chains(spark: SparkSession, rules: DataFrame) -> DataFrame:
     """For each rename rule: where its chain stops, how many renames changed the name, and whether
     the chain returns to a name it already visited (then it has no final name)."""
-    return spark.sql(RENAME_CHAINS_SQL, rules=rules)
+    # A chain visits each rule once at most.
+    longest = rules.count() + 2
+    return spark.sql(RENAME_CHAINS_SQL.replace("{longest}", str(longest)), rules=rules)

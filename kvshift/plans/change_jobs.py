@@ -18,6 +18,7 @@ from kvshift.plans.migrate import migrate_lines
 from kvshift.session import new_run_dir
 from kvshift.operators.overtaking import overtaking_counts
 from kvshift.operators.previous import with_previous
+from kvshift.sinks.json_lines import read_lines
 from kvshift.sinks.keyed_table import KeyedTable, keep_highest
 from kvshift.sources.changes import applied_changes, change_records, distinct_records_by_key, with_image_fields
 from kvshift.sources.export import is_digits
@@ -252,7 +253,7 @@ def incremental_migrate_changed_items(spark: SparkSession, data_dir: str) -> Dat
         rows.select(action.alias("action"), F.when(F.col("deleted"), F.col("request_key")).otherwise(F.col("item_json")).alias("value"))
         .write.mode("errorifexists").partitionBy("action").text(out)
     )
-    written = spark.read.text(out)
+    written = read_lines(spark, out, "value string, action string")
     is_delete = F.col("action") == "delete"
     return written.select(
         F.when(is_delete, F.col("value")).otherwise(F.get_json_object("value", "$.RequestId.s")).alias("request_id"),

@@ -206,7 +206,7 @@ def run_migration(
             out.drop("null_pattern").write.mode("errorifexists").partitionBy("output").text(output)
         stage_times["write"] = time.time() - t0
     except Exception as exc:
-        stages.append({"stage": stage, "status": "failed", "error": str(exc)[:2000]})
+        stages.append({"stage": stage, "status": "failed", "error": str(exc)})
         _write_log(spark, output, stages)
         raise
     r, wr, k = read_obs.get, write_obs.get, key_obs.get

@@ -13,7 +13,7 @@ from kvshift.plans import snapshot as snap
 from kvshift.plans.migrate import plan_migration, read_stage_log, run_migration
 from kvshift.session import new_run_dir
 from kvshift.sources.typed_json import read_typed_json
-from kvshift.sinks.json_lines import render_nested_nulls, render_sparse, write_by_null_pattern, write_json_nested_nulls, write_json_sparse
+from kvshift.sinks.json_lines import read_lines, render_nested_nulls, render_sparse, write_by_null_pattern, write_json_nested_nulls, write_json_sparse
 
 NULL_PATTERN_PARAMETER = 30
 
@@ -46,7 +46,7 @@ def _top_members(text: F.Column) -> F.Column:
 def migrate_snapshot_final_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-profile migration written as sparse JSON lines; returns the written items."""
     result = _migrate(spark, data_dir, "final")
-    written = spark.read.text(result.items_path)
+    written = read_lines(spark, result.items_path)
     return written.select(F.get_json_object("value", "$.RequestId.s").alias("request_id"), F.col("value").alias("item_json"))
 
 
@@ -61,7 +61,7 @@ def reconcile_migrated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     result = _migrate(spark, data_dir, "final")
     target = _target(spark, data_dir, "final")
     expected = target.select(F.col("RequestId.s").alias("key"), render_sparse(target).alias("value"))
-    written = spark.read.text(result.items_path).select(F.get_json_object("value", "$.RequestId.s").alias("key"), "value")
+    written = read_lines(spark, result.items_path).select(F.get_json_object("value", "$.RequestId.s").alias("key"), "value")
     return reconciliation_report(reconcile_texts(expected, written))
 
 
@@ -83,7 +83,7 @@ def read_typed_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_snapshot_final_drop_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-profile migration of the items whose state is not exactly COMPLETE."""
     result = _migrate(spark, data_dir, "final", drop_states=("COMPLETE",))
-    written = spark.read.text(result.items_path)
+    written = read_lines(spark, result.items_path)
     return written.select(
         F.get_json_object("value", "$.RequestId.s").alias("request_id"),
         F.get_json_object("value", "$.RequestState.s").alias("request_state"),
@@ -94,7 +94,7 @@ def migrate_snapshot_final_drop_complete(spark: SparkSession, data_dir: str) ->
 def migrate_snapshot_script_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Script-profile migration written to one folder per null pattern; returns the written items."""
     result = _migrate(spark, data_dir, "script")
-    written = spark.read.text(result.items_path)
+    written = read_lines(spark, result.items_path, "value string, null_pattern int")
     return written.select(
         F.get_json_object("value", "$.RequestId.s").alias("request_id"),
         F.col("null_pattern").cast("int").alias("null_pattern"),
@@ -113,7 +113,7 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_json_nested_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "nested-nulls")
     write_json_nested_nulls(_target(spark, data_dir, "script"), out)
-    written = spark.read.text(out)
+    written = read_lines(spark, out)
     return written.select(
         F.get_json_object("value", "$.RequestId.s").alias("request_id"),
         _top_members(F.col("value")).alias("top_members"),
@@ -124,7 +124,7 @@ def write_json_nested_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame
 def write_json_sparse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "sparse")
     write_json_sparse(_target(spark, data_dir, "final"), out)
-    written = spark.read.text(out)
+    written = read_lines(spark, out)
     return written.select(
         F.get_json_object("value", "$.RequestId.s").alias("request_id"),
         _top_members(F.col("value")).alias("top_members"),
@@ -136,7 +136,7 @@ def write_by_null_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "by-pattern")
     optional = list(snap.contract(spark, data_dir).optional)
     write_by_null_pattern(_target(spark, data_dir, "script"), out, optional)
-    written = spark.read.text(out)
+    written = read_lines(spark, out)
     return written.select(
         F.get_json_object("value", "$.RequestId.s").alias("request_id"),
         F.col("null_pattern").cast("int").alias("null_pattern"),
@@ -154,7 +154,7 @@ def write_if_nonempty_job(spark: SparkSession, data_dir: str) -> DataFrame:
     con = snap.contract(spark, data_dir)
     write_by_null_pattern(_target(spark, data_dir, "script"), out, list(con.optional))
     n_patterns = 1 << len(con.optional)
-    rows = spark.read.text(out).groupBy(F.col("null_pattern").cast("int").alias("null_pattern")).agg(
+    rows = read_lines(spark, out, "value string, null_pattern int").groupBy(F.col("null_pattern").cast("int").alias("null_pattern")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
     files = (
@@ -218,7 +218,7 @@ def migration_null_pattern_report(spark: SparkSession, data_dir: str) -> DataFra
     predicted = null_pattern_counts(_target(spark, data_dir, "script"), optional).select(
         "null_pattern", F.col("n_items").alias("expected_rows")
     )
-    written = spark.read.text(result.items_path).select(
+    written = read_lines(spark, result.items_path, "value string, null_pattern int").select(
         F.col("null_pattern").cast("int").alias("null_pattern"),
         F.json_object_keys("value").alias("_members"),
     )
@@ -269,7 +269,7 @@ def verify_written_output(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprint(canonical_text(render_nested_nulls(target, con.columns))).alias("fp"),
         null_pattern_id(optional).alias("pattern"),
     )
-    written = spark.read.text(result.items_path)
+    written = read_lines(spark, result.items_path, "value string, null_pattern int")
     actual = written.select(
         F.get_json_object("value", "$.RequestId.s").alias("key"),
         fingerprint(canonical_text(F.col("value"))).alias("fp"),

@@ -121,7 +121,9 @@ def approx_distinct_keys_per_tenant(spark: SparkSession, data_dir: str) -> DataF
 
 
 def items_per_tenant_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    month = F.date_format(F.timestamp_millis(F.col("last_updated")), "yyyy-MM")
+    # Whole days since 1970, so that the month is a UTC month in any session time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("last_updated") / 86_400_000).cast("int"))
+    month = F.date_format(day, "yyyy-MM")
     return (
         snap.latest(spark, data_dir)
         .groupBy(tenant_of(F.col("request_key")).alias("tenant"), month.alias("month"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvshift.functions.tagged import null_pattern_id
@@ -66,3 +67,16 @@ def write_if_nonempty(df: DataFrame, writer: Callable[[DataFrame], None]) -> boo
         return False
     writer(df)
     return True
+
+
+def read_lines(spark: SparkSession, path: str, ddl: str = "value string") -> DataFrame:
+    """Lines written under ``path`` with their partition columns; no rows if nothing was written there."""
+    try:
+        lines = spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+    names = {column.split()[0] for column in ddl.split(",")}
+    # An empty partitioned output is a folder without partition columns.
+    return lines if names <= set(lines.columns) else spark.createDataFrame([], ddl)

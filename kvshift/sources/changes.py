@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvshift.sources.export import is_digits, parse_header, quarantine_reason
+from kvshift.sources.export import is_digits, parse_object, quarantine_reason, text_member
 
 KEYS_DDL = "TenantIdTransactionId struct<s:string>"
 
@@ -32,18 +32,17 @@ def distinct_records_by_key(records: DataFrame) -> DataFrame:
 
 def with_image_fields(records: DataFrame) -> DataFrame:
     """Validity and header fields of each record's new image (null image: not valid)."""
-    h = parse_header(F.col("new_image"))
-    return records.withColumn("_h", h).withColumns(
+    return records.withColumn("_v", parse_object(F.col("new_image"))).withColumns(
         {
-            "image_reason": F.when(F.col("new_image").isNull(), F.lit("no_image")).otherwise(quarantine_reason(F.col("_h"))),
-            "image_version_text": F.col("_h.version.n"),
-            "image_last_updated_text": F.col("_h.lastUpdatedDate.n"),
-            "image_state": F.col("_h.state.s"),
+            "image_reason": F.when(F.col("new_image").isNull(), F.lit("no_image")).otherwise(quarantine_reason(F.col("_v"))),
+            "image_version_text": text_member(F.col("_v"), "$.version.n"),
+            "image_last_updated_text": text_member(F.col("_v"), "$.lastUpdatedDate.n"),
+            "image_state": text_member(F.col("_v"), "$.state.s"),
         }
     ).withColumn(
         "image_version",
         F.when(F.col("new_image").isNotNull() & is_digits(F.col("image_version_text")), F.col("image_version_text").try_cast("bigint")),
-    ).drop("_h")
+    ).drop("_v")
 
 
 def applied_changes(records: DataFrame) -> DataFrame:

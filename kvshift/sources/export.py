@@ -2,8 +2,8 @@
 
 The export is a scan of a live table, so a retried task can write a file twice, sometimes with newer
 versions of the same keys.  Every consumer therefore works on *valid* lines reduced to the latest
-copy per key.  The scan parses each line once with a narrow header schema (five scalar members and
-a few shape probes); the wide item schema is applied only to the winning copy of each key, after
+copy per key.  The scan parses each line once and reads five scalar members and a few shapes from it;
+the wide item schema is applied only to the winning copy of each key, after
 the shuffle, so the shuffle carries the raw line text rather than the wide nested struct.
 """
 
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvshift.sources.schema import CORRUPT, HEADER_DDL, ITEM_DDL
+from kvshift.sources.schema import ITEM_DDL
 
-DIGITS = "^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 # Quarantine reasons in the order they are tested; a line gets the first that applies.
 REASONS = ["not_json", "no_key", "no_use_case", "no_version", "no_last_updated", "no_state"]
@@ -22,13 +22,22 @@ REASONS = ["not_json", "no_key", "no_use_case", "no_version", "no_last_updated",
 OPTIONAL_MEMBERS = ["index1", "index2", "index3", "index4", "updateMetadataApprovalMap"]
 
 
-def parse_header(line: Column) -> Column:
-    """Parse a line with the narrow header schema; non-object lines land in the corrupt column."""
-    return F.from_json(line, HEADER_DDL, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+def parse_object(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON object, else null.
+
+    The parser stops at the end of the first value; as the first of two list elements, the text can have
+    nothing after it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    single = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
+    value = F.try_variant_get(pair, "$[0]", "variant")
+    return F.when(single & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
-def is_json_object(header: Column) -> Column:
-    return F.coalesce(header.isNotNull() & header[CORRUPT].isNull(), F.lit(False))
+def text_member(value: Column, path: str) -> Column:
+    """The string at a path; null where it is absent or of another type."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind == "STRING", F.try_variant_get(value, path, "string"))
 
 
 def is_digits(text: Column) -> Column:
@@ -40,50 +49,43 @@ def as_number(text: Column, dtype: str = "bigint") -> Column:
     return F.when(is_digits(text), text.try_cast(dtype))
 
 
-def quarantine_reason(header: Column) -> Column:
+def quarantine_reason(value: Column) -> Column:
     """First reason a parsed line is not a valid item, or null for a valid one."""
     return (
-        F.when(~is_json_object(header), F.lit("not_json"))
-        .when(header["TenantIdTransactionId"]["s"].isNull(), F.lit("no_key"))
-        .when(header["useCaseId"]["s"].isNull(), F.lit("no_use_case"))
-        .when(~is_digits(header["version"]["n"]), F.lit("no_version"))
-        .when(~is_digits(header["lastUpdatedDate"]["n"]), F.lit("no_last_updated"))
-        .when(header["state"]["s"].isNull(), F.lit("no_state"))
+        F.when(value.isNull(), F.lit("not_json"))
+        .when(text_member(value, "$.TenantIdTransactionId.s").isNull(), F.lit("no_key"))
+        .when(text_member(value, "$.useCaseId.s").isNull(), F.lit("no_use_case"))
+        .when(~is_digits(text_member(value, "$.version.n")), F.lit("no_version"))
+        .when(~is_digits(text_member(value, "$.lastUpdatedDate.n")), F.lit("no_last_updated"))
+        .when(text_member(value, "$.state.s").isNull(), F.lit("no_state"))
     )
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the header fields of each line and its quarantine reason (null when valid).
 
-    Added columns: request_key, use_case_id, version_text, last_updated_text, state, n_documents,
-    has_workflow, n_optional, reason, version, last_updated (numbers, null unless valid digits).
+    A valid line is exactly one JSON object with a string key, use case and state and with a version and
+    last update of digits; its other members are not checked.  Added columns: request_key, use_case_id,
+    version_text, last_updated_text, state, n_documents, has_workflow, n_optional, reason, version,
+    last_updated (numbers, null unless valid digits).
     """
-    h = parse_header(F.col(line_col))
-    obj = is_json_object(h)
-    optional_present = [F.when(obj & h[c].isNotNull(), 1).otherwise(0) for c in OPTIONAL_MEMBERS]
-    return (
-        lines.withColumn("_h", h)
-        .withColumns(
-            {
-                "request_key": F.col("_h.TenantIdTransactionId.s"),
-                "use_case_id": F.col("_h.useCaseId.s"),
-                "version_text": F.col("_h.version.n"),
-                "last_updated_text": F.col("_h.lastUpdatedDate.n"),
-                "state": F.col("_h.state.s"),
-                "n_documents": F.when(F.col("_h.results.l").isNotNull(), F.size(F.col("_h.results.l"))),
-                "has_workflow": F.when(obj, F.col("_h.workflowId.m").isNotNull()),
-                "n_optional": F.when(obj, sum(optional_present[1:], optional_present[0])),
-                "reason": quarantine_reason(F.col("_h")),
-            }
-        )
-        .withColumns(
-            {
-                "version": as_number(F.col("version_text")),
-                "last_updated": as_number(F.col("last_updated_text")),
-            }
-        )
-        .drop("_h")
+    v = F.col("_v")
+    has = lambda path: F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")) != "VOID", F.lit(False))
+    fields = lines.withColumn("_v", parse_object(F.col(line_col))).withColumns(
+        {
+            "request_key": text_member(v, "$.TenantIdTransactionId.s"),
+            "use_case_id": text_member(v, "$.useCaseId.s"),
+            "version_text": text_member(v, "$.version.n"),
+            "last_updated_text": text_member(v, "$.lastUpdatedDate.n"),
+            "state": text_member(v, "$.state.s"),
+            "n_documents": F.size(F.try_variant_get(v, "$.results.l", "array<variant>")),
+            "has_workflow": F.when(v.isNotNull(), has("$.workflowId.m")),
+            "n_optional": F.when(v.isNotNull(), sum((has(f"$.{c}").cast("int") for c in OPTIONAL_MEMBERS), F.lit(0))),
+        }
     )
+    return fields.withColumns(
+        {"reason": quarantine_reason(v), "version": as_number(F.col("version_text")), "last_updated": as_number(F.col("last_updated_text"))}
+    ).drop("_v")
 
 
 def valid_items(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -7,8 +7,6 @@ wrapped in its type tag (s: string, n: number as digits, m: map, l: list).
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, StructType
-
 S = "struct<s:string>"
 N = "struct<n:string>"
 
@@ -64,38 +62,3 @@ ITEM_FIELDS = [
 ]
 
 ITEM_DDL = ", ".join(f"{name} {ddl}" for name, ddl in ITEM_FIELDS)
-
-# Name of the column that receives a line that is not one JSON object.
-CORRUPT = "_corrupt_record"
-
-# The members a valid item must carry, plus cheap shape probes: an element type of struct<> counts
-# list entries and marks presence without materialising the nested values.
-HEADER_FIELDS = [
-    ("TenantIdTransactionId", S),
-    ("useCaseId", S),
-    ("version", N),
-    ("lastUpdatedDate", N),
-    ("state", S),
-    ("results", "struct<l:array<struct<>>>"),
-    ("workflowId", "struct<m:struct<>>"),
-    ("index1", S),
-    ("index2", S),
-    ("index3", S),
-    ("index4", S),
-    ("updateMetadataApprovalMap", "struct<m:struct<>>"),
-    (CORRUPT, "string"),
-]
-HEADER_DDL = ", ".join(f"{name} {ddl}" for name, ddl in HEADER_FIELDS)
-
-
-def item_schema() -> StructType:
-    """The declared tagged schema of a source item."""
-    return StructType.fromDDL(ITEM_DDL)
-
-
-def header_schema() -> StructType:
-    return StructType.fromDDL(HEADER_DDL)
-
-
-def parse_ddl(ddl: str) -> DataType:
-    return StructType.fromDDL(ddl)
