@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from kvshift.llm import words as W
 from kvshift.session import cut_lineage
 
-SLOT_BITS = 16
+SLOT_BITS = 18
 SAMPLE_ROWS = 30_000
 """Labelled texts learned at most, chosen by a hash of the text (an expected number)."""
 
 SIGNIFICANT = 5.0
-"""Standard errors by which a word's frequency must differ between domains to count."""
+"""Standard errors by which a word's frequency in a domain must differ from that in all texts to count."""
+
+TELLING = 1.0
+"""Natural logarithm of the factor by which it must differ, so that longer texts alone make no domain."""
 
 
 class DomainModel:
@@ -33,7 +36,7 @@ class DomainModel:
         share = (holding + 0.5) / (rows[:, None] + 1)
         overall = (holding.sum(0) + 0.5) / (rows.sum() + 1)
         error = np.sqrt(overall * (1 - overall) / np.maximum(rows[:, None], 1)) + 1e-12
-        telling = (np.abs(share - overall) > SIGNIFICANT * error).any(0)
+        telling = ((np.abs(share - overall) > SIGNIFICANT * error) & (np.abs(np.log(share / overall)) > TELLING)).any(0)
         self.weights = np.where(telling, np.log(share / overall), 0).T.astype(np.float32)
         self.prior = np.log((rows + 1) / (rows + 1).sum())
 
