@@ -19,7 +19,8 @@ from kvshift.functions.tagged import concat_attributes, null_pattern_id
 from kvshift.operators.nested import drop_nested, keep_nested, rename_columns, rename_nested, wrap_struct
 from kvshift.operators.selection import select_contract
 from kvshift.plans.profiles import DOCUMENT_PATH, RESULTS_COLUMN, Profile, TargetContract
-from kvshift.sinks.json_lines import render_nested_nulls, render_sparse
+from kvshift.plans.raw_items import migrate_item
+from kvshift.sinks.json_lines import render_nested_nulls
 from kvshift.sources.export import classify_lines, latest_order
 from kvshift.sources.schema import ITEM_DDL
 
@@ -91,21 +92,8 @@ def _routing_key() -> F.Column:
     )
 
 
-def plan_migration(
-    lines: DataFrame,
-    profile: Profile,
-    contract: TargetContract | None,
-    drop_states: tuple[str, ...] = (),
-    read_obs: Observation | None = None,
-    write_obs: Observation | None = None,
-    key_obs: Observation | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Plan the items and quarantine outputs of one migration over export lines.
-
-    Lines are classified with the narrow header parse, routed through one shuffle (latest copy per
-    key; invalid lines pass through), and only the winners are parsed with the full item schema.
-    Both outputs share that one shuffle.
-    """
+def latest_or_invalid(lines: DataFrame, read_obs: Observation | None = None) -> DataFrame:
+    """The latest valid line of every key and all invalid lines with their ``reason``, in one shuffle."""
     classified = classify_lines(lines)
     if read_obs is not None:
         classified = classified.observe(
@@ -117,8 +105,53 @@ def plan_migration(
         "file_name", "line_no", "line", "reason", "request_key", "state", "version_text", "last_updated_text"
     )
     w = Window.partitionBy(_routing_key()).orderBy(*latest_order())
-    ranked = routed.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
+    return routed.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
+
+def plan_sparse_output(
+    lines: DataFrame,
+    profile: Profile,
+    contract: TargetContract | None,
+    drop_states: tuple[str, ...] = (),
+    read_obs: Observation | None = None,
+    write_obs: Observation | None = None,
+    key_obs: Observation | None = None,
+) -> DataFrame:
+    """Target items and quarantined lines as ``output, value``, in one scan and one shuffle.
+
+    For profiles that keep unlisted attributes: items keep every member that no rule drops.
+    """
+    valid = F.col("reason").isNull()
+    dropped = valid & F.col("state").isin(*drop_states) if drop_states else F.lit(False)
+    ranked = latest_or_invalid(lines, read_obs)
+    if key_obs is not None:
+        ranked = ranked.observe(key_obs, F.count_if(valid).alias("keys"), F.count_if(dropped).alias("dropped"))
+    rows = ranked.filter(~dropped).withColumn("_item", F.when(valid, migrate_item(F.col("line"), profile)))
+    if write_obs is not None:
+        mandatory = F.array(*(F.lit(c) for c in contract.mandatory)) if contract else F.array().cast("array<string>")
+        lacking = F.size(F.array_except(mandatory, F.col("_item.members"))) > 0
+        rows = rows.observe(write_obs, F.count_if(valid).alias("written"), F.count_if(valid & lacking).alias("null_mandatory"))
+    return rows.select(
+        F.when(valid, "items").otherwise("quarantine").alias("output"),
+        F.when(valid, F.col("_item.json")).otherwise(F.to_json(F.struct("file_name", "line_no", "reason", "line"))).alias("value"),
+    )
+
+
+def plan_migration(
+    lines: DataFrame,
+    profile: Profile,
+    contract: TargetContract | None,
+    drop_states: tuple[str, ...] = (),
+    read_obs: Observation | None = None,
+    write_obs: Observation | None = None,
+    key_obs: Observation | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Plan the items and quarantine outputs of one migration over export lines.
+
+    Only the latest copy of each key is parsed with the full item schema, which reads the members it
+    names and no others.  Using both outputs scans the lines twice.
+    """
+    ranked = latest_or_invalid(lines, read_obs)
     winners = ranked.filter(F.col("reason").isNull())
     if key_obs is not None:
         winners = winners.observe(
@@ -153,7 +186,7 @@ def run_migration(
     contract: TargetContract,
     drop_states: tuple[str, ...] = (),
 ) -> MigrationResult:
-    """Read, transform and write one migration in a single pass over the export lines.
+    """Read, transform and write one migration; profiles that keep unlisted attributes take a single pass.
 
     Output layout under ``output``:
 
@@ -175,35 +208,27 @@ def run_migration(
         stage_times = {"read": time.time() - started}
         stage = "transform"
         t0 = time.time()
-        target, quarantine = plan_migration(lines, profile, contract, drop_states, read_obs, write_obs, key_obs)
-        script = not profile.keep_unlisted
-        optional = list(contract.optional)
-        if script:
+        if profile.keep_unlisted:
+            out = plan_sparse_output(lines, profile, contract, drop_states, read_obs, write_obs, key_obs)
+            folders = ["output"]
+        else:
+            target, quarantine = plan_migration(lines, profile, contract, drop_states, read_obs, write_obs, key_obs)
             rendered = target.select(
                 F.lit("items").alias("output"),
-                null_pattern_id(optional).alias("null_pattern"),
+                null_pattern_id(list(contract.optional)).alias("null_pattern"),
                 render_nested_nulls(target, contract.columns).alias("value"),
             )
-        else:
-            rendered = target.select(
-                F.lit("items").alias("output"),
+            rejected = quarantine.select(
+                F.lit("quarantine").alias("output"),
                 F.lit(None).cast("int").alias("null_pattern"),
-                render_sparse(target).alias("value"),
+                F.to_json(F.struct("file_name", "line_no", "reason", "line")).alias("value"),
             )
-        rejected = quarantine.select(
-            F.lit("quarantine").alias("output"),
-            F.lit(None).cast("int").alias("null_pattern"),
-            F.to_json(F.struct("file_name", "line_no", "reason", "line")).alias("value"),
-        )
-        out = rendered.unionByName(rejected)
+            out = rendered.unionByName(rejected)
+            folders = ["output", "null_pattern"]
         stage_times["transform"] = time.time() - t0
         stage = "write"
         t0 = time.time()
-        writer = out.write.mode("errorifexists")
-        if script:
-            writer.partitionBy("output", "null_pattern").text(output)
-        else:
-            out.drop("null_pattern").write.mode("errorifexists").partitionBy("output").text(output)
+        out.write.mode("errorifexists").partitionBy(*folders).text(output)
         stage_times["write"] = time.time() - t0
     except Exception as exc:
         stages.append({"stage": stage, "status": "failed", "error": str(exc)})
@@ -255,6 +280,8 @@ def migrate_lines(df: DataFrame, profile: Profile, contract: TargetContract | No
     Rows without a line get a null ``item_json``; every other column is carried through unchanged.
     The line must hold a valid item (see :func:`kvshift.sources.export.classify_lines`).
     """
+    if profile.keep_unlisted or contract is None:
+        return df.withColumn("item_json", migrate_item(F.col(line_col), profile)["json"])
     carry = df.columns
     present = df.filter(F.col(line_col).isNotNull())
     absent = df.filter(F.col(line_col).isNull()).withColumn("item_json", F.lit(None).cast("string"))
@@ -263,11 +290,7 @@ def migrate_lines(df: DataFrame, profile: Profile, contract: TargetContract | No
         F.from_json(F.col(line_col), ITEM_DDL).alias(CARRY + "item"),
     ).select(*[CARRY + c for c in carry], CARRY + "item.*")
     migrated = migrate_items(items, profile)
-    target_cols = [c for c in migrated.columns if not c.startswith(CARRY)]
-    if profile.keep_unlisted or contract is None:
-        rendered = render_sparse(migrated, target_cols)
-    else:
-        rendered = render_nested_nulls(migrated, [c for c in contract.columns if c in migrated.columns])
+    rendered = render_nested_nulls(migrated, [c for c in contract.columns if c in migrated.columns])
     out = migrated.select(*[F.col(CARRY + c).alias(c) for c in carry], rendered.alias("item_json"))
     return out.unionByName(absent)
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kvshift.plans.migrate import migrate_items, plan_migration, run_migration
+from kvshift.plans.migrate import migrate_items, plan_migration, plan_sparse_output, run_migration
 from kvshift.plans.profiles import Profile, TargetContract
 from kvshift.sources.export import classify_lines, parse_items
 
@@ -133,3 +133,33 @@ def test_one_shuffle_for_the_whole_run(spark):
     plan = target.unionByName(quarantine, allowMissingColumns=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 2
     assert "Python" not in plan
+
+
+def test_members_that_no_schema_names_arrive(spark):
+    # Made-up members on every level, one of them null, and a text that looks like a null member.
+    item = json.loads(GOLDEN_IN[0])
+    item |= {"extra": {"m": {"deep": {"l": [{"n": "1"}]}}}, "index2": "plain", "gone": None}
+    item["workflowId"]["m"]["extraStep"] = {"s": '","a":null,"'}
+    document = item["results"]["l"][0]["m"]
+    document |= {"extraList": {"l": []}, "noList": {"m": {"a": None, "b": {"s": ":null"}, "c": None}}}
+    document["otherAttributes"]["m"]["extraTag"] = {"s": "\\"}
+    document["storageAttributesList"]["l"][0]["m"]["extraPlace"] = {"s": "x"}
+    result = _run(spark, _lines(spark, [json.dumps(item, separators=(",", ":"))]), FINAL)
+    [(_, written)] = _read_lines(result.items_path)
+    want = json.loads(json.dumps(GOLDEN_FINAL[0]))
+    want |= {"extra": item["extra"], "index2": "plain"}
+    want["WorkflowIdentifierMap"]["m"]["generateInvoiceGraph"] = item["workflowId"]
+    target = want["DocumentMetadataList"]["l"][0]["m"]
+    target |= {"extraList": {"l": []}, "noList": {"m": {"b": {"s": ":null"}}}}
+    target["documentTags"] = document["otherAttributes"]
+    target["generatedDocumentDetailsList"] = document["storageAttributesList"]
+    assert json.loads(written) == want
+
+
+def test_final_profile_takes_one_scan_and_one_shuffle(spark, tmp_path):
+    _lines(spark, GOLDEN_IN).write.parquet(str(tmp_path / "lines"))
+    planned = plan_sparse_output(spark.read.parquet(str(tmp_path / "lines")), FINAL, CONTRACT)
+    plan = planned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Python" not in plan
