@@ -2,8 +2,9 @@
 
 A classifier learned from a labelled table gives every document a posterior over domains.  Projected
 gradient least squares then finds nonnegative document rates (expected repetitions) for which the
-expected tokens per domain meet the targets.  A step needs only one number per domain from the whole
-corpus; a document's rate is recomputed from those few numbers, so no rates are stored between steps.
+expected tokens per domain meet the targets.  A document's rate follows from its posteriors and one
+number per domain, the sum of the steps so far, so no rates are stored between steps and a step costs
+one pass with a few sums, however many came before it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ SIGNIFICANT = 5.0
 TELLING = 1.0
 """Natural logarithm of the factor by which it must differ, so that longer texts alone make no domain."""
 
+NEAR_ONE = 1e-3
+"""Weight of the rates' squared distance from one against the squared error of the domains' tokens."""
+
 
 class DomainModel:
     def __init__(self, domains: list[str], rows: np.ndarray, holding: np.ndarray):
@@ -40,14 +44,19 @@ class DomainModel:
         self.weights = np.where(telling, np.log(share / overall), 0).T.astype(np.float32)
         self.prior = np.log((rows + 1) / (rows + 1).sum())
 
-    def posteriors(self, slots: np.ndarray) -> np.ndarray:
-        score = self.prior + self.weights[slots].sum(0)
-        chance = np.exp(score - score.max())
-        return chance / chance.sum()
+    def posteriors(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """One row per text, one column per domain."""
+        text, slot = _slots(words, first)
+        score = np.stack([np.bincount(text, self.weights[slot, k], len(first) - 1) for k in range(len(self.domains))], 1) + self.prior
+        chance = np.exp(score - score.max(1, keepdims=True))
+        return chance / chance.sum(1, keepdims=True)
 
 
-def _slots(words: np.ndarray) -> np.ndarray:
-    return np.unique(words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _slots(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots of each text's words, with the number of the text."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    held = np.unique(text << SLOT_BITS | (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64))
+    return held >> SLOT_BITS, held & (1 << SLOT_BITS) - 1
 
 
 def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: str = "domain", sample: int = SAMPLE_ROWS) -> DomainModel:
@@ -62,10 +71,12 @@ def fit_domains(labelled: DataFrame, text_column: str = "text", domain_column: s
         for batch in batches:
             for part, body, at in W.row_blocks(batch, "text"):
                 words, first = W.word_hashes(body, at, W.SPACED)
-                for i, domain in enumerate(part.column("domain").to_pylist()):
+                text, slot = _slots(words, first)
+                domains = np.array(part.column("domain").to_pylist(), object)
+                for domain in set(domains):
                     own = held.setdefault(domain, np.zeros((1 << SLOT_BITS) + 1, np.int64))
-                    own[_slots(words[first[i] : first[i + 1]])] += 1
-                    own[-1] += 1
+                    own[:-1] += np.bincount(slot[(domains == domain)[text]], minlength=1 << SLOT_BITS)
+                    own[-1] += (domains == domain).sum()
         for domain, own in held.items():
             slot = np.flatnonzero(own)
             yield pa.record_batch([pa.array([domain] * len(slot), pa.string()), pa.array(slot), pa.array(own[slot])], names=["domain", "slot", "n"])
@@ -87,37 +98,60 @@ def domain_memberships(docs: DataFrame, model: DomainModel, id_column: str = "do
         for batch in batches:
             for rows, body, at in W.row_blocks(batch, "text"):
                 words, first = W.word_hashes(body, at, W.SPACED)
-                found = [model.posteriors(_slots(words[first[i] : first[i + 1]])).tolist() for i in range(rows.num_rows)]
-                yield pa.record_batch([rows.column("id"), pa.array(np.diff(first)), pa.array(found, pa.list_(pa.float64()))], names=["id", "n_tokens", "posteriors"])
+                found = model.posteriors(words, first)
+                ends = pa.array(np.arange(rows.num_rows + 1) * found.shape[1], pa.int32())
+                yield pa.record_batch([rows.column("id"), pa.array(np.diff(first)), pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], names=["id", "n_tokens", "posteriors"])
 
     source = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     return source.mapInArrow(classify, f"id {docs.schema[id_column].dataType.simpleString()}, n_tokens bigint, posteriors array<double>")
 
 
-def _dot(row: list[float]) -> Column:
-    return sum((F.col("posteriors")[k] * float(x) for k, x in enumerate(row)), F.lit(0.0))
-
-
-def fit_rates(members: DataFrame, targets: list[float], least: Column | None = None, tolerance: float = 1e-3, max_steps: int = 40) -> DataFrame:
+def fit_rates(members: DataFrame, targets: list[float], least: Column | None = None, tolerance: float = 1e-4, max_steps: int = 40) -> DataFrame:
     """``members`` with a ``rate`` per document; ``targets`` are the wanted tokens per domain.
 
-    Starting from a rate of one, each step lowers or raises rates by how far the domains they belong to
-    are off, and projects them onto ``rate >= least`` (0 by default).  It ends when the domains are
-    within ``tolerance`` of all tokens or no longer move, as when the bounds leave the targets out of reach.
+    Rates start at one.  Each step moves them against the gradient of the squared error of the domains'
+    tokens, scaled by its curvature, and projects them onto ``rate >= least`` (0 by default).  Steps add
+    up before the projection.  Of all rates that fit equally well, those closest to one are sought
+    (``NEAR_ONE``), so the result is unique even where the bounds leave the targets out of reach.
     """
-    least = F.lit(0.0) if least is None else least
-    members = cut_lineage(members.withColumn("least", least))
+    members = cut_lineage(members.withColumn("least", F.lit(0.0) if least is None else least))
     domains = range(len(targets))
-    weight = lambda k: F.col("n_tokens") * F.col("posteriors")[k]
-    first = members.agg(*(F.coalesce(F.sum(weight(k)), F.lit(0.0)) for k in domains)).first()
-    scale = np.maximum(np.array(first, float), 1e-9)
-    rate, steps, before = F.lit(1.0), [], None
+    targets = np.array(targets, float)
+    share = [F.col("posteriors")[k] for k in domains]
+    total = lambda value: F.coalesce(F.sum(F.col("n_tokens") * value), F.lit(0.0))
+    pairs = [(j, k) for j in domains for k in range(j + 1)]
+
+    def look(moved: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The value, gradient and curvature of what the steps minimise, in one pass."""
+        free = _moved(moved)
+        bound = free <= F.col("least")
+        cost = F.when(bound, F.col("least") * (free - F.col("least") / 2)).otherwise(free * free / 2)
+        rows = members.withColumns({"cost": cost, "now": F.greatest("least", free), "moves": F.when(bound, 0.0).otherwise(1.0)})
+        found = np.array(rows.agg(total(F.col("cost")), *(total(F.col("now") * p) for p in share), *(total(F.col("moves") * share[j] * share[k]) for j, k in pairs)).first(), float)
+        curve = np.diag(NEAR_ONE * scale)
+        for (j, k), n in zip(pairs, found[1 + len(targets) :]):
+            curve[j, k] += n
+            if j != k:
+                curve[k, j] += n
+        value = found[0] + targets @ moved + NEAR_ONE / 2 * scale @ moved**2
+        return value, NEAR_ONE * scale * moved + targets - found[1 : 1 + len(targets)], curve
+
+    scale = np.maximum(np.array(members.agg(*(total(p) for p in share)).first(), float), 1e-9)
+    moved = np.zeros(len(targets))
+    value, gradient, curve = look(moved)
+    step = 1.0
     for _ in range(max_steps):
-        now = np.array(members.select(rate.alias("rate"), "n_tokens", "posteriors").agg(*(F.coalesce(F.sum(F.col("rate") * weight(k)), F.lit(0.0)) for k in domains)).first(), float)
-        off = now - np.array(targets, float)
-        if np.abs(off).max() <= tolerance * max(sum(targets), 1) or before is not None and np.abs(now - before).max() <= tolerance / 10 * max(sum(targets), 1):
+        if np.abs(gradient).max() <= tolerance * max(targets.sum(), 1):
             break
-        before = now
-        steps.append((off / scale).tolist())
-        rate = F.aggregate(F.lit(steps), F.lit(1.0), lambda r, step: F.greatest("least", r - F.aggregate(F.zip_with("posteriors", step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)))
-    return members.withColumn("rate", rate).drop("least")
+        way = -np.linalg.solve(curve, gradient)
+        after = look(moved + step * way)
+        if after[0] <= value + 1e-4 * step * gradient @ way:
+            moved, (value, gradient, curve), step = moved + step * way, after, 1.0
+        else:
+            step /= 4
+    return members.withColumn("rate", F.greatest("least", _moved(moved))).drop("least")
+
+
+def _moved(moved: np.ndarray) -> Column:
+    """A document's rate before the projection."""
+    return F.lit(1.0) - sum((F.col("posteriors")[k] * float(x) for k, x in enumerate(moved)), F.lit(0.0))
