@@ -31,8 +31,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language: null texts and texts without a letter."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents in no language: null texts and texts without a letter.
+
+    Documents without a single language label teach no languages; then the letters alone decide.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
 
 

@@ -22,6 +22,15 @@ def test_chats_read_back_with_control_strings_and_attachments(spark):
     assert [tuple(t) for t in read[2].turns] == [("", "")] and read[2].learned == ""
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    from corpus_pipeline import known_language
+
+    # Made-up texts, none with a language.
+    rows = [(1, "some text", None), (2, "한국어", None), (3, None, None), (4, "12 !?", None), (5, "", None), (6, "7\nx", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {1, 2, 6}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
 def test_pipeline_keeps_clean_documents_once(spark, sf_small):
     import corpus_pipeline
