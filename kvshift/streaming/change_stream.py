@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,27 +46,21 @@ def hourly_change_counts_stream(
     source_path: str,
     output_dir: str,
     checkpoint_dir: str,
-    allowed_lateness: str = "3 days",
 ) -> StreamingQuery:
-    """Distinct change events per hour of change time and event type.
+    """Keep the id, hour of change and type of every change event, for :func:`latest_counts`.
 
-    Repeated deliveries are dropped within the watermark; each micro-batch writes the updated counts
-    of the hours it touched to its own folder, so a replayed batch overwrites its own output.
+    Each micro-batch adds its distinct events to the table at ``output_dir``.  Repeated deliveries and
+    replayed batches add events again, which the counts see once; so neither the order in which files
+    arrive nor their lateness changes a count.
     """
     stream = read_parquet_stream(spark, source_path)
-    counts = (
-        stream.withWatermark("created_at", allowed_lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy(F.window("created_at", "1 hour").alias("w"), "event_name")
-        .agg(F.count(F.lit(1)).alias("n_events"))
-        .select(F.col("w.start").alias("hour"), "event_name", "n_events")
-    )
+    events = stream.select(F.date_trunc("hour", "created_at").alias("hour"), "event_name", "event_id")
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{output_dir}/epoch={epoch_id:09d}")
+        batch.distinct().write.mode("append").parquet(output_dir)
 
     return (
-        counts.writeStream.outputMode("update").foreachBatch(each_batch)
+        events.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -74,7 +68,5 @@ def hourly_change_counts_stream(
 
 
 def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current count of every (hour, event type): its row from the latest batch that updated it."""
-    rows = spark.read.parquet(output_dir)
-    w = Window.partitionBy("hour", "event_name").orderBy(F.col("epoch").desc())
-    return rows.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").select("hour", "event_name", "n_events")
+    """Distinct change events per hour of change time and event type, of all batches so far."""
+    return spark.read.parquet(output_dir).groupBy("hour", "event_name").agg(F.count_distinct("event_id").alias("n_events"))

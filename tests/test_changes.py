@@ -9,6 +9,7 @@ from kvshift.operators.overtaking import overtaking_counts
 from kvshift.plans.change_jobs import change_rows, resolve_final_items, snapshot_rows
 from kvshift.sinks.keyed_table import KeyedTable
 from kvshift.sources.changes import change_records, distinct_records_by_key
+from kvshift.streaming.change_stream import hourly_change_counts_stream, latest_counts
 
 DDL = "event_id string, shard_id string, sequence_number bigint, event_name string, created_at timestamp, arrived_at timestamp, keys_json string, new_image string"
 T0 = dt.datetime(2020, 6, 1)
@@ -85,3 +86,16 @@ def test_keyed_table_merge_is_idempotent(spark):
     second = sorted(tuple(r) for r in table.current().select("request_key", "version", "source").collect())
     assert first == second == [("A", 4, "change"), ("C", 1, "change"), ("E", 5, "snapshot")]
     assert table.committed_inputs() == {"snapshot", "changes", "changes-again"}
+
+
+def test_hourly_counts_do_not_depend_on_file_order(spark):
+    # Made-up changes, ten a file, each file ten days older than the one stored before it; one event is delivered twice.
+    run = tempfile.mkdtemp()
+    for part in range(4):
+        at = T0 - dt.timedelta(days=10 * part)
+        rows = [(f"e{part}-{i}", "s", i, "MODIFY", at, at, "{}", None) for i in range(10)] + [("e0-0", "s", 0, "MODIFY", T0, T0, "{}", None)]
+        spark.createDataFrame(rows, DDL).coalesce(1).write.mode("append").parquet(f"{run}/changes")
+    for _ in range(2):
+        hourly_change_counts_stream(spark, f"{run}/changes", f"{run}/counts", f"{run}/checkpoint").awaitTermination()
+    found = {r.hour: r.n_events for r in latest_counts(spark, f"{run}/counts").collect()}
+    assert found == {T0 - dt.timedelta(days=10 * part): 10 for part in range(4)}
