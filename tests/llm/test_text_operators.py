@@ -1,6 +1,7 @@
 """Operators that read documents, against plain Python versions on small made-up rows."""
 
 import collections
+import functools
 import math
 import os
 import re
@@ -114,6 +115,31 @@ def test_word_frequency_scores(docs):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_byte_scores_use_every_context(docs):
+    padded = [bytes(5) + lower(text).encode() + bytes(1) for text in TEXTS]
+    seen = {depth: collections.defaultdict(collections.Counter) for depth in (0, 1, 2, 3, 5)}
+    for text in padded[::2]:
+        for k in range(5, len(text)):
+            for depth, contexts in seen.items():
+                contexts[text[k - depth : k]][text[k]] += 1
+
+    @functools.cache
+    def chances(context):
+        """Of all bytes after a context of a length in ``seen``."""
+        shorter = chances(context[len(context) - max(d for d in seen if d < len(context)) :]) if context else [1 / 256] * 256
+        n = seen[len(context)].get(context)
+        if not n:
+            return shorter
+        room, left = n.total() + len(n), sum(p for b, p in enumerate(shorter) if b not in n)
+        return [n[b] / room if b in n else len(n) / room * p / left for b, p in enumerate(shorter)]
+
+    for frequent in (1 << 20, 100, 0):
+        found = by_id(score_texts(docs, docs.where("doc_id % 2 = 0"), frequent_grams=frequent))
+        for i, text in enumerate(padded):
+            assert found[i].score == pytest.approx(sum(math.log10(chances(text[k - 5 : k])[text[k]]) for k in range(5, len(text))), rel=1e-5), (i, frequent)
+    assert by_id(score_texts(docs, docs.limit(0)))[3].score == pytest.approx(-4 * math.log10(256))
+
+
 def test_quality(docs):
     found = by_id(apply_quality_rules(docs))
     for i, text in enumerate(TEXTS):
