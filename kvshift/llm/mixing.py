@@ -1,14 +1,15 @@
 """Mix documents to target domain weights, with soft domain membership.
 
-A classifier learned from a labelled table gives every document a posterior over domains.  Projected
-gradient least squares then finds nonnegative document rates (expected repetitions) for which the
-expected tokens per domain meet the targets.  A document's rate follows from its posteriors and one
+A classifier learned from a labelled table gives every document a posterior over domains.  Least squares
+then finds nonnegative document rates (expected repetitions) for which the expected tokens per domain
+meet the targets, by Newton steps on the dual problem, which has one number per domain.  A document's rate follows from its posteriors and one
 number per domain, the sum of the steps so far, so no rates are stored between steps and a step costs
 one pass with a few sums, however many came before it.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -112,7 +113,8 @@ def fit_rates(members: DataFrame, targets: list[float], least: Column | None = N
     Rates start at one.  Each step moves them against the gradient of the squared error of the domains'
     tokens, scaled by its curvature, and projects them onto ``rate >= least`` (0 by default).  Steps add
     up before the projection.  Of all rates that fit equally well, those closest to one are sought
-    (``NEAR_ONE``), so the result is unique even where the bounds leave the targets out of reach.
+    (``NEAR_ONE``), so the result is unique even where the bounds leave the targets out of reach.  Raises
+    an error if the rates have not settled after ``max_steps``.
     """
     members = cut_lineage(members.withColumn("least", F.lit(0.0) if least is None else least))
     domains = range(len(targets))
@@ -140,9 +142,11 @@ def fit_rates(members: DataFrame, targets: list[float], least: Column | None = N
     moved = np.zeros(len(targets))
     value, gradient, curve = look(moved)
     step = 1.0
-    for _ in range(max_steps):
+    for steps in itertools.count():
         if np.abs(gradient).max() <= tolerance * max(targets.sum(), 1):
             break
+        if steps == max_steps:
+            raise RuntimeError(f"mixing rates have not settled after {max_steps} steps")
         way = -np.linalg.solve(curve, gradient)
         after = look(moved + step * way)
         if after[0] <= value + 1e-4 * step * gradient @ way:

@@ -161,6 +161,8 @@ def test_rates_meet_targets(spark):
     for k in range(2):
         assert sum(r.rate * r.n_tokens * r.posteriors[k] for r in rated) == pytest.approx(800, rel=0.02)
     assert min(r.rate for r in rated) >= 0 and fit_rates(members.limit(0), [1.0, 1.0]).count() == 0
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_rates(members, [800.0, 800.0], max_steps=0)
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
