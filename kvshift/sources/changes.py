@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvshift.sources.export import is_digits, parse_object, quarantine_reason, text_member
+from kvshift.sources.export import item_headers
 
 KEYS_DDL = "TenantIdTransactionId struct<s:string>"
 
@@ -32,17 +32,16 @@ def distinct_records_by_key(records: DataFrame) -> DataFrame:
 
 def with_image_fields(records: DataFrame) -> DataFrame:
     """Validity and header fields of each record's new image (null image: not valid)."""
-    return records.withColumn("_v", parse_object(F.col("new_image"))).withColumns(
+    image = F.col("_image")
+    return records.select("*", F.explode(item_headers(F.col("new_image"))).alias("_image")).withColumns(
         {
-            "image_reason": F.when(F.col("new_image").isNull(), F.lit("no_image")).otherwise(quarantine_reason(F.col("_v"))),
-            "image_version_text": text_member(F.col("_v"), "$.version.n"),
-            "image_last_updated_text": text_member(F.col("_v"), "$.lastUpdatedDate.n"),
-            "image_state": text_member(F.col("_v"), "$.state.s"),
+            "image_reason": F.when(F.col("new_image").isNull(), F.lit("no_image")).otherwise(image["reason"]),
+            "image_version_text": image["version_text"],
+            "image_last_updated_text": image["last_updated_text"],
+            "image_state": image["state"],
+            "image_version": image["version"],
         }
-    ).withColumn(
-        "image_version",
-        F.when(F.col("new_image").isNotNull() & is_digits(F.col("image_version_text")), F.col("image_version_text").try_cast("bigint")),
-    ).drop("_v")
+    ).drop("_image")
 
 
 def applied_changes(records: DataFrame) -> DataFrame:

@@ -19,25 +19,16 @@ DIGITS = r"^[0-9]+\z"
 # Quarantine reasons in the order they are tested; a line gets the first that applies.
 REASONS = ["not_json", "no_key", "no_use_case", "no_version", "no_last_updated", "no_state"]
 
-OPTIONAL_MEMBERS = ["index1", "index2", "index3", "index4", "updateMetadataApprovalMap"]
-
-
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
-
-    The parser stops at the end of the first value; as the first of two list elements, the text can have
-    nothing after it.
-    """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    single = F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2
-    value = F.try_variant_get(pair, "$[0]", "variant")
-    return F.when(single & F.schema_of_variant(value).startswith("OBJECT"), value)
+OPTIONAL_MEMBERS = ["index1.s", "index2.s", "index3.s", "index4.s", "updateMetadataApprovalMap.m"]
+HEADER_FIELDS = [
+    "request_key", "use_case_id", "version_text", "last_updated_text", "state", "n_documents", "has_workflow", "n_optional",
+]
 
 
 def text_member(value: Column, path: str) -> Column:
     """The string at a path; null where it is absent or of another type."""
-    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(kind == "STRING", F.try_variant_get(value, path, "string"))
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(value, path, "string"))
 
 
 def is_digits(text: Column) -> Column:
@@ -49,43 +40,74 @@ def as_number(text: Column, dtype: str = "bigint") -> Column:
     return F.when(is_digits(text), text.try_cast(dtype))
 
 
-def quarantine_reason(value: Column) -> Column:
-    """First reason a parsed line is not a valid item, or null for a valid one."""
-    return (
-        F.when(value.isNull(), F.lit("not_json"))
-        .when(text_member(value, "$.TenantIdTransactionId.s").isNull(), F.lit("no_key"))
-        .when(text_member(value, "$.useCaseId.s").isNull(), F.lit("no_use_case"))
-        .when(~is_digits(text_member(value, "$.version.n")), F.lit("no_version"))
-        .when(~is_digits(text_member(value, "$.lastUpdatedDate.n")), F.lit("no_last_updated"))
-        .when(text_member(value, "$.state.s").isNull(), F.lit("no_state"))
-    )
+def parse_marked(text: Column) -> Column:
+    """The text's value, followed by the text's hash, as a variant list; null if it is no JSON.
+
+    The parser stops at the end of the first value; with its own hash to follow, the text can have
+    nothing after it (see :func:`is_object`).
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_object(marked: Column, text: Column) -> Column:
+    """Whether the text is exactly one JSON object, given its :func:`parse_marked` value."""
+    alone = (F.try_variant_get(marked, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    return F.coalesce(alone & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+
+
+def item_headers(text: Column) -> Column:
+    """The header fields and quarantine reason of an item's text, as an array of one struct.
+
+    To be exploded: unlike a projection, a generated row is never computed again by a filter on it, so
+    each text is parsed once however many fields are read.
+    """
+
+    def present(value: Column, path: str) -> Column:
+        found = F.try_variant_get(value, path, "variant")
+        return found.isNotNull() & ~F.is_variant_null(found)
+
+    def fields(p: Column) -> Column:
+        return F.struct(
+            is_object(p, text).alias("is_object"),
+            text_member(p, "$[0].TenantIdTransactionId.s").alias("request_key"),
+            text_member(p, "$[0].useCaseId.s").alias("use_case_id"),
+            text_member(p, "$[0].version.n").alias("version_text"),
+            text_member(p, "$[0].lastUpdatedDate.n").alias("last_updated_text"),
+            text_member(p, "$[0].state.s").alias("state"),
+            F.size(F.try_variant_get(p, "$[0].results.l", "array<variant>")).alias("n_documents"),
+            present(p, "$[0].workflowId.m").alias("has_workflow"),
+            sum((present(p, f"$[0].{c}").cast("int") for c in OPTIONAL_MEMBERS), F.lit(0)).alias("n_optional"),
+        )
+
+    def classified(h: Column) -> Column:
+        reason = (
+            F.when(~h["is_object"], F.lit("not_json"))
+            .when(h["request_key"].isNull(), F.lit("no_key"))
+            .when(h["use_case_id"].isNull(), F.lit("no_use_case"))
+            .when(~is_digits(h["version_text"]), F.lit("no_version"))
+            .when(~is_digits(h["last_updated_text"]), F.lit("no_last_updated"))
+            .when(h["state"].isNull(), F.lit("no_state"))
+        )
+        return F.struct(
+            *(F.when(h["is_object"], h[name]).alias(name) for name in HEADER_FIELDS),
+            reason.alias("reason"),
+            as_number(h["version_text"]).alias("version"),
+            as_number(h["last_updated_text"]).alias("last_updated"),
+        )
+
+    return F.transform(F.transform(F.array(parse_marked(text)), fields), classified)
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the header fields of each line and its quarantine reason (null when valid).
 
     A valid line is exactly one JSON object with a string key, use case and state and with a version and
-    last update of digits; its other members are not checked.  Added columns: request_key, use_case_id,
-    version_text, last_updated_text, state, n_documents, has_workflow, n_optional, reason, version,
-    last_updated (numbers, null unless valid digits).
+    last update of digits; its other members are not checked.  A text that repeats a member name within one
+    object is no JSON object here, as it leaves open which value counts.  Added columns: request_key,
+    use_case_id, version_text, last_updated_text, state, n_documents, has_workflow, n_optional, reason,
+    version, last_updated (numbers, null unless valid digits).
     """
-    v = F.col("_v")
-    has = lambda path: F.coalesce(F.schema_of_variant(F.try_variant_get(v, path, "variant")) != "VOID", F.lit(False))
-    fields = lines.withColumn("_v", parse_object(F.col(line_col))).withColumns(
-        {
-            "request_key": text_member(v, "$.TenantIdTransactionId.s"),
-            "use_case_id": text_member(v, "$.useCaseId.s"),
-            "version_text": text_member(v, "$.version.n"),
-            "last_updated_text": text_member(v, "$.lastUpdatedDate.n"),
-            "state": text_member(v, "$.state.s"),
-            "n_documents": F.size(F.try_variant_get(v, "$.results.l", "array<variant>")),
-            "has_workflow": F.when(v.isNotNull(), has("$.workflowId.m")),
-            "n_optional": F.when(v.isNotNull(), sum((has(f"$.{c}").cast("int") for c in OPTIONAL_MEMBERS), F.lit(0))),
-        }
-    )
-    return fields.withColumns(
-        {"reason": quarantine_reason(v), "version": as_number(F.col("version_text")), "last_updated": as_number(F.col("last_updated_text"))}
-    ).drop("_v")
+    return lines.select("*", F.inline(item_headers(F.col(line_col))))
 
 
 def valid_items(lines: DataFrame, line_col: str = "line") -> DataFrame:
