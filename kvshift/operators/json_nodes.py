@@ -1,155 +1,164 @@
 """Walking arbitrary JSON lines node by node, for schema inference and drift detection.
 
-A declared schema sees only the members it names; these operators see every node.  Each line is
-parsed once into a variant and expanded, one level of objects and arrays per step, into an array of
-its nodes held in the line's own row.  Per-line summaries (distinct paths, tags) are therefore taken
-before anything is shuffled: the only exchange carries map-side partial aggregates keyed by path,
-whose number is bounded by the distinct paths, not by the data.  The number of steps is the
-deepest bracket nesting in the input, measured by one aggregation over the text before the walk is
-planned; there is no recursion limit and no driver-side loop over data.  Paths join member names
-with ``.`` and write every list element as ``[]``.
+A declared schema sees only the members it names; these operators see every node, however deep.  Each
+task walks its lines and adds up, per path, the lines that have it; only these sums are shuffled.  Paths
+join member names with ``.`` and write every list element as ``[]``.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-# Member names of a tagged value: string, number, map and list.
-TAGS = ("s", "n", "m", "l")
+from kvshift.functions.json_trees import (
+    ELEMENT, leaf_kind, leaves, member_places, nodes, parse_object, render, spell_out_nulls, tag_of, tagged_values,
+)
+from kvshift.sources.tables import collect_config
 
+HELD_PATHS = 100_000
+"""Distinct facts a task holds before it hands on their counts and starts anew."""
 
-def max_nesting(text: Column) -> Column:
-    """Deepest nesting of ``{``/``[`` in JSON text, ignoring brackets inside string literals."""
-    no_strings = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
-    brackets = F.regexp_replace(no_strings, r"[^\[\]{}]", "")
-    steps = F.transform(F.split(brackets, ""), lambda c: F.when(c.isin("[", "{"), 1).when(c.isin("]", "}"), -1).otherwise(0))
-    start = F.struct(F.lit(0).alias("d"), F.lit(0).alias("m"))
-    walk = F.aggregate(
-        steps,
-        start,
-        lambda acc, x: F.struct((acc["d"] + x).alias("d"), F.greatest(acc["m"], acc["d"] + x).alias("m")),
-    )
-    return walk["m"]
+WALKED_LINES = 256
+"""Lines whose leaves a task holds at once."""
 
 
-def json_object_roots(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines that are one JSON object, as a single variant column ``v``."""
-    parsed = lines.select(F.try_parse_json(F.col(line_col)).alias("v"))
-    return parsed.filter(F.try_variant_get(F.col("v"), "$", "map<string,variant>").isNotNull())
+def text_function(convert: Callable[[str], str | None]) -> Callable[[Column], Column]:
+    """A column function that converts texts in Arrow batches; null stays null."""
 
+    def converted(texts: pd.Series) -> pd.Series:
+        return texts.map(convert, na_action="ignore")
 
-def _member_path(path: Column, key: Column) -> Column:
-    return F.when(path == "", key).otherwise(F.concat(path, F.lit("."), key))
+    return F.pandas_udf(converted, "string")
 
 
-def _opened(node: Column) -> Column:
-    """A frontier node with its value viewed once as an object and once as an array."""
-    v = node["v"]
-    return F.struct(
-        node["path"].alias("path"),
-        v.alias("v"),
-        F.try_variant_get(v, "$", "map<string,variant>").alias("members"),
-        F.try_variant_get(v, "$", "array<variant>").alias("elements"),
-    )
+def count_facts(lines: DataFrame, facts: Callable[[dict], Iterable[tuple[str, str]]], line_col: str = "line") -> DataFrame:
+    """``(path, kind, n_lines)``: for every fact, the number of object lines it holds for.
 
+    Lines that are not one JSON object count nowhere.
+    """
 
-def _children(node: Column) -> Column:
-    path, members, elements = node["path"], node["members"], node["elements"]
-    return (
-        F.when(members.isNotNull(), F.transform(F.map_entries(members), lambda e: F.struct(_member_path(path, e["key"]).alias("path"), e["value"].alias("v"))))
-        .when(elements.isNotNull(), F.transform(elements, lambda x: F.struct(F.concat(path, F.lit("[]")).alias("path"), x.alias("v"))))
-        .otherwise(F.array())
-    )
-
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
 
-def _describe(node: Column) -> Column:
-    """``(path, leaf, tag)`` of an opened node; the variant itself is not kept."""
-    members, elements = node["members"], node["elements"]
-    scalar = F.schema_of_variant(node["v"])
-    leaf = (
-        F.when(members.isNotNull(), F.when(F.size(members) == 0, F.lit("empty_object")))
-        .when(elements.isNotNull(), F.when(F.size(elements) == 0, F.lit("empty_array")))
-        .when(scalar == "STRING", F.lit("string"))
-        .when(scalar == "BOOLEAN", F.lit("boolean"))
-        .when(scalar == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
-    keys = F.map_keys(members)
-    tag = F.when((F.size(keys) == 1) & F.get(keys, 0).isin(*TAGS), F.get(keys, 0))
-    return F.struct(node["path"].alias("path"), leaf.alias("leaf"), tag.alias("tag"))
+        def held() -> pa.RecordBatch:
+            paths, kinds = zip(*counts) if counts else ((), ())
+            return pa.record_batch(
+                [pa.array(paths, pa.string()), pa.array(kinds, pa.string()), pa.array(counts.values(), pa.int64())],
+                names=["path", "kind", "n"],
+            )
 
+        for batch in batches:
+            for text in batch.column(0):
+                item = parse_object(text.as_py())
+                if item is not None:
+                    counts.update(set(facts(item)))
+                if len(counts) > HELD_PATHS:
+                    yield held()
+                    counts.clear()
+        yield held()
 
-def json_nodes(roots: DataFrame, depth: int) -> DataFrame:
-    """Every root's nodes below it as one array column ``nodes`` of ``(path, leaf, tag)``.
+    found = lines.select(line_col).mapInArrow(walk, "path string, kind string, n bigint")
+    return found.groupBy("path", "kind").agg(F.sum("n").alias("n_lines"))
 
-    ``depth`` is the deepest container nesting to walk (see :func:`max_nesting`).  The root itself
-    is left out.  ``leaf`` is string, number, boolean, null, empty_object or empty_array for leaves,
-    else null.  ``tag`` is the member name of a tagged value (an object with exactly one member,
-    named s, n, m or l), else null.
 
-    Each step describes the frontier, keeps only the description, and makes the frontier's children
-    the next frontier, so a value's bytes are carried only until its own level is reached.
-    """
-    root = _opened(F.struct(F.lit("").alias("path"), F.col("v").alias("v")))
-    state = roots.select(
-        F.array().cast("array<struct<path:string,leaf:string,tag:string>>").alias("done"),
-        F.transform(_children(root), _opened).alias("frontier"),
-    )
-    for _ in range(max(depth - 1, 0)):
-        state = state.select(
-            F.concat("done", F.transform("frontier", _describe)).alias("done"),
-            F.transform(F.flatten(F.transform("frontier", _children)), _opened).alias("frontier"),
-        )
-    return state.select(F.concat("done", F.transform("frontier", _describe)).alias("nodes"))
+def _leaf_kinds(item: dict) -> Iterator[tuple[str, str]]:
+    return ((path, kind) for path, value in nodes(item) if (kind := leaf_kind(value)) is not None)
 
 
-def walk_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """:func:`json_nodes` of the object lines, walked to the deepest nesting found in the text."""
-    depth = lines.agg(F.max(max_nesting(F.col(line_col)))).first()[0] or 0
-    return json_nodes(json_object_roots(lines, line_col), int(depth))
+def _tags(item: dict) -> Iterator[tuple[str, str]]:
+    for path, value in nodes(item):
+        tag = tag_of(value)
+        if tag is not None:
+            yield path, tag
+            yield path, "any"
 
 
 def infer_union_schema(lines: DataFrame) -> DataFrame:
     """Distinct ``(path, leaf)`` pairs over all object lines, with the number of lines having each.
 
-    Leaves that are always empty maps or lists are kept, unlike Spark's JSON inference.
+    ``leaf`` is string, number, boolean, null, empty_object or empty_array.  Leaves that are always empty
+    maps or lists are kept, unlike in Spark's JSON inference.
     """
-    per_line = walk_lines(lines).select(
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.filter("nodes", lambda n: n["leaf"].isNotNull()),
-                    lambda n: F.struct(n["path"].alias("path"), n["leaf"].alias("leaf")),
-                )
-            )
-        ).alias("p")
-    )
-    return per_line.groupBy(F.col("p.path").alias("path"), F.col("p.leaf").alias("leaf")).agg(F.count(F.lit(1)).alias("n_lines"))
+    return count_facts(lines, _leaf_kinds).withColumnRenamed("kind", "leaf")
 
 
 def tag_conflict_paths(lines: DataFrame) -> DataFrame:
     """Paths whose tagged values carry two or more different tags across lines."""
-    pairs = F.array_sort(
-        F.array_distinct(
-            F.transform(
-                F.filter("nodes", lambda n: n["tag"].isNotNull()),
-                lambda n: F.struct(n["path"].alias("path"), n["tag"].alias("tag")),
-            )
-        )
-    )
-    per_line_pairs = walk_lines(lines).select(pairs.alias("pairs"))
-    first_of_path = F.transform(
-        "pairs",
-        lambda p, i: F.struct(
-            p["path"].alias("path"),
-            p["tag"].alias("tag"),
-            ((i == 0) | (p["path"] != F.get(F.col("pairs"), i - 1)["path"])).alias("first"),
-        ),
-    )
-    per_line = per_line_pairs.select(F.explode(first_of_path).alias("p")).select("p.*")
-    per_path = per_line.groupBy("path").agg(
-        F.array_sort(F.collect_set("tag")).alias("tags"),
-        F.count_if("first").alias("n_lines"),
+    per_path = count_facts(lines, _tags).groupBy("path").agg(
+        F.array_sort(F.collect_set(F.when(F.col("kind") != "any", F.col("kind")))).alias("tags"),
+        F.max(F.when(F.col("kind") == "any", F.col("n_lines"))).alias("n_lines"),
     )
     return per_path.filter(F.size("tags") >= 2)
+
+
+def found_tags(lines: DataFrame) -> DataFrame:
+    """``(path, tag, n_lines)`` of all tagged values: attributes, members of maps and elements of lists."""
+    return count_facts(lines, tagged_values).withColumnRenamed("kind", "tag")
+
+
+def line_leaves(lines: DataFrame, line_col: str, key: str) -> DataFrame:
+    """One row per leaf of each line: ``key, path, value``, with list positions written ``[i]`` from 0.
+
+    Strings are given as they are, empty objects and lists as ``{}`` and ``[]``, others as JSON text.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, WALKED_LINES):
+                part = batch.slice(start, WALKED_LINES)
+                rows = [
+                    (k, path, value)
+                    for k, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
+                    for path, value in leaves(parse_object(text) or {})
+                ]
+                keys, paths, values = zip(*rows) if rows else ((), (), ())
+                yield pa.record_batch(
+                    [pa.array(keys, batch.schema.field(0).type), pa.array(paths, pa.string()), pa.array(values, pa.string())],
+                    names=[key, "path", "value"],
+                )
+
+    kept = lines.select(key, line_col)
+    return kept.mapInArrow(walk, f"`{key}` {kept.schema[key].dataType.simpleString()}, path string, value string")
+
+
+def known_members(lines: DataFrame, line_col: str = "line", limit: int = 100_000) -> dict:
+    """All members that occur in the lines, as a tree of names.
+
+    The tree is a schema, so it is brought to the driver, within a limit: items whose maps use data for
+    names have no schema that could be written out.
+    """
+    known: dict = {}
+    for row in collect_config(count_facts(lines, member_places, line_col).select("path"), limit):
+        node = known
+        for name in row["path"].split("\x00"):
+            node = node.setdefault(name, {})
+    return known
+
+
+def merge_members(known: dict, dtype: DataType) -> dict:
+    """The tree of :func:`known_members` with the members of a declared type added."""
+    if isinstance(dtype, StructType):
+        for field in dtype.fields:
+            merge_members(known.setdefault(field.name, {}), field.dataType)
+    elif isinstance(dtype, ArrayType):
+        merge_members(known.setdefault(ELEMENT, {}), dtype.elementType)
+    return known
+
+
+def with_nested_nulls(text: Column, known: dict) -> Column:
+    """JSON items with the members that their nested objects lack spelled out as null.
+
+    No member is added at the top level, and none is ever taken away.
+    """
+
+    def filled(item: str) -> str:
+        value = parse_object(item) or {}
+        return render({name: spell_out_nulls(v, known.get(name, {})) for name, v in value.items()})
+
+    return text_function(filled)(text)

@@ -1,12 +1,8 @@
-"""The value of the preceding row within each key, in a given order, without gathering a key whole.
+"""Positions and neighbours of rows within their key, in a given order, without gathering a key whole.
 
-``F.lag`` over ``Window.partitionBy(key)`` sorts every row of a key in one task, so a key holding a
-large share of the rows becomes one large task.  Here keys with at most ``group_limit`` rows keep
-one window group each; larger keys are cut into ``blocks`` blocks of their leading order column at
-approximate quantiles.  Block numbers are monotone in that column and equal values share a block,
-so the order within a block is the key's order.  ``lag`` within a block answers every row except
-each block's first; that row takes the last value of the previous nonempty block of its key, read
-from a per-(key, block) aggregate with at most ``blocks`` rows per key.
+A window over a key sorts all its rows in one task.  Here all rows are dealt by range of (key, order), so a
+task holds a bounded run of rows whatever the keys: a large key spans many tasks.  Windows within each
+run answer all rows but those at its ends; these take their answer from one summary row per key and run.
 """
 
 from __future__ import annotations
@@ -14,53 +10,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kvshift.session import cut_lineage
 
-def with_previous(
-    rows: DataFrame,
-    key: str,
-    order: list[str],
-    value: str,
-    out: str,
-    group_limit: int = 100_000,
-    blocks: int = 512,
+
+def with_neighbours(
+    rows: DataFrame, key: str, order: list[str], value: str, position: str, before: str, after: str, runs: int | None = None
 ) -> DataFrame:
-    """``rows`` with column ``out``: ``value`` of the row just before, within ``key``, by ``order``.
+    """``rows`` with their ``position`` in their key from 1, and ``value`` of the rows just ``before`` and ``after``.
 
-    The first row of a key gets null.  ``order`` must order the rows of a key totally; its first
-    column must be numeric.  Rows with a null key form no group and get null.
+    ``order`` must order the rows of a key totally.  The first row of a key has null before it, the last has
+    null after it.  Rows with a null key form no group and get nulls.  ``runs`` sets the number of ranges.
     """
-    lead = order[0]
-    sizes = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_size"))
-    large_keys = sizes.filter(F.col("_size") > group_limit).select(key)
-    cuts = [i / blocks for i in range(1, blocks)]
-    bounds = (
-        rows.join(large_keys, key)
-        .groupBy(key)
-        .agg(F.percentile_approx(F.col(lead).cast("double"), cuts, 100 * blocks).alias("_bounds"))
-    )
-    # Null-key rows compare with nothing; spreading them over negative blocks keeps them from
-    # forming one large window group.
-    block = (
-        F.when(F.col(key).isNull(), -1 - F.pmod(F.xxhash64(*order), F.lit(blocks)).cast("int"))
-        .when(F.col("_bounds").isNull() | F.col(lead).isNull(), F.lit(0))
-        .otherwise(F.size(F.filter("_bounds", lambda b: b < F.col(lead).cast("double"))))
+    dealt = rows.repartitionByRange(runs, key, *order) if runs else rows.repartitionByRange(key, *order)
+    # Where a range ends depends on a sample of the rows, so the ranges are saved before they are read twice.
+    placed = cut_lineage(dealt.withColumn("_run", F.spark_partition_id()))
+    in_run = Window.partitionBy(key, "_run").orderBy(*order)
+    runs_of_key = Window.partitionBy(key).orderBy("_run")
+    ends = placed.where(F.col(key).isNotNull()).groupBy(key, "_run").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.struct(value), F.struct(*order)).alias("_first"),
+        F.max_by(F.struct(value), F.struct(*order)).alias("_last"),
+    ).select(
+        key, "_run", "_n",
+        F.coalesce(F.sum("_n").over(runs_of_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_passed"),
+        F.lag("_last").over(runs_of_key).alias("_left"),
+        F.lead("_first").over(runs_of_key).alias("_right"),
     )
-    placed = rows.join(bounds, key, "left").withColumns({"_block": block, "_large": F.col("_bounds").isNotNull()}).drop("_bounds")
-
-    w = Window.partitionBy(key, "_block").orderBy(*order)
-    within = placed.withColumns({"_lag": F.lag(value).over(w), "_first": F.row_number().over(w) == 1})
-    # Holds at most ``blocks`` rows for each key larger than ``group_limit``.
-    carried = (
-        placed.filter("_large").groupBy(key, "_block").agg(F.max_by(value, F.struct(*order)).alias("_last"))
-        .withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_block")))
-        .filter(F.col("_block") > 0)
-        .select(key, "_block", "_carry")
+    numbered = placed.withColumns(
+        {"_i": F.row_number().over(in_run), "_b": F.lag(value).over(in_run), "_a": F.lead(value).over(in_run)}
     )
-    return (
-        within.join(carried, [key, "_block"], "left")
-        .withColumn(
-            out,
-            F.when(F.col(key).isNull(), F.lit(None)).when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")),
-        )
-        .drop("_block", "_large", "_lag", "_first", "_carry")
+    return numbered.join(ends, [key, "_run"], "left").select(
+        *rows.columns,
+        (F.col("_passed") + F.col("_i")).alias(position),
+        F.when(F.col("_i") == 1, F.col(f"_left.{value}")).when(F.col("_n").isNotNull(), F.col("_b")).alias(before),
+        F.when(F.col("_i") == F.col("_n"), F.col(f"_right.{value}")).when(F.col("_n").isNotNull(), F.col("_a")).alias(after),
     )
+
+
+def with_previous(rows: DataFrame, key: str, order: list[str], value: str, out: str, runs: int | None = None) -> DataFrame:
+    """``rows`` with column ``out``: ``value`` of the row just before, within ``key``, by ``order``."""
+    return with_neighbours(rows, key, order, value, "_position", out, "_after", runs).drop("_position", "_after")

@@ -228,12 +228,20 @@ def _final_profile_rows(spark: SparkSession, data_dir: str, rows: DataFrame) ->
     return migrate_lines(rows, snap.profile(spark, data_dir, "final"), snap.contract(spark, data_dir))
 
 
+def target_after_changes(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """The target table of the final profile: the snapshot written first, then the changes merged into it.
+
+    Only the row that counts for a key is migrated, not each of its copies and changes.
+    """
+    table = KeyedTable(spark, new_run_dir(spark, "target-table"))
+    table.merge(_final_profile_rows(spark, data_dir, keep_highest(snapshot_rows(snap.export_lines(spark, data_dir)))), ["snapshot"])
+    table.merge(_final_profile_rows(spark, data_dir, keep_highest(change_rows(_records(spark, data_dir)))), [CHANGES])
+    return table
+
+
 def apply_change_records_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change records into the written target table: upserts, deletions, idempotent."""
-    table = KeyedTable(spark, new_run_dir(spark, "target-table"))
-    table.merge(_final_profile_rows(spark, data_dir, snapshot_rows(snap.export_lines(spark, data_dir))), ["snapshot"])
-    table.merge(_final_profile_rows(spark, data_dir, change_rows(_records(spark, data_dir))), [CHANGES])
-    return table.current().select(
+    return target_after_changes(spark, data_dir).current().select(
         F.col("request_key").alias("request_id"), "version", "state", "source", "item_json"
     )
 

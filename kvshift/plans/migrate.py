@@ -12,15 +12,19 @@ import json
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from kvshift.functions.tagged import concat_attributes, null_pattern_id
 from kvshift.operators.nested import drop_nested, keep_nested, rename_columns, rename_nested, wrap_struct
+from kvshift.operators.json_nodes import known_members, merge_members, with_nested_nulls
 from kvshift.operators.selection import select_contract
 from kvshift.plans.profiles import DOCUMENT_PATH, RESULTS_COLUMN, Profile, TargetContract
-from kvshift.plans.raw_items import migrate_item
+from kvshift.plans.raw_items import migrate_columns, migrate_item, open_columns, renames_collide
+from kvshift.session import new_run_dir
 from kvshift.sinks.json_lines import render_nested_nulls
+from kvshift.sources.catalog import read_catalog_table
 from kvshift.sources.export import classify_lines, latest_order
 from kvshift.sources.schema import ITEM_DDL
 
@@ -56,18 +60,6 @@ def migrate_items(items: DataFrame, profile: Profile) -> DataFrame:
     return rename_columns(df, profile.top_renames)
 
 
-def migrate_transactions(items: DataFrame, profile: Profile) -> DataFrame:
-    """Script profile: the transform alone, keeping every row and column."""
-    return migrate_items(items, profile)
-
-
-def migrate_transactions_final(items: DataFrame, profile: Profile, drop_states: tuple[str, ...] = ()) -> DataFrame:
-    """Final profile, optionally leaving out items whose state equals one of ``drop_states``."""
-    if drop_states:
-        items = items.filter(~F.coalesce(F.col("state.s").isin(list(drop_states)), F.lit(False)))
-    return migrate_items(items, profile)
-
-
 def shape_target(migrated: DataFrame, profile: Profile, contract: TargetContract | None) -> DataFrame:
     """Apply the profile's column policy: the script profile keeps only the contract's columns."""
     if profile.keep_unlisted or contract is None:
@@ -108,6 +100,22 @@ def latest_or_invalid(lines: DataFrame, read_obs: Observation | None = None) ->
     return routed.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
+def _to_migrate(
+    lines: DataFrame, profile: Profile, drop_states: tuple[str, ...], read_obs: Observation | None, key_obs: Observation | None
+) -> DataFrame:
+    """The latest item of every key and all invalid lines, without items in a state to drop.
+
+    An item in which a rename would give two members one name is set aside as invalid too.
+    """
+    valid = F.col("reason").isNull()
+    dropped = valid & F.col("state").isin(*drop_states) if drop_states else F.lit(False)
+    ranked = latest_or_invalid(lines, read_obs)
+    if key_obs is not None:
+        ranked = ranked.observe(key_obs, F.count_if(valid).alias("keys"), F.count_if(dropped).alias("dropped"))
+    collision = F.when(valid & renames_collide(F.col("line"), profile), F.lit("name_collision"))
+    return ranked.filter(~dropped).withColumn("reason", F.coalesce("reason", collision))
+
+
 def plan_sparse_output(
     lines: DataFrame,
     profile: Profile,
@@ -122,11 +130,8 @@ def plan_sparse_output(
     For profiles that keep unlisted attributes: items keep every member that no rule drops.
     """
     valid = F.col("reason").isNull()
-    dropped = valid & F.col("state").isin(*drop_states) if drop_states else F.lit(False)
-    ranked = latest_or_invalid(lines, read_obs)
-    if key_obs is not None:
-        ranked = ranked.observe(key_obs, F.count_if(valid).alias("keys"), F.count_if(dropped).alias("dropped"))
-    rows = ranked.filter(~dropped).withColumn("_item", F.when(valid, migrate_item(F.col("line"), profile)))
+    rows = _to_migrate(lines, profile, drop_states, read_obs, key_obs)
+    rows = rows.withColumn("_item", F.when(valid, migrate_item(F.col("line"), profile)))
     if write_obs is not None:
         mandatory = F.array(*(F.lit(c) for c in contract.mandatory)) if contract else F.array().cast("array<string>")
         lacking = F.size(F.array_except(mandatory, F.col("_item.members"))) > 0
@@ -137,45 +142,95 @@ def plan_sparse_output(
     )
 
 
-def plan_migration(
+def contract_items(rows: DataFrame, profile: Profile, contract: TargetContract, line: Column | None = None) -> DataFrame:
+    """Add a variant column for each column of the contract: the row's line migrated under a profile.
+
+    Attributes outside the contract are dropped; inside its columns, every member is kept.  Other columns
+    of ``rows`` are carried in the struct ``row``.  ``line`` is the text to migrate, ``row.line`` unless given.
+    """
+    old_names = {new: old for old, new in profile.top_renames.items()}
+    sources = {old_names.get(c, c): c for c in contract.columns} | dict.fromkeys(["useCaseId", "version"])
+    opened = open_columns(rows.select(F.struct(*rows.columns).alias("row")), list(sources), F.col("row.line") if line is None else line)
+    return select_contract(migrate_columns(opened, profile), ["row", *contract.mandatory], [c for c, _ in contract.optional])
+
+
+def plan_contract_output(
     lines: DataFrame,
     profile: Profile,
-    contract: TargetContract | None,
+    contract: TargetContract,
     drop_states: tuple[str, ...] = (),
     read_obs: Observation | None = None,
     write_obs: Observation | None = None,
     key_obs: Observation | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Plan the items and quarantine outputs of one migration over export lines.
+) -> DataFrame:
+    """Target items and quarantined lines as ``output, null_pattern, value``, in one scan and one shuffle.
 
-    Only the latest copy of each key is parsed with the full item schema, which reads the members it
-    names and no others.  Using both outputs scans the lines twice.
+    For profiles that keep the contract's columns only.
     """
-    ranked = latest_or_invalid(lines, read_obs)
-    winners = ranked.filter(F.col("reason").isNull())
-    if key_obs is not None:
-        winners = winners.observe(
-            key_obs,
-            F.count(F.lit(1)).alias("keys"),
-            F.count_if(F.coalesce(F.col("state").isin(list(drop_states) or [""]), F.lit(False))).alias("dropped"),
-        )
-    if drop_states:
-        winners = winners.filter(~F.coalesce(F.col("state").isin(list(drop_states)), F.lit(False)))
-    items = winners.select(F.from_json("line", ITEM_DDL).alias("item")).select("item.*")
-    target = shape_target(migrate_items(items, profile), profile, contract)
+    valid = F.col("row.reason").isNull()
+    rows = contract_items(_to_migrate(lines, profile, drop_states, read_obs, key_obs), profile, contract, F.when(valid, F.col("row.line")))
     if write_obs is not None:
-        mandatory = list(contract.mandatory) if contract else []
-        lacking = F.lit(False)
-        for c in mandatory:
-            if c in target.columns:
-                lacking = lacking | F.col(c).isNull()
-        target = target.observe(
-            write_obs,
-            F.count(F.lit(1)).alias("written"),
-            F.count_if(lacking).alias("null_mandatory"),
-        )
-    quarantine = ranked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    return target, quarantine
+        lacking = F.greatest(*(F.col(c).isNull() for c in contract.mandatory), F.lit(False))
+        rows = rows.observe(write_obs, F.count_if(valid).alias("written"), F.count_if(valid & lacking).alias("null_mandatory"))
+    rejected = F.to_json(F.struct("row.file_name", "row.line_no", "row.reason", "row.line"))
+    return rows.select(
+        F.when(valid, "items").otherwise("quarantine").alias("output"),
+        F.when(valid, null_pattern_id(list(contract.optional))).alias("null_pattern"),
+        F.when(valid, render_nested_nulls(rows, contract.columns)).otherwise(rejected).alias("value"),
+    )
+
+
+def run_catalog_migration(
+    spark: SparkSession, database: str, table: str, output: str, profile: Profile, contract: TargetContract
+) -> MigrationResult:
+    """Migrate every row of a catalog table, named by database and table, and write it as :func:`run_migration` does.
+
+    The table has one column per top-level attribute; no row is left out, copies included.  A table that
+    cannot be read fails the run before anything is written; a later failure is logged, then raised.
+    """
+    started = time.time()
+    items = read_catalog_table(spark, database, table)
+    stages = [{"stage": "read", "status": "ok", "seconds": time.time() - started}]
+    stage, started = "transform", time.time()
+    counts = Observation("catalog")
+    try:
+        opened = items.select(*(_as_variant(f.name, f.dataType) for f in items.schema.fields))
+        target = select_contract(migrate_columns(opened, profile), list(contract.mandatory), [c for c, _ in contract.optional])
+        rows = target.select(
+            F.lit("items").alias("output"),
+            null_pattern_id(list(contract.optional)).alias("null_pattern"),
+            render_nested_nulls(target, contract.columns).alias("value"),
+        ).observe(counts, F.count(F.lit(1)).alias("rows"))
+        spelled = spell_out_nested_nulls(rows, profile, new_run_dir(spark, "staged-items"))
+        stages.append({"stage": stage, "status": "ok", "rows_out": counts.get["rows"], "seconds": time.time() - started})
+        stage, started = "write", time.time()
+        spelled.write.mode("errorifexists").partitionBy("output", "null_pattern").text(output)
+        stages.append({"stage": stage, "status": "ok", "rows_out": counts.get["rows"], "seconds": time.time() - started})
+    except Exception as exc:
+        _write_log(spark, output, [*stages, {"stage": stage, "status": "failed", "error": str(exc)}])
+        raise
+    return MigrationResult(output, f"{output}/output=items", f"{output}/output=quarantine", _write_log(spark, output, stages), stages)
+
+
+def _as_variant(name: str, dtype: DataType) -> Column:
+    column = F.col(f"`{name}`")
+    if isinstance(dtype, (StructType, ArrayType, MapType)):
+        return F.to_variant_object(column).alias(name)
+    return (column if isinstance(dtype, VariantType) else column.cast("variant")).alias(name)
+
+
+def spell_out_nested_nulls(items: DataFrame, profile: Profile, staged: str, value_col: str = "value") -> DataFrame:
+    """Written items whose nested objects name every member that the items have anywhere, null where absent.
+
+    The members of all items must be known before the first can be written, so the items are first saved in
+    the folder ``staged``.  Members that the declared source schema names count as known.
+    """
+    items.write.mode("errorifexists").parquet(staged)
+    saved = items.sparkSession.read.schema(items.schema).parquet(staged)
+    known = known_members(saved.filter(F.col("output") == "items"), value_col)
+    declared = migrate_items(items.sparkSession.createDataFrame([], ITEM_DDL), profile).schema
+    spelled = with_nested_nulls(F.col(value_col), merge_members(known, declared))
+    return saved.withColumn(value_col, F.when(F.col("output") == "items", spelled).otherwise(F.col(value_col)))
 
 
 def run_migration(
@@ -208,22 +263,13 @@ def run_migration(
         stage_times = {"read": time.time() - started}
         stage = "transform"
         t0 = time.time()
+        observed = (drop_states, read_obs, write_obs, key_obs)
         if profile.keep_unlisted:
-            out = plan_sparse_output(lines, profile, contract, drop_states, read_obs, write_obs, key_obs)
+            out = plan_sparse_output(lines, profile, contract, *observed)
             folders = ["output"]
         else:
-            target, quarantine = plan_migration(lines, profile, contract, drop_states, read_obs, write_obs, key_obs)
-            rendered = target.select(
-                F.lit("items").alias("output"),
-                null_pattern_id(list(contract.optional)).alias("null_pattern"),
-                render_nested_nulls(target, contract.columns).alias("value"),
-            )
-            rejected = quarantine.select(
-                F.lit("quarantine").alias("output"),
-                F.lit(None).cast("int").alias("null_pattern"),
-                F.to_json(F.struct("file_name", "line_no", "reason", "line")).alias("value"),
-            )
-            out = rendered.unionByName(rejected)
+            planned = plan_contract_output(lines, profile, contract, *observed)
+            out = spell_out_nested_nulls(planned, profile, new_run_dir(spark, "staged-items"))
             folders = ["output", "null_pattern"]
         stage_times["transform"] = time.time() - t0
         stage = "write"
@@ -271,28 +317,17 @@ def read_stage_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(STAGE_LOG_DDL).json(log_path)
 
 
-CARRY = "\u0000"
-
-
 def migrate_lines(df: DataFrame, profile: Profile, contract: TargetContract | None, line_col: str = "line") -> DataFrame:
-    """Add ``item_json``: each row's line migrated under ``profile`` and rendered as the sink would.
+    """Add ``item_json``: each row's line migrated under ``profile``, without nulls under a sparse profile.
 
     Rows without a line get a null ``item_json``; every other column is carried through unchanged.
     The line must hold a valid item (see :func:`kvshift.sources.export.classify_lines`).
     """
     if profile.keep_unlisted or contract is None:
         return df.withColumn("item_json", migrate_item(F.col(line_col), profile)["json"])
-    carry = df.columns
-    present = df.filter(F.col(line_col).isNotNull())
-    absent = df.filter(F.col(line_col).isNull()).withColumn("item_json", F.lit(None).cast("string"))
-    items = present.select(
-        *[F.col(c).alias(CARRY + c) for c in carry],
-        F.from_json(F.col(line_col), ITEM_DDL).alias(CARRY + "item"),
-    ).select(*[CARRY + c for c in carry], CARRY + "item.*")
-    migrated = migrate_items(items, profile)
-    rendered = render_nested_nulls(migrated, [c for c in contract.columns if c in migrated.columns])
-    out = migrated.select(*[F.col(CARRY + c).alias(c) for c in carry], rendered.alias("item_json"))
-    return out.unionByName(absent)
+    items = contract_items(df, profile, contract, F.col(f"row.{line_col}"))
+    rendered = F.when(F.col(f"row.{line_col}").isNotNull(), render_nested_nulls(items, contract.columns))
+    return items.select("row.*", rendered.alias("item_json"))
 
 
 def _escape(name: str) -> str:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kvshift.operators.nested import rename_columns
 from kvshift.plans.profiles import RESULTS_COLUMN, Profile
 
 MEMBER = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
@@ -42,6 +43,96 @@ def rename_members(found: Column, names: dict[str, str]) -> Column:
     return F.transform_keys(found, lambda k, v: F.coalesce(F.try_element_at(table, k), k))
 
 
+def parsed(text: Column, read: Callable[[Column], Column]) -> Column:
+    """``read`` of the parsed text, which is parsed once however often ``read`` uses it."""
+    return F.get(F.transform(F.array(F.try_parse_json(text)), read), F.lit(0))
+
+
+def member(value: Column, name: str) -> Column:
+    """A member of a parsed object; null where it is absent or a JSON null."""
+    found = F.try_variant_get(value, f"$['{name}']", "variant")
+    return F.when(~F.is_variant_null(found), found)
+
+
+def edit_documents(results: Column, edit: Callable[[Column], Column]) -> Column:
+    """The results value with the member map of every document replaced by ``edit`` of it."""
+
+    def document(value: Column) -> Column:
+        return F.coalesce(F.to_variant_object(edit(members(value))), value)
+
+    return edit_member(results, "l", lambda l: edit_elements(l, lambda d: edit_member(d, "m", document)))
+
+
+def profile_members(found: Column, profile: Profile) -> Column:
+    """A document's members after the drop list, the keep list and the renames of a profile."""
+    if profile.document_drops:
+        found = F.map_filter(found, lambda k, v: ~k.isin(*profile.document_drops))
+    if profile.document_keeps:
+        found = F.map_filter(found, lambda k, v: k.isin(*profile.document_keeps))
+    return rename_members(found, profile.document_renames)
+
+
+def wrap_workflow(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.to_variant_object(F.struct(F.struct(value.alias("generateInvoiceGraph")).alias("m"))))
+
+
+def join_version(use_case: Column, version: Column) -> Column:
+    """The use case's text with the version's number behind a colon."""
+    number = F.try_variant_get(version, "$.n", "string")
+    joined = lambda text: F.concat(F.try_variant_get(text, "$", "string"), F.lit(":"), number).cast("variant")
+    return edit_member(use_case, "s", joined)
+
+
+def open_columns(items: DataFrame, names: list[str], line: Column | str = "line") -> DataFrame:
+    """The items with a variant column for each named attribute, null where an item lacks it.
+
+    A column holds whatever its attribute holds, so no member of it is lost for want of a schema.
+    """
+    fields = F.transform(F.array(F.try_parse_json(line)), lambda v: F.struct(*(member(v, n).alias(n) for n in names)))
+    return items.select("*", F.inline(fields))
+
+
+def migrate_columns(items: DataFrame, profile: Profile) -> DataFrame:
+    """Items with a variant column per attribute under a profile: columns of target items.
+
+    Every row and column is kept.
+    """
+    edits = {
+        RESULTS_COLUMN: lambda: edit_documents(F.col(RESULTS_COLUMN), lambda found: profile_members(found, profile)),
+        "workflowId": lambda: wrap_workflow(F.col("workflowId")),
+        "useCaseId": lambda: join_version(F.col("useCaseId"), F.col("version")),
+    }
+    changed = items.withColumns({name: edit() for name, edit in edits.items() if name in items.columns})
+    return rename_columns(changed, profile.top_renames)
+
+
+def renames_collide(line: Column, profile: Profile) -> Column:
+    """Whether a rename of the profile would give an item, or a document, two members of one name."""
+
+    def collide(found: Column, names: dict[str, str]) -> Column:
+        table = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+        after = F.transform(F.map_keys(found), lambda k: F.coalesce(F.try_element_at(table, k), k))
+        return F.coalesce(F.size(F.array_distinct(after)) < F.size(after), F.lit(False))
+
+    def any_level(item: Column) -> Column:
+        found = F.lit(False)
+        if profile.top_renames:
+            found = found | collide(members(item), profile.top_renames)
+        if profile.document_renames:
+            documents = F.try_variant_get(item, f"$.{RESULTS_COLUMN}.l", "array<variant>")
+            in_document = lambda d: collide(F.try_variant_get(d, "$.m", "map<string,variant>"), profile.document_renames)
+            found = found | F.coalesce(F.exists(documents, in_document), F.lit(False))
+        return found
+
+    # Only items that already use a new name can collide; few do, so few are parsed for this.
+    new = {b for names in (profile.top_renames, profile.document_renames) for a, b in names.items() if a != b}
+    used = [line.contains(f'"{name}"') for name in sorted(new)]
+    suspect = used[0] if used else F.lit(False)
+    for u in used[1:]:
+        suspect = suspect | u
+    return F.when(suspect, parsed(line, any_level)).otherwise(F.lit(False))
+
+
 def without_nulls(text: Column) -> Column:
     """JSON text with every member left out whose value is null."""
     emptied = F.regexp_replace(text, f"({MEMBER})(?!:null[,}}])|{MEMBER}:null,?", "$1")
@@ -55,26 +146,15 @@ def migrate_item(line: Column, profile: Profile) -> Column:
     lists stay.  A null line gives nulls.
     """
 
-    def document(value: Column) -> Column:
-        found = members(value)
-        if profile.document_drops:
-            found = F.map_filter(found, lambda k, v: ~k.isin(*profile.document_drops))
-        if profile.document_keeps:
-            found = F.map_filter(found, lambda k, v: k.isin(*profile.document_keeps))
-        return F.coalesce(F.to_variant_object(rename_members(found, profile.document_renames)), value)
-
     def migrate(item: Column) -> Column:
-        text = lambda path: F.try_variant_get(item, path, "string")
-        use_case = F.to_variant_object(F.struct(F.concat(text("$.useCaseId.s"), F.lit(":"), text("$.version.n")).alias("s")))
-
         def attribute(name: Column, value: Column) -> Column:
-            documents = edit_member(value, "l", lambda l: edit_elements(l, lambda d: edit_member(d, "m", document)))
-            wrapped = F.to_variant_object(F.struct(F.struct(value.alias("generateInvoiceGraph")).alias("m")))
-            return F.when(name == RESULTS_COLUMN, documents).when(name == "workflowId", wrapped).when(name == "useCaseId", use_case).otherwise(value)
+            documents = edit_documents(value, lambda found: profile_members(found, profile))
+            use_case = join_version(value, F.try_variant_get(item, "$.version", "variant"))
+            return F.when(name == RESULTS_COLUMN, documents).when(name == "workflowId", wrap_workflow(value)).when(name == "useCaseId", use_case).otherwise(value)
 
         present = F.map_filter(members(item), lambda k, v: ~F.is_variant_null(v))
         return rename_members(F.transform_values(present, attribute), profile.top_renames)
 
-    # The one-element arrays compute the parsed line and its target once each, however often they are read.
-    targets = F.transform(F.array(F.try_parse_json(line)), migrate)
+    # The one-element array computes the target once, however often it is read.
+    targets = F.array(parsed(line, migrate))
     return F.get(F.transform(targets, lambda t: F.struct(without_nulls(F.to_json(t)).alias("json"), F.map_keys(t).alias("members"))), F.lit(0))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from kvshift.plans import snapshot as snap
 from kvshift.plans.snapshot_jobs import explode_document_metadata
+from kvshift.session import cut_lineage
+from kvshift.sinks.flags import flag_run
 from kvshift.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch; 1% keeps estimates well inside 5%.
@@ -144,7 +146,7 @@ def documents_by_marketplace_and_type(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file against its manifest entry: lost, unlisted, short, long or resized files."""
     lines = snap.export_lines(spark, data_dir)
     found = lines.groupBy("file_name").agg(
@@ -171,6 +173,13 @@ def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export file against its manifest entry; a file that is not as listed flags the run."""
+    files = cut_lineage(file_statuses(spark, data_dir))
+    flag_run(files.where("status <> 'ok'"), "export-files")
+    return files
+
+
 def word_count(df: DataFrame, column: str) -> DataFrame:
     """Occurrences of each word of a text column, splitting on runs of ASCII whitespace."""
     words = df.select(F.explode(F.split(F.col(column), "[ \\t\\n\\r\\f]+")).alias("word"))

@@ -6,19 +6,28 @@ files behind write them under the session's shared folder first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from kvshift.functions.tagged import concat_attributes, decode_attributes, encode_attributes, null_pattern_id
-from kvshift.operators.flatten import flatten_leaves
-from kvshift.operators.nested import drop_nested, keep_nested, rename_columns, rename_nested, widen_void_types, wrap_struct
+from kvshift.functions.json_trees import decode_item, encode_item
+from kvshift.functions.tagged import null_pattern_id
+from kvshift.operators.json_nodes import found_tags, infer_union_schema, line_leaves, tag_conflict_paths, text_function
+from kvshift.operators.nested import widen_void_types
 from kvshift.operators.selection import drop_rows_by_state
 from kvshift.plans import snapshot as snap
-from kvshift.plans.migrate import concat_use_case_version, migrate_items, wrap_workflow
-from kvshift.plans.profiles import DOCUMENT_PATH, RESULTS_COLUMN
-from kvshift.session import new_run_dir
+from kvshift.plans.migrate import contract_items
+from kvshift.plans.profiles import RESULTS_COLUMN
+from kvshift.plans.raw_items import (
+    edit_documents, member, members, open_columns, parsed, profile_members, rename_members, wrap_workflow,
+)
+from kvshift.session import cut_lineage, new_run_dir
+from kvshift.sinks.flags import flag_run
 from kvshift.sources.catalog import read_catalog_table, register_table
-from kvshift.sources.export import latest_per_key, parse_items
+from kvshift.sources.schema import ITEM_DDL
 
 # Reference SQL (DuckDB) of the jobs below, each appended to snap.LATEST_ITEMS_SQL.
 PARSE_EXPORT_ITEMS_SQL = """
@@ -187,23 +196,23 @@ def read_catalog_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_catalog_table(spark, database, table).select("request_key", "version", "state")
 
 
+def _results_json(spark: SparkSession, data_dir: str, profile_name: str) -> DataFrame:
+    """The results of each latest item after a profile's document rules; null where an item has none."""
+    profile = snap.profile(spark, data_dir, profile_name)
+    edited = lambda item: edit_documents(member(item, RESULTS_COLUMN), lambda found: profile_members(found, profile))
+    return snap.latest(spark, data_dir).select("request_key", F.to_json(parsed(F.col("line"), edited)).alias("results_json"))
+
+
 def rename_top_level_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level member names of each latest item after the script profile's top-level renames."""
-    items = snap.latest_item_columns(spark, data_dir)
-    prof = snap.profile(spark, data_dir, "script")
-    attrs = [c for c in items.columns if c != "request_key"]
-    renamed = rename_columns(items.withColumnRenamed("request_key", "\u0000key"), prof.top_renames)
-    names = [prof.top_renames.get(c, c) for c in attrs]
-    present = F.filter(F.array(*[F.when(F.col(n).isNotNull(), F.lit(n)) for n in names]), lambda x: x.isNotNull())
-    return renamed.select(F.col("\u0000key").alias("request_key"), F.array_sort(present).alias("top_members"))
+    renames = snap.profile(spark, data_dir, "script").top_renames
+    names = lambda item: F.map_keys(rename_members(F.map_filter(members(item), lambda k, v: ~F.is_variant_null(v)), renames))
+    return snap.latest(spark, data_dir).select("request_key", F.array_sort(parsed(F.col("line"), names)).alias("top_members"))
 
 
 def rename_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results list of each latest item with document members renamed by the script profile."""
-    items = snap.latest_item_columns(spark, data_dir)
-    prof = snap.profile(spark, data_dir, "script")
-    renamed = rename_nested(items, RESULTS_COLUMN, prof.document_renames, DOCUMENT_PATH, widen=True)
-    return renamed.select("request_key", F.to_json(RESULTS_COLUMN).alias("results_json"))
+    return _results_json(spark, data_dir, "script")
 
 
 def widen_void_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,78 +228,58 @@ def widen_void_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wrap_workflow_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each latest item's workflow nested under generateInvoiceGraph; absent stays absent."""
-    items = wrap_workflow(snap.latest_item_columns(spark, data_dir))
-    return items.select("request_key", F.to_json("workflowId").alias("workflow_json"))
+    wrapped = parsed(F.col("line"), lambda item: wrap_workflow(member(item, "workflowId")))
+    return snap.latest(spark, data_dir).select("request_key", F.to_json(wrapped).alias("workflow_json"))
 
 
 def drop_nested_storage_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results list of each latest item without the final profile's drop list."""
-    items = snap.latest_item_columns(spark, data_dir)
-    prof = snap.profile(spark, data_dir, "final")
-    dropped = drop_nested(items, RESULTS_COLUMN, DOCUMENT_PATH, list(prof.document_drops))
-    return dropped.select("request_key", F.to_json(RESULTS_COLUMN).alias("results_json"))
+    drops = replace(snap.profile(spark, data_dir, "final"), document_renames={})
+    edited = lambda item: edit_documents(member(item, RESULTS_COLUMN), lambda found: profile_members(found, drops))
+    return snap.latest(spark, data_dir).select("request_key", F.to_json(parsed(F.col("line"), edited)).alias("results_json"))
 
 
 def keep_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results list of each latest item with only the keep list's document members."""
-    items = snap.latest_item_columns(spark, data_dir)
-    prof = snap.profile(spark, data_dir, "final_keep")
-    kept = keep_nested(items, RESULTS_COLUMN, DOCUMENT_PATH, list(prof.document_keeps))
-    return kept.select("request_key", F.to_json(RESULTS_COLUMN).alias("results_json"))
+    return _results_json(spark, data_dir, "final_keep")
 
 
 def concat_usecase_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use case and version of each latest item joined by a colon."""
-    items = concat_use_case_version(snap.latest_item_columns(spark, data_dir))
-    return items.select("request_key", F.col("useCaseId.s").alias("usecase_and_version"))
+    return snap.latest(spark, data_dir).select(
+        "request_key", F.concat("use_case_id", F.lit(":"), "version_text").alias("usecase_and_version")
+    )
 
 
 def decode_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each latest item with its type tags stripped, as JSON."""
-    items = snap.latest_item_columns(spark, data_dir)
-    attrs = [c for c in items.columns if c != "request_key"]
-    decoded = decode_attributes(items, attrs)
-    return decoded.select("request_key", F.to_json(F.struct(*attrs)).alias("decoded_json"))
+    decoded = text_function(decode_item)(F.col("line"))
+    return snap.latest(spark, data_dir).select("request_key", decoded.alias("decoded_json"))
 
 
 def encode_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded items tagged again: the inverse of decoding."""
-    items = snap.latest_item_columns(spark, data_dir)
-    attrs = [c for c in items.columns if c != "request_key"]
-    encoded = encode_attributes(decode_attributes(items, attrs), attrs)
-    return encoded.select("request_key", F.to_json(F.struct(*attrs)).alias("item_json"))
+    encoded = text_function(encode_item)(F.col("decoded_json"))
+    return decode_attributes_job(spark, data_dir).select("request_key", encoded.alias("item_json"))
 
 
 def null_pattern_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bit mask of the optional target columns each latest item lacks."""
-    items = snap.latest_item_columns(spark, data_dir)
     optional = list(snap.contract(spark, data_dir).optional)
-    present = [(c, b) for c, b in optional if c in items.columns]
-    absent_bits = sum(1 << b for c, b in optional if c not in items.columns)
-    return items.select("request_key", (null_pattern_id(present) + F.lit(absent_bits)).cast("int").alias("null_pattern"))
+    items = open_columns(snap.latest(spark, data_dir).select("request_key", "line"), [c for c, _ in optional])
+    return items.select("request_key", null_pattern_id(optional).alias("null_pattern"))
 
 
 def select_target_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which target columns each migrated item has, in contract order, and how many others it had."""
-    items = snap.latest_parsed(spark, data_dir)
-    prof = snap.profile(spark, data_dir, "script")
     con = snap.contract(spark, data_dir)
-    attrs = items.select("item.*").columns
-    migrated = migrate_items(items.select(F.col("request_key").alias("\u0000key"), "line", "item.*"), prof)
-    present = F.filter(
-        F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) if c in migrated.columns else F.lit(None).cast("string")
-                  for c in con.columns]),
-        lambda x: x.isNotNull(),
-    )
-    # Attributes of the raw item that map to no target column, counted from the line itself so that
-    # attributes outside the declared schema count too.
-    kept_sources = {src for src in attrs if prof.top_renames.get(src, src) in con.columns}
-    raw_keys = F.json_object_keys("line")
-    unlisted = F.size(F.filter(raw_keys, lambda k: ~k.isin(sorted(kept_sources))))
-    return migrated.select(
-        F.col("RequestId.s").alias("request_id"),
+    latest = snap.latest(spark, data_dir).select("request_key", "line")
+    items = contract_items(latest, snap.profile(spark, data_dir, "script"), con)
+    present = F.array_compact(F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in con.columns]))
+    return items.select(
+        F.col("row.request_key").alias("request_id"),
         present.alias("present_columns"),
-        unlisted.cast("int").alias("n_unlisted"),
+        (F.size(F.json_object_keys("row.line")) - F.size(present)).cast("int").alias("n_unlisted"),
     )
 
 
@@ -303,9 +292,7 @@ def drop_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_leaves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of each latest item, with its full path and list positions."""
-    items = snap.latest_item_columns(spark, data_dir)
-    attrs = [c for c in items.columns if c != "request_key"]
-    return flatten_leaves(items, "request_key", attrs, key_name="request_key")
+    return line_leaves(snap.latest(spark, data_dir), "line", "request_key")
 
 
 def explode_document_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,27 +316,33 @@ def explode_document_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_attributes_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents whose storageAttributes is not the single entry of storageAttributesList."""
-    items = snap.latest_item_columns(spark, data_dir)
-    docs = items.select("request_key", F.posexplode(f"{RESULTS_COLUMN}.l").alias("doc_index", "doc"))
-    single = F.col("doc.m.storageAttributes")
-    listed = F.col("doc.m.storageAttributesList.l")
-    n = F.size(listed)
+    """Documents whose storageAttributes is not the single entry of storageAttributesList.
+
+    Both are compared as parsed JSON, members that no schema names included.
+    """
+    documents = parsed(F.col("line"), lambda item: F.try_variant_get(item, f"$.{RESULTS_COLUMN}.l", "array<variant>"))
+
+    def storage(doc: F.Column) -> F.Column:
+        listed = F.try_variant_get(doc, "$.m.storageAttributesList", "variant")
+        return F.struct(
+            F.to_json(member(F.try_variant_get(doc, "$.m", "variant"), "storageAttributes")).alias("single"),
+            F.try_variant_get(listed, "$.l", "array<variant>").alias("listed"),
+        )
+
+    docs = snap.latest(spark, data_dir).select("request_key", F.posexplode(F.transform(documents, storage)).alias("doc_index", "doc"))
+    n = F.size("doc.listed")
+    # A variant keeps the members of an object sorted, so equal values have equal text.
     reason = (
-        F.when(F.col("doc.m.storageAttributesList").isNull() | listed.isNull(), F.lit("list_absent"))
+        F.when(F.col("doc.listed").isNull(), F.lit("list_absent"))
         .when(n != 1, F.lit("list_length"))
-        .when(~F.equal_null(F.to_json(single), F.to_json(F.get(listed, 0))), F.lit("value_differs"))
-    )
-    return (
-        docs.filter(single.isNotNull())
-        .select(
-            "request_key",
-            F.col("doc_index").cast("int").alias("doc_index"),
-            F.when(listed.isNotNull(), n).cast("int").alias("list_entries"),
-            reason.alias("reason"),
-        )
-        .filter(F.col("reason").isNotNull())
+        .when(F.col("doc.single") != F.to_json(F.get("doc.listed", F.lit(0))), F.lit("value_differs"))
     )
+    return docs.select(
+        "request_key",
+        F.col("doc_index").cast("int").alias("doc_index"),
+        F.when(F.col("doc.listed").isNotNull(), n).cast("int").alias("list_entries"),
+        F.when(F.col("doc.single").isNotNull(), reason).alias("reason"),
+    ).filter(F.col("reason").isNotNull())
 
 
 def empty_vs_absent_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,18 +437,50 @@ def rename_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_union_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union schema of all exported items as (path, leaf kind, lines having it)."""
-    from kvshift.operators.json_nodes import infer_union_schema
-
     return infer_union_schema(snap.export_lines(spark, data_dir))
 
 
 def tag_conflict_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute paths whose tagged values carry different type tags on different items."""
-    from kvshift.operators.json_nodes import tag_conflict_paths
-
     return tag_conflict_paths(snap.export_lines(spark, data_dir))
 
 
+def declared_tags(dtype: DataType, path: str = "") -> Iterator[tuple[str, str]]:
+    """``(path, tag)`` of every value that a tagged schema declares, as :func:`found_tags` writes them."""
+    for field in dtype.fields:
+        below = f"{path}.m.{field.name}" if path else field.name
+        yield from _value_tags(field.dataType, below)
+
+
+def _value_tags(value: DataType, path: str) -> Iterator[tuple[str, str]]:
+    for tag in value.fields:
+        yield path, tag.name
+        if tag.name == "m":
+            yield from declared_tags(tag.dataType, path)
+        elif tag.name == "l" and isinstance(tag.dataType.elementType, StructType):
+            yield from _value_tags(tag.dataType.elementType, f"{path}.l[]")
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributes and type tags of the export against the declared source schema, before a migration.
+
+    One row per path and tag on either side, with the lines that hold it: ``undeclared`` paths,
+    ``retagged`` ones (declared with another tag only), ``unseen`` ones and ``ok``.  The first two flag the run.
+    """
+    declared = spark.createDataFrame(list(declared_tags(DataType.fromDDL(ITEM_DDL))), "path string, tag string")
+    paths = declared.select("path").distinct().withColumn("_path", F.lit(True))
+    both = found_tags(snap.export_lines(spark, data_dir)).join(declared.withColumn("_declared", F.lit(True)), ["path", "tag"], "full")
+    status = (
+        F.when(F.col("_path").isNull(), "undeclared").when(F.col("_declared").isNull(), "retagged")
+        .when(F.col("n_lines").isNull(), "unseen").otherwise("ok")
+    )
+    report = cut_lineage(
+        both.join(paths, "path", "left").select("path", "tag", status.alias("status"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+    )
+    flag_run(report.where("status IN ('undeclared', 'retagged')"), "schema-drift")
+    return report
+
+
 def resolve_rename_chains_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final names of rename rules that feed into each other, with cycles flagged."""
     from kvshift.operators.rules import resolve_rename_chains

@@ -124,13 +124,13 @@ def latest_order() -> list[Column]:
     ]
 
 
-def latest_per_key(valid: DataFrame, key: str = "request_key") -> DataFrame:
-    """Keep one copy per key: the latest by :func:`latest_order`.
+def latest_per_key(valid: DataFrame, *key: str) -> DataFrame:
+    """Keep one copy per key (``request_key`` unless given): the latest by :func:`latest_order`.
 
     One hash shuffle on the key; keys are near-unique, so no key group is large even when a tenant
     or use case is heavily skewed.
     """
-    w = Window.partitionBy(key).orderBy(*latest_order())
+    w = Window.partitionBy(*(key or ["request_key"])).orderBy(*latest_order())
     return valid.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 

@@ -58,7 +58,6 @@ ITEM_FIELDS = [
     ("index3", S),
     ("index4", S),
     ("updateMetadataApprovalMap", APPROVAL),
-    ("ttlEpoch", N),
 ]
 
 ITEM_DDL = ", ".join(f"{name} {ddl}" for name, ddl in ITEM_FIELDS)

@@ -4,9 +4,8 @@ import json
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
-from kvshift.operators.json_nodes import infer_union_schema, max_nesting, tag_conflict_paths
+from kvshift.operators.json_nodes import infer_union_schema, tag_conflict_paths
 
 TAGS = {"s", "n", "m", "l"}
 
@@ -86,9 +85,10 @@ ODD_LINES = [
 ]
 
 
-def test_max_nesting_ignores_brackets_in_strings(spark):
-    df = spark.createDataFrame([(t,) for t in ['{"a":"[[[["}', '[[]]', "", '{"a":{"b":[{}]}}']], "line string")
-    assert [r[0] for r in df.select(max_nesting(F.col("line"))).collect()] == [1, 2, 0, 4]
+def test_a_very_deep_line_is_walked_whole(spark):
+    deep = '{"a":' + '{"b":' * 300 + "[]" + "}" * 301
+    rows = infer_union_schema(spark.createDataFrame([(deep,), ('{"a":"x"}',)], "line string")).collect()
+    assert {(r.path, r.leaf, r.n_lines) for r in rows} == {("a", "string", 1), ("a" + ".b" * 300, "empty_array", 1)}
 
 
 def test_union_schema_and_tag_conflicts_on_made_up_lines(spark):

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kvshift.plans.migrate import migrate_items, plan_migration, plan_sparse_output, run_migration
+from kvshift.plans.migrate import migrate_items, plan_contract_output, plan_sparse_output, run_migration
 from kvshift.plans.profiles import Profile, TargetContract
 from kvshift.sources.export import classify_lines, parse_items
 
@@ -129,12 +129,28 @@ def test_migration_plan_has_no_shuffle_and_no_python(spark):
 
 
 def test_one_shuffle_for_the_whole_run(spark):
-    target, quarantine = plan_migration(_lines(spark, GOLDEN_IN), FINAL, CONTRACT)
-    plan = target.unionByName(quarantine, allowMissingColumns=True)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") <= 2
+    plan = plan_contract_output(_lines(spark, GOLDEN_IN), SCRIPT, CONTRACT)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
 
 
+def test_each_line_is_parsed_once_however_it_is_filtered(spark, tmp_path):
+    _lines(spark, GOLDEN_IN).write.parquet(str(tmp_path / "lines"))
+    bad = classify_lines(spark.read.parquet(str(tmp_path / "lines"))).where("reason IS NOT NULL").select("file_name", "reason")
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_items_in_which_a_rename_collides_are_set_aside(spark):
+    # Made-up items that already use a target name: at the top, and in a document.
+    top = GOLDEN_IN[2][:-1] + ',"Version":{"n":"9"}}'
+    document = GOLDEN_IN[0].replace('"documentIdentifiers":', '"documentTags":{"s":"x"},"documentIdentifiers":')
+    for profile in (FINAL, SCRIPT):
+        result = _run(spark, _lines(spark, [top, document, GOLDEN_IN[1]]), profile)
+        assert [json.loads(t)["reason"] for _, t in _read_lines(result.quarantine_path)] == ["name_collision"] * 2
+        assert [json.loads(t)["RequestId"]["s"] for _, t in _read_lines(result.items_path)] == ["T:2"]
+
+
 def test_members_that_no_schema_names_arrive(spark):
     # Made-up members on every level, one of them null, and a text that looks like a null member.
     item = json.loads(GOLDEN_IN[0])

@@ -1,10 +1,10 @@
-"""Previous value per key against a brute-force walk, for small keys and split large keys."""
+"""Previous value per key against a brute-force walk, for small keys and keys that span several tasks."""
 
 import random
 
 import pytest
 
-from kvshift.operators.previous import with_previous
+from kvshift.operators.previous import with_neighbours, with_previous
 
 
 def brute(rows):
@@ -30,12 +30,23 @@ def made_up_rows(seed):
     return rows
 
 
-@pytest.mark.parametrize("group_limit,blocks", [(100_000, 512), (25, 4), (5, 9)])
-def test_previous_matches_brute_force(spark, group_limit, blocks):
+@pytest.mark.parametrize("runs", [None, 4, 9])
+def test_previous_matches_brute_force(spark, runs):
     rows = made_up_rows(3)
     df = spark.createDataFrame(rows, "rid string, k string, seq bigint, name string")
-    got = with_previous(df, "k", ["seq", "rid"], "name", "prev", group_limit, blocks)
+    got = with_previous(df, "k", ["seq", "rid"], "name", "prev", runs)
     assert sorted(got.columns) == ["k", "name", "prev", "rid", "seq"]
     result = {r["rid"]: r["prev"] for r in got.collect()}
     assert len(result) == len(rows)
     assert result == brute(rows)
+
+
+def test_positions_and_followers_match_brute_force(spark):
+    rows = made_up_rows(5)
+    df = spark.createDataFrame(rows, "rid string, k string, seq bigint, name string")
+    got = {r.rid: (r.i, r.after) for r in with_neighbours(df, "k", ["seq", "rid"], "rid", "i", "before", "after", 7).collect()}
+    for key in {r[1] for r in rows}:
+        ordered = [rid for _, rid in sorted((seq, rid) for rid, k, seq, _ in rows if k == key)]
+        for i, rid in enumerate(ordered):
+            want = (None, None) if key is None else (i + 1, ordered[i + 1] if i + 1 < len(ordered) else None)
+            assert got[rid] == want
