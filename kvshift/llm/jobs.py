@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvshift.llm.centroids import cluster_vectors
 from kvshift.llm.decontamination import benchmark_overlap
 from kvshift.llm.language import fit_languages, identify_languages
 from kvshift.llm.license_scan import scan_licenses
 from kvshift.llm.mixing import domain_memberships, fit_domains, fit_rates
 from kvshift.llm.near_duplicates import near_duplicates
 from kvshift.llm.quality_rules import apply_quality_rules
+from kvshift.llm.secret_scan import scan_secrets
 from kvshift.llm.text_scoring import score_texts
 from kvshift.llm.token_counts import count_tokens
 from kvshift.llm.token_shards import read_token_shards, write_token_shards
+from kvshift.llm.whitening import whiten_vectors
 from kvshift.session import cut_lineage, new_run_dir
 
 
@@ -102,3 +105,29 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = {"plain": 0.9, "poor": 0.1}
     rated = fit_rates(members, [weights.get(domain, 0.0) * total for domain in model.domains])
     return rated.select(F.col("id").alias("doc_id"), "n_tokens", *(F.col("posteriors")[k].alias(f"p_{d}") for k, d in enumerate(model.domains)), "rate")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, after five rounds from randomly drawn ones.
+
+    The draw takes the smallest SHA-256 hashes of the ids, so it is the same in every run.
+    """
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    return cluster_vectors(table(spark, data_dir, "embeddings"), drawn, k=40, rounds=5)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 main directions of all, scaled to unit variance."""
+    return whiten_vectors(table(spark, data_dir, "embeddings"), components=16)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of those known by their form, and the places of all."""
+    found = scan_secrets(table(spark, data_dir, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    formed = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
+        F.sha2(joined(formed), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+    )
