@@ -97,9 +97,16 @@ def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to repeat each document so that nine tenths of all tokens are plain, one tenth poor and none toxic."""
+    """How often to repeat each document so that nine tenths of all tokens are plain, one tenth poor and none toxic.
+
+    Without a labelled text there are no domains to mix by: then every rate is one.
+    """
     docs = table(spark, data_dir, "documents")
-    model = fit_domains(labelled_domains(docs, table(spark, data_dir, "labels")))
+    labelled = cut_lineage(labelled_domains(docs, table(spark, data_dir, "labels")).where("text IS NOT NULL AND domain IS NOT NULL"))
+    if labelled.isEmpty():
+        words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+        return docs.select("doc_id", F.size(words).cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"))
+    model = fit_domains(labelled)
     members = cut_lineage(domain_memberships(docs, model))
     total = members.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     weights = {"plain": 0.9, "poor": 0.1}
