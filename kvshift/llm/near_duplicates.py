@@ -14,11 +14,12 @@ members that this leaves outside the bucket's main component meet the rest, slic
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,9 @@ PERMUTATIONS = 144
 BAND_ROWS = 6
 SLICE = 256
 
+FILTER_BITS = 26
+"""Logarithm of the bits that mark which texts are wanted; more texts than bits only make the marks less telling."""
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -114,7 +118,8 @@ def _links(texts: DataFrame, signed: DataFrame, same: DataFrame, shingle: int, p
     # Bands that hold the same documents need one comparison.
     buckets = size.groupBy("n", "hub", "x", "y").agg(F.min("band").alias("band")).select("band", "n", "hub")
     members = cut_lineage(bands.join(buckets, "band"))
-    wanted = texts.join(members.select("id").distinct(), "id", "left_semi")
+    ids = members.select("id").distinct()
+    wanted = texts.where(_marks(ids)("id")).join(ids, "id", "left_semi")
     sets = cut_lineage(_shingle_sets(wanted, shingle))
 
     slices = F.ceil(F.col("n") / SLICE).cast("int")
@@ -142,6 +147,28 @@ def _links(texts: DataFrame, signed: DataFrame, same: DataFrame, shingle: int, p
     return links.unionByName(_compare(every.unionByName(apart).distinct(), sets, percent))
 
 
+def _marks(ids: DataFrame) -> Callable[[str], Column]:
+    """A test of an id column that every one of the ids passes and few others do, so that few texts are moved in vain.
+
+    Each id sets two of a fixed number of bits, which are broadcast.
+    """
+    places = F.explode(F.array(*(F.shiftright(F.xxhash64("id"), s).bitwiseAND((1 << FILTER_BITS) - 1) for s in (0, 32)))).alias("place")
+    set_bits = ids.select(places).groupBy(F.shiftright("place", 5).cast("int").alias("at")).agg(F.bit_or(F.expr("1L << int(place & 31)")).alias("bits")).toArrow()
+    words = np.zeros(1 << FILTER_BITS - 5, np.uint32)
+    words[set_bits["at"].to_numpy()] = set_bits["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(words)
+
+    def marked(hashes: pd.Series) -> pd.Series:
+        passed = np.ones(len(hashes), bool)
+        for shift in (0, 32):
+            place = hashes.to_numpy(np.int64) >> shift & (1 << FILTER_BITS) - 1
+            passed &= shared.value[place >> 5] >> (place & 31).astype(np.uint32) & 1 == 1
+        return pd.Series(passed)
+
+    test = F.pandas_udf(marked, "boolean")
+    return lambda column: test(F.xxhash64(column))
+
+
 def _shingle_sets(texts: DataFrame, shingle: int) -> DataFrame:
     schema = T.StructType([texts.schema["id"], T.StructField("grams", T.BinaryType())])
 
