@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,8 +26,8 @@ from kvshift.llm.grammar import Grammar, compress
 SHARD_BYTES = 4 << 20
 """Text per shard; a longer document has a shard of its own."""
 
-CACHED_WORDS = 1_000_000
-"""Distinct words whose ids a task remembers; beyond that it forgets and encodes them again."""
+CACHED_WORDS = 500_000
+"""Distinct words whose ids a worker remembers; beyond that it forgets and encodes them again."""
 
 # Words of Latin letters and of marks that belong to no contraction or special token.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ.,;:!?#$%&*|()]+")
@@ -102,6 +103,12 @@ class WordEncoder:
         return ids, bounds
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python process, kept from task to task with the words that it knows."""
+    return WordEncoder(definition)
+
+
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every whole text, close it with ``end_id`` and write all documents in ascending id order.
 
@@ -122,9 +129,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = None, 0
+        shard = 0
         for batch in batches:
-            encoder = encoder or WordEncoder(definition.value)
+            encoder = worker_encoder(definition.value)
             for rows, body, at in W.row_blocks(batch, "text", SHARD_BYTES):
                 tokens, bounds = encoder.encode(body, at, end_id)
                 made = compress(tokens, bounds, encoder.base)
