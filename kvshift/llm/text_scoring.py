@@ -102,22 +102,29 @@ def long_contexts(counts: DataFrame) -> DataFrame:
     return cut_lineage(reduce(DataFrame.unionAll, found))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows of greatest ``n``, by whole classes of frequency that together hold ``limit`` rows at most.
+
+    Only the sizes of the classes are gathered: no task sorts all rows or hands a share of its own to the driver.
+    """
+    frequency = F.floor(F.log2("n") * 8)
+    least = None
+    for r in sorted(counts.groupBy(frequency.alias("f")).count().collect(), reverse=True):
+        limit -= r["count"]
+        if limit < 0:
+            break
+        least = r.f
+    return counts.where(frequency >= F.lit(least))
+
+
 def fit_byte_model(texts: DataFrame, frequent_grams: int = FREQUENT_GRAMS) -> tuple[ByteModel, DataFrame]:
     """The model to broadcast, and the table of all longer contexts for what it does not hold."""
     counts = cut_lineage(context_counts(texts))
-    short = counts.groupBy(_last(F.col("gram"), 2).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    short = counts.groupBy(_last(F.col("gram"), 2).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
     entries = long_contexts(counts)
     longest = entries.where((F.col("n") > 0) & (F.col("entry").bitwiseAND(7) == DEPTHS[-1]))
-    # Grams are taken by classes of frequency, so that no task has to sort them all.
-    frequency = F.floor(F.log2("n") * 8)
-    least = None
-    for r in sorted(longest.groupBy(frequency.alias("f")).count().collect(), reverse=True):
-        frequent_grams -= r["count"]
-        if frequent_grams < 0:
-            break
-        least = r.f
-    top = longest.where(frequency >= F.lit(least)).select(F.shiftright("entry", 3).alias("gram"), F.col("log10").cast("float").alias("log10")).toArrow()
-    return ByteModel(short.gram.to_numpy(np.int64), short.n.to_numpy(np.int64), top["gram"].to_numpy(), top["log10"].to_numpy()), entries
+    top = most_frequent(longest, frequent_grams).select(F.shiftright("entry", 3).alias("gram"), F.col("log10").cast("float").alias("log10")).toArrow()
+    return ByteModel(*(column.to_numpy() for column in (short["gram"], short["n"], top["gram"], top["log10"]))), entries
 
 
 class ByteModel:
@@ -236,8 +243,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     model, entries = fit_byte_model(learn, frequent_grams)
     counts = cut_lineage(word_counts(learn))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas().sort_values("word")
-    shared = context.broadcast((model, top.word.to_numpy(np.int64), top.n.to_numpy(np.int64)))
+    top = most_frequent(counts, frequent_words).toArrow().sort_by("word")
+    shared = context.broadcast((model, top["word"].to_numpy(), top["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known, n = shared.value
