@@ -2,20 +2,23 @@
 
 Layout under the table folder:
 
-* ``v=<n>/`` — the table's full content after commit ``n`` (parquet);
-* ``_commits/<n>/`` — one JSON row per commit naming the inputs it consumed.
-
-A version becomes visible only once its commit record exists, so a job stopped mid-write leaves
-nothing half-visible; a restart rewrites the orphan version.  Each row carries its precedence
-(``seq``, then ``version_dec``, ``last_updated_dec``, ``line``); a merge keeps, per key, the row of
-highest precedence from the current content and the updates.  Deletions are kept as tombstones
-(``deleted``) so that re-applying older changes cannot bring a removed key back.  Merging the same
-updates twice therefore changes nothing.
+* ``data/<id>/bucket=<b>/`` holds rows of one merge or compaction (parquet), by hash of the key;
+* ``_commits/<n>/`` holds one JSON row per commit: the inputs it consumed and the folders of every bucket.
+
+A merge writes only its own rows, next to the buckets they belong to, so its cost follows the size of the update and
+not that of the table.  A bucket that has gathered ``MAX_DELTAS`` folders is rewritten as one; all others keep their
+files.  What a merge writes becomes visible only with its commit record, so a job stopped mid-write leaves nothing
+half-visible, and a restart writes new folders.
+
+Each row carries its precedence (``seq``, then ``version_dec``, ``last_updated_dec``, ``line``); of all rows of a
+key, readers see the highest.  Deletions are kept as tombstones (``deleted``) so that re-applying older changes cannot
+bring a removed key back.  Merging the same updates twice therefore changes nothing.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +28,13 @@ ROW_DDL = (
     "line string, deleted boolean, source string, version bigint, state string, item_json string"
 )
 ROW_COLUMNS = [c.strip().split(" ")[0] for c in ROW_DDL.split(", ")]
-COMMIT_DDL = "version bigint, inputs array<string>"
+COMMIT_DDL = "version bigint, inputs array<string>, buckets map<string,array<string>>"
+
+BUCKETS = 64
+"""Parts of the key space that are rewritten on their own."""
+
+MAX_DELTAS = 8
+"""Folders that a bucket may gather before it is rewritten."""
 
 
 def precedence() -> list[Column]:
@@ -69,20 +78,42 @@ class KeyedTable:
     def committed_inputs(self) -> set[str]:
         return {name for c in self._commits() for name in (c["inputs"] or [])}
 
-    def current(self, include_deleted: bool = False) -> DataFrame:
-        v = self.last_version()
-        if v == 0:
+    def buckets(self) -> dict[int, list[str]]:
+        """The folders that make up each bucket, as of the last commit."""
+        commits = self._commits()
+        return {int(b): list(names) for b, names in commits[-1]["buckets"].items()} if commits else {}
+
+    def _rows(self, folders: dict[int, list[str]]) -> DataFrame:
+        """The highest row of every key in some buckets."""
+        paths = [f"{self.path}/data/{name}/bucket={b}" for b, names in folders.items() for name in names]
+        if not paths:
             return self.spark.createDataFrame([], ROW_DDL)
-        df = self.spark.read.schema(ROW_DDL).parquet(f"{self.path}/v={v:06d}")
-        return df if include_deleted else df.filter(~F.col("deleted"))
+        return keep_highest(self.spark.read.schema(ROW_DDL).parquet(*paths))
+
+    def current(self, include_deleted: bool = False) -> DataFrame:
+        rows = self._rows(self.buckets())
+        return rows if include_deleted else rows.filter(~F.col("deleted"))
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[int]]:
+        """Save rows in a new folder; its name and the buckets they fall into."""
+        name = uuid.uuid4().hex
+        bucket = F.pmod(F.xxhash64("request_key"), F.lit(BUCKETS)).cast("int")
+        rows.select(*ROW_COLUMNS, bucket.alias("bucket")).write.partitionBy("bucket").parquet(f"{self.path}/data/{name}")
+        written = self.spark.read.schema(f"{ROW_DDL}, bucket int").parquet(f"{self.path}/data/{name}")
+        return name, [r["bucket"] for r in written.select("bucket").distinct().collect()]
 
     def merge(self, updates: DataFrame, inputs: list[str]) -> int:
         """Merge ``updates`` (rows of :data:`ROW_DDL`) by key and commit them with ``inputs``."""
-        v = self.last_version() + 1
-        merged = keep_highest(self.current(include_deleted=True).unionByName(updates.select(*ROW_COLUMNS)))
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={v:06d}")
-        record = json.dumps({"version": v, "inputs": list(inputs)})
+        version, folders = self.last_version() + 1, self.buckets()
+        name, touched = self._write(keep_highest(updates))
+        for b in touched:
+            folders.setdefault(b, []).append(name)
+        full = {b: folders[b] for b in touched if len(folders[b]) > MAX_DELTAS}
+        if full:
+            name, _ = self._write(self._rows(full))
+            folders |= {b: [name] for b in full}
+        record = json.dumps({"version": version, "inputs": list(inputs), "buckets": folders})
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.path}/_commits/{v:06d}"
+            f"{self.path}/_commits/{version:06d}"
         )
-        return v
+        return version

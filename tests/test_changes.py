@@ -99,3 +99,40 @@ def test_hourly_counts_do_not_depend_on_file_order(spark):
         hourly_change_counts_stream(spark, f"{run}/changes", f"{run}/counts", f"{run}/checkpoint").awaitTermination()
     found = {r.hour: r.n_events for r in latest_counts(spark, f"{run}/counts").collect()}
     assert found == {T0 - dt.timedelta(days=10 * part): 10 for part in range(4)}
+
+
+def _row(key, seq, text, deleted=False):
+    return (key, seq, None, None, text, deleted, "change", seq, "A", text)
+
+
+def _table_rows(spark, rows):
+    from kvshift.sinks.keyed_table import ROW_DDL
+
+    return spark.createDataFrame(rows, ROW_DDL)
+
+
+def test_a_small_merge_leaves_other_buckets_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    table.merge(_table_rows(spark, [_row(f"k{i}", 1, "old") for i in range(500)]), ["first"])
+    before = table.buckets()
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    table.merge(_table_rows(spark, [_row("k7", 2, "new"), _row("k8", 2, None, deleted=True)]), ["second"])
+    changed = [b for b, folders in table.buckets().items() if folders != before.get(b)]
+    assert 1 <= len(changed) <= 2
+    assert {p: p.stat().st_mtime_ns for p in files} == files
+    assert len(list(tmp_path.rglob("*.parquet"))) - len(files) == len(changed)
+    found = {r.request_key: r.line for r in table.current().collect()}
+    assert len(found) == 499 and found["k7"] == "new" and "k8" not in found
+
+
+def test_many_merges_keep_the_number_of_folders_bounded(spark, tmp_path, monkeypatch):
+    from kvshift.sinks import keyed_table
+
+    monkeypatch.setattr(keyed_table, "MAX_DELTAS", 2)
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    for seq in [1, 5, 3, 4, 2]:  # late changes among them
+        table.merge(_table_rows(spark, [_row("a", seq, f"a{seq}"), _row(f"b{seq}", seq, "b")]), [str(seq)])
+        assert max(len(folders) for folders in table.buckets().values()) <= 2
+    table.merge(_table_rows(spark, [_row("a", 3, "a3")]), ["again"])
+    assert {r.request_key: r.line for r in table.current().collect()} == {"a": "a5"} | {f"b{i}": "b" for i in range(1, 6)}
+    assert table.committed_inputs() == {"1", "2", "3", "4", "5", "again"}
