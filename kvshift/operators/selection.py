@@ -55,9 +55,6 @@ def sql_over_view(spark: SparkSession, df: DataFrame, query: str, name: str = "i
     return spark.sql(query)
 
 
-def with_null_pattern(df: DataFrame, optional: list[tuple[str, int]], name: str = "null_pattern") -> DataFrame:
-    return df.withColumn(name, null_pattern_id(optional))
-
 
 def null_pattern_counts(df: DataFrame, optional: list[tuple[str, int]]) -> DataFrame:
     """The null patterns that occur, with their row counts (partial aggregation before the shuffle)."""

@@ -28,11 +28,6 @@ def render_nested_nulls(df: DataFrame, columns: list[str] | None = None) -> Colu
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def render_sparse(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """One JSON object per row with null members omitted at every depth."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns or df.columns]), {"ignoreNullFields": "true"})
-
-
 def write_json_nested_nulls(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.select(render_nested_nulls(df).alias("value")).write.mode(mode).text(path)
 

@@ -146,8 +146,3 @@ def latest_items(lines: DataFrame) -> DataFrame:
 def parse_items(df: DataFrame, line_col: str = "line", ddl: str = ITEM_DDL, into: str = "item") -> DataFrame:
     """Parse the full tagged item of each line into a struct column."""
     return df.withColumn(into, F.from_json(F.col(line_col), ddl))
-
-
-def item_columns(df: DataFrame, item_col: str = "item", keep: list[str] | None = None) -> DataFrame:
-    """Expand a parsed item struct into top-level attribute columns, keeping ``keep`` alongside."""
-    return df.select(*(keep or []), f"{item_col}.*")
