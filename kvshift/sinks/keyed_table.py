@@ -94,6 +94,15 @@ class KeyedTable:
         rows = self._rows(self.buckets())
         return rows if include_deleted else rows.filter(~F.col("deleted"))
 
+    def standing(self) -> DataFrame:
+        """``request_key, seq, deleted`` of every key, tombstones included, without reading any item."""
+        paths = [f"{self.path}/data/{name}/bucket={b}" for b, names in self.buckets().items() for name in names]
+        if not paths:
+            return self.spark.createDataFrame([], "request_key string, seq bigint, deleted boolean")
+        rows = self.spark.read.schema(ROW_DDL).parquet(*paths)
+        last = F.max(F.struct(F.coalesce("seq", F.lit(-1)).alias("order"), "seq", "deleted"))
+        return rows.groupBy("request_key").agg(last.alias("last")).select("request_key", "last.seq", "last.deleted")
+
     def _write(self, rows: DataFrame) -> tuple[str, list[int]]:
         """Save rows in a new folder; its name and the buckets they fall into."""
         name = uuid.uuid4().hex
