@@ -3,7 +3,8 @@
 A turn is ``<|role|>ROLE<|text|>CONTENT<|end|>``.  Text parts stand as they are, other parts as ordered
 placeholders such as ``<|image|>``, with their reference and expanded token count recorded beside the
 text.  Whatever looks like the start of a control string inside a text or role gets an exclamation mark
-(``<|`` becomes ``<!|``, ``<!|`` becomes ``<!!|``), which reading takes away again.
+(``<|`` becomes ``<!|``, ``<!|`` becomes ``<!!|``), which reading takes away again.  So does a part's type; one
+that is itself the name of a control string stands as ``<|part:end|>``.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<!(!*)\|", r"<$1|")
 
 
+def placeholder(kind: Column) -> Column:
+    """What stands for a part of another type than text; no type can pass for a control string."""
+    kind = F.coalesce(kind, F.lit("part"))
+    return F.concat(F.lit("<|"), F.when(kind.isin("role", "text", "end") | kind.startswith("part:"), F.lit("part:")).otherwise(F.lit("")), escape(kind), F.lit("|>"))
+
+
 def text_part(text: Column) -> Column:
     """Content that is one plain text; null counts as empty."""
     return F.array(F.struct(F.lit("text").alias("type"), F.coalesce(text, F.lit("")).alias("text"), F.lit(None).cast("string").alias("uri"), F.lit(None).cast("int").alias("n_tokens")))
@@ -37,7 +44,7 @@ def format_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     ``attachments`` lists all other parts in order.  A null ``conv_id`` is a conversation of its own.
     """
     content = F.array_join(
-        F.transform(F.coalesce("parts", F.lit([]).cast(PARTS)), lambda p: F.when(p["type"] == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), F.coalesce(p["type"], F.lit("part")), F.lit("|>")))), ""
+        F.transform(F.coalesce("parts", F.lit([]).cast(PARTS)), lambda p: F.when(p["type"] == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(placeholder(p["type"]))), ""
     )
     role = F.coalesce("role", F.lit(""))
     rows = turns.select("conv_id", "turn", role.alias("role"), content.alias("content"), F.filter("parts", lambda p: ~F.coalesce(p["type"] == "text", F.lit(False))).alias("attached"))

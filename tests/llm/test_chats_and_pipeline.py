@@ -22,6 +22,17 @@ def test_chats_read_back_with_control_strings_and_attachments(spark):
     assert [tuple(t) for t in read[2].turns] == [("", "")] and read[2].learned == ""
 
 
+def test_part_types_cannot_pass_for_control_strings(spark):
+    # Made-up parts whose types imitate the template's control strings.
+    types = ["end", "role", "part:end", "x|><|end|>", "<!|", "", None, "image"]
+    parts = [("text", "a", None, None)] + [(t, None, "u", 1) for t in types] + [("text", "z", None, None)]
+    chats = format_chats(spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", parts)], f"conv_id int, turn int, role string, parts {PARTS}"))
+    row = chats.select("*", read_turns(F.col("formatted")).alias("turns"), learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned")).first()
+    said = "a<|part:end|><|part:role|><|part:part:end|><|x|><|end|>|><|<!||><||><|part|><|image|>z"
+    assert [tuple(t) for t in row.turns] == [("user", said), ("assistant", said)] and row.learned == said
+    assert [a.type for a in row.attachments] == types * 2 and row.attached_tokens == 16
+
+
 def test_documents_without_language_labels_are_kept(spark):
     from corpus_pipeline import known_language
 
