@@ -3,7 +3,8 @@
 Each task indexes the texts of its shard (about four megabytes at a time), searches every benchmark
 window backwards through the index, locates the occurrences and merges them into removal spans.  The
 work on the corpus is one pass without a shuffle.  Benchmark windows are broadcast in blocks of at
-most ``BLOCK_WORDS`` words; a larger benchmark means further passes, never a larger broadcast.
+most ``BLOCK_WORDS`` words; a larger benchmark means further passes, never a larger broadcast.  What one pass
+found is saved before the next block is read, so the driver and the tasks hold one block at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from kvshift.llm import words as W
 from kvshift.llm.fm_index import FmIndex
+from kvshift.session import cut_lineage
 
 BLOCK_WORDS = 1_000_000
 FOUND = "spans array<struct<start:bigint,end:bigint>>, items array<string>"
@@ -45,8 +47,13 @@ def benchmark_overlap(
         F.expr("CAST(array() AS array<struct<start:bigint,end:bigint>>)").alias("spans"), F.expr("CAST(array() AS array<string>)").alias("items"),
     )
     schema = found.schema
+    shared = None
     for phrases in _blocks(benchmark, window, block_words):
-        found = found.mapInArrow(_search(spark.sparkContext.broadcast(phrases), schema), schema)
+        if shared is not None:
+            found = cut_lineage(found)
+            shared.unpersist()
+        shared = spark.sparkContext.broadcast(phrases)
+        found = found.mapInArrow(_search(shared, schema), schema)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("id", "n_words", n_hit.alias("n_hit"), "spans", "items")
 
