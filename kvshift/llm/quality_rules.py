@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 2_000
 """Rows on which costs and rejections are estimated; the rules themselves always see every row."""
 
+TIMED_PASSES = 3
+"""Passes over the sample that a rule's cost is the shortest of."""
+
+LEAST_COST = 1e-3
+"""Seconds that a rule costs at least; shorter differences between passes are chance."""
+
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\u000b\f\r"
 
@@ -59,15 +65,27 @@ def repeated_words(words: Column) -> Column:
 
 
 def order_rules(rows: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejection per cost, highest first, as measured on a sample."""
+    """The rules by rejection per cost, highest first, as measured on a sample.
+
+    A rule's cost is what it adds to a pass over the saved sample, once its code is compiled.
+    """
     sample = rows.limit(sample_rows).persist()
+
+    def timed(rejects: Column) -> tuple[float, int]:
+        seconds = []
+        for _ in range(1 + TIMED_PASSES):
+            began = time.perf_counter()
+            rejected = sample.agg(F.count_if(F.coalesce(rejects, F.lit(False)))).first()[0]
+            seconds.append(time.perf_counter() - began)
+        return min(seconds[1:]), rejected
+
     try:
         total = sample.count()
+        idle, _ = timed(F.col("n_words") < 0)
         gain = {}
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(F.coalesce(rule.rejects, F.lit(False)))).first()[0]
-            gain[rule.name] = (rejected + 1) / (total + 2) / (time.perf_counter() - began)
+            seconds, rejected = timed(rule.rejects)
+            gain[rule.name] = (rejected + 1) / (total + 2) / max(seconds - idle, LEAST_COST)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda rule: -gain[rule.name])
@@ -96,13 +114,15 @@ def apply_quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column:
     """One row per input row: ``id``, its measures, ``base_failed``, ``kept`` and the ``rule`` that rejected it.
 
     Fewer than 50 words, or more than half of them in repeated windows, fail at once; other texts go
-    through the cascade.  Null texts have no words and fail.  Other columns are not read.
+    through the cascade.  Null texts have no words and fail.  ``rule`` is the first to reject a text in the
+    order in which the rules are listed, whatever order the cascade takes.  Other columns are not read.
     """
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     measures = text_measures(F.col("text"))
     rows = rows.withColumns(measures).withColumn("n_words", F.size("words").cast("long"))
-    rules = order_rules(rows.drop("words"), content_rules(F.col("text")))
+    listed = content_rules(F.col("text"))
+    rejected = first_rejection(order_rules(rows.drop("words"), listed)).isNotNull()
     rows = rows.withColumn("n_repeat_words", repeated_words(F.col("words")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = rows.withColumn("base_failed", failed).withColumn("rule", F.when(failed, F.lit("base")).otherwise(first_rejection(rules)))
+    rows = rows.withColumn("base_failed", failed).withColumn("rule", F.when(failed, F.lit("base")).when(rejected, first_rejection(listed)))
     return rows.select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", F.col("rule").isNull().alias("kept"), "rule")

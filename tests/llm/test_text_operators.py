@@ -5,6 +5,7 @@ import functools
 import math
 import os
 import re
+import unicodedata
 
 import pytest
 
@@ -25,11 +26,12 @@ TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 
 LONG = " ".join(f"word{i % 997} and" for i in range(20_000))
 BASE = " ".join(f"t{i}" for i in range(60))
+DISTINCT = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}ord" for i in range(60))
 # Made-up texts: null, empty, blank, one word, copies, near copies, a long one, marks and other scripts.
 TEXTS = [
     None, "", " \n\t ", "One", "...", BASE, BASE, BASE.upper(), BASE.replace("t30", "changed"), BASE + " more words at its end",
     LONG, "Don't  stop\n\nit's <|endoftext|> here", "l'été dernier, 한국어 😀", "Used under the MIT license and CC BY-NC. under the mit license",
-    "a a a a a a a a a a", "x\ny\nx\nx # $ %", " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}ord" for i in range(60)),
+    "a a a a a a a a a a", "x\ny\nx\nx # $ %", DISTINCT,
 ]
 
 
@@ -141,13 +143,25 @@ def test_byte_scores_use_every_context(docs):
 
 
 def test_quality(docs):
-    found = by_id(apply_quality_rules(docs))
-    for i, text in enumerate(TEXTS):
+    # Made-up texts that one rule each turns away, or none, after 60 different words.
+    texts = TEXTS + [f"{DISTINCT} {end}" for end in ("#*$%&|<> " * 12, "\nsame\nsame\nsame\n \n \nsame", "x" * 3_000, "1234567 " + "89" * 300, "plain end")]
+    found = by_id(apply_quality_rules(docs.sparkSession.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    for i, text in enumerate(texts):
         words = SPACED.findall(text or "")
         windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
         often = collections.Counter(windows)
         repeated = {k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(3)}
-        assert (found[i].n_words, found[i].word_chars, found[i].n_repeat_words) == (len(words), sum(map(len, words)), len(repeated)), i
+        said, chars = text or "", sum(map(len, words))
+        lines = [line for line in said.split("\n") if SPACED.search(line)]
+        symbols, again = len(re.findall(r"[#*$%&|<>]", said)), len(lines) - len(set(lines))
+        letters = sum(unicodedata.category(c)[0] == "L" for c in said)
+        rules = {
+            "base": len(words) < 50 or 100 * len(repeated) > 50 * len(words), "symbols": symbols * 10 > chars,
+            "repeated_lines": again * 2 > said.count("\n") + 1, "long_words": chars > 40 * len(words), "few_letters": letters * 2 < chars,
+        }
+        rule = next((name for name, rejects in rules.items() if rejects), None)
+        want = len(words), chars, symbols, again, len(repeated), rules["base"], rule is None, rule
+        assert tuple(found[i])[1:] == want, i
     assert (found[0].rule, found[5].rule, found[16].rule) == ("base", "few_letters", None) and found[16].kept
 
 
