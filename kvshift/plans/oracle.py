@@ -7,6 +7,7 @@ from kvshift.plans import change_jobs as c
 from kvshift.plans import report_jobs as r
 from kvshift.plans import snapshot as s
 from kvshift.plans import snapshot_jobs as j
+from kvshift.plans import stream_jobs as t
 
 
 def _on_latest(select: str) -> str:
@@ -33,6 +34,7 @@ SQL: dict[str, str] = {
     "change_counts_hourly_stream": c.CHANGE_COUNTS_HOURLY_SQL,
     "change_log_compaction": c.CHANGE_RECORDS_SQL + c.CHANGE_LOG_COMPACTION_SQL,
     "late_change_records": c.CHANGE_RECORDS_SQL + c.LATE_CHANGE_RECORDS_SQL,
+    "stream_stuck_requests": c.CHANGE_RECORDS_SQL + t.STREAM_STUCK_REQUESTS_SQL,
     "change_key_anomalies": s.LATEST_ITEMS_SQL.replace("WITH obj AS", "WITH records AS ("
         + c.CHANGE_RECORDS_SQL.split("WITH records AS (", 1)[1].rsplit(")", 1)[0] + "), obj AS", 1)
         + c.CHANGE_KEY_ANOMALIES_SQL,

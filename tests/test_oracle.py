@@ -26,6 +26,7 @@ JOBS = {
     "late_change_records": change_jobs.late_change_records,
     "change_key_anomalies": change_jobs.change_key_anomalies,
     "change_counts_hourly_stream": stream_jobs.change_counts_hourly_stream,
+    "stream_stuck_requests": stream_jobs.stream_stuck_requests,
 }
 
 
@@ -39,7 +40,7 @@ def test_job_matches_reference_sql(spark, sf_mid, name):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["dedupe_snapshot_items", "quarantine_bad_export_lines", "parse_export_items", "change_log_compaction"])
+@pytest.mark.parametrize("name", ["dedupe_snapshot_items", "quarantine_bad_export_lines", "parse_export_items", "change_log_compaction", "stream_stuck_requests"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     ok, message = compare_with_sql(spark, JOBS[name], oracle.SQL[name], data_root.rstrip("/") + "/odd")
     assert ok, message
