@@ -2,8 +2,9 @@
 
 A block of texts is cut into chunks that all run through the transducer at once, one byte per step.
 The transducer starts afresh at every piece (the units that the tokenizer never merges across), so a
-chunk's state map is constant from its first piece on: the maps compose by scanning each chunk's last
-state into the head of the next one.  Only heads are run again.
+chunk in which a piece starts ends in the same state whatever comes before it.  For the other chunks, in
+long unbroken text, maps from the states that may enter them to their last states are composed by a
+parallel prefix scan.
 """
 
 from __future__ import annotations
@@ -132,17 +133,49 @@ class TokenCounter:
             self.next[slot[own]], self.change[slot[own]] = after[own], change[own]
             keys, after, change, slot = keys[~own], after[~own], change[~own], (slot[~own] + 1) & (len(self.keys) - 1)
 
-    def _run(self, text: np.ndarray, starts: np.ndarray, change: np.ndarray, chunk: np.ndarray, low: np.ndarray, high: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """Run chunks from byte ``low`` to ``high``, noting the change at every byte; returns their last states."""
+    def _run(self, text: np.ndarray, starts: np.ndarray, change: np.ndarray | None, chunk: np.ndarray, low: np.ndarray, high: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """Run chunks from byte ``low`` to ``high``, noting the change at every byte if asked; returns their last states."""
         state = state.copy()
         for j in range(int(low.min()), int(high.max())):
             on = np.flatnonzero((low <= j) & (j < high))
             own = chunk[on]
             slot = self._find(np.where(starts[own, j], START, state[on]).astype(np.int64) << 8 | text[own, j])
             state[on] = self.next[slot]
-            change[own, j] = self.change[slot]
+            if change is not None:
+                change[own, j] = self.change[slot]
         return state
 
+    def _scan_maps(self, text: np.ndarray, starts: np.ndarray, whole: np.ndarray, length: np.ndarray, state: np.ndarray) -> None:
+        """Fill in the last ``state`` of every chunk in which no piece starts (``whole``).
+
+        Such a chunk's map holds each state that may enter it: the known one after another kind of chunk, else
+        what the previous chunk's map leads to, beginning with ``START``.  Maps stay small, since the transducer soon
+        forgets how a chunk was entered, or comes back to a state that it had in periodic text.
+        """
+        own = np.flatnonzero(whole)
+        inner = whole[own - 1]
+        new = own << 32 | np.where(inner, START, state[own - 1])
+        entered = new[~inner]
+        entries = last = np.zeros(0, np.int64)
+        while len(new):
+            chunk = new >> 32
+            after = self._run(text, starts, None, chunk, np.zeros(len(new), np.int64), length[chunk], new & 0xFFFFFFFF)
+            entries, last = np.concatenate([entries, new]), np.concatenate([last, after])
+            goes_on = np.append(whole, False)[chunk + 1]
+            new = np.setdiff1d((chunk + 1 << 32 | after)[goes_on], entries)
+        order = np.argsort(entries)
+        entries, last = entries[order], last[order]
+        wanted = (entries >> 32) + 1 << 32 | last
+        follows = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
+        follows = np.where(entries[follows] == wanted, follows, np.arange(len(entries)))
+        real = np.zeros(len(entries), bool)
+        real[np.searchsorted(entries, entered)] = True
+        # Each turn composes the maps of twice as many neighbouring chunks.
+        for _ in range(len(own).bit_length()):
+            real[follows[real]] = True
+            follows = follows[follows]
+        state[entries[real] >> 32] = last[real]
+
     def count(self, body: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Tokens of every row; special strings inside a text count as one token each."""
         if len(self.transducer.states) > MAX_STATES:
@@ -162,12 +195,11 @@ class TokenCounter:
         state = np.full(chunks, -1, np.int64)
         own = np.flatnonzero(synced)
         state[own] = self._run(text, begin, change, own, head[own], length[own], np.zeros(len(own), np.int64))
+        if not synced.all():
+            self._scan_maps(text, begin, ~synced, length, state)
         own = np.flatnonzero(head)
-        while len(own):
-            ready = state[own - 1] >= 0
-            now, own = own[ready], own[~ready]
-            last = self._run(text, begin, change, now, np.zeros(len(now), np.int64), head[now], state[now - 1])
-            state[now] = np.where(synced[now], state[now], last)
+        if len(own):
+            self._run(text, begin, change, own, np.zeros(len(own), np.int64), head[own], state[own - 1])
         flat = change.ravel()
         for low, high in cuts:
             flat[low:high] = 0
