@@ -1,8 +1,9 @@
 """Re-Pair grammar compression of an id sequence, with expansion lengths for random access.
 
-Frequent neighbouring pairs are replaced by new symbols, round after round, until a round shortens the
-sequence by less than ``GAIN``.  A round replaces every pair that is at least as frequent as the two
-that overlap it.
+Frequent neighbouring pairs are replaced by new symbols, round after round, until no pair is left that
+occurs twice.  A round replaces every pair that is at least as frequent as the two that overlap it.  Rounds
+pass over the whole sequence at first; once one shortens it by less than ``GAIN``, the others visit only
+the places of pairs that still repeat.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 SLOT_BITS = 19
-GAIN = 0.02
+GAIN = 0.05
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Grammar:
         return self.expand(self.bounds[row] + low, min(self.bounds[row] + high, self.bounds[row + 1]))[start - skip : stop - skip]
 
 
-def compress(ids: np.ndarray, bounds: np.ndarray, base: int, least: int = 8) -> Grammar:
+def compress(ids: np.ndarray, bounds: np.ndarray, base: int, least: int = 2) -> Grammar:
     """Replace pairs that occur ``least`` times or more within rows; ``base`` exceeds every id."""
     sequence, bounds, rules, made, turn = ids.astype(np.uint32), bounds.copy(), [], 0, 0
     while len(sequence) > 1:
@@ -89,11 +90,57 @@ def compress(ids: np.ndarray, bounds: np.ndarray, base: int, least: int = 8) ->
         sequence, turn = sequence[keep], turn + 1
         if len(at) < GAIN * len(keep):
             break
+    sequence, bounds = _replace_rest(sequence, bounds, base + made, least, rules)
     pair = np.concatenate([np.zeros(0, np.uint64), *rules])
     pair = np.stack([pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)], 1).astype(np.int64)
     return Grammar(sequence, bounds, pair, _lengths(pair, [len(x) for x in rules], base), base)
 
 
+def _replace_rest(sequence: np.ndarray, bounds: np.ndarray, number: int, least: int, rules: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Replace pairs until none repeats, adding each round's to ``rules``; the new sequence and bounds.
+
+    A pair that no longer repeats never does so again, as new pairs hold a new symbol.  So a round looks only at
+    pairs that repeated in the last one and at those beside the symbols that it made.
+    """
+    size = len(sequence)
+    symbol = np.append(sequence, 0).astype(np.uint64)
+    after, before = np.arange(1, size + 2), np.arange(-1, size)
+    alive, closes = np.ones(size + 1, bool), np.zeros(size + 1, bool)
+    closes[bounds[1:][bounds[1:] > 0] - 1] = True
+    closes[size] = True
+    rank = np.zeros(size + 2, np.int64)
+    at = np.flatnonzero(~closes)
+    while len(at):
+        key = symbol[at] << np.uint64(32) | symbol[after[at]]
+        # Of a run of one symbol, every other pair counts.
+        run = np.arange(len(at))
+        run[1:][(key[1:] == key[:-1]) & (after[at[:-1]] == at[1:])] = 0
+        counts = (np.arange(len(at)) - np.maximum.accumulate(run)) % 2 == 0
+        pairs, which = np.unique(key, return_inverse=True)
+        times = np.bincount(which[counts], minlength=len(pairs))
+        order = np.empty(len(pairs), np.int64)
+        order[np.argsort(times, kind="stable")] = np.arange(1, len(pairs) + 1)
+        repeats = times[which] >= max(2, least)
+        at, which, counts = at[repeats], which[repeats], counts[repeats]
+        rank[at] = np.where(counts, order[which], 0)
+        chosen = counts & (rank[at] > rank[before[at]]) & (rank[at] > rank[after[at]])
+        worth = np.bincount(which[chosen], minlength=len(pairs)) >= 2
+        rank[at] = 0
+        chosen &= worth[which]
+        left = at[chosen]
+        right = after[left]
+        symbol[left] = (number + np.cumsum(worth) - 1)[which[chosen]]
+        rules.append(pairs[worth])
+        number += len(rules[-1])
+        alive[right], closes[left], after[left] = False, closes[right], after[right]
+        before[after[left]] = left
+        near = before[left]
+        at = np.union1d(at, near[near >= 0])
+        at = at[alive[at] & ~closes[at]]
+    kept = np.concatenate([[0], np.cumsum(alive[:size])])
+    return symbol[:size][alive[:size]].astype(np.uint32), kept[bounds]
+
+
 def _lengths(pair: np.ndarray, rounds: list[int], base: int) -> np.ndarray:
     """Expansion lengths, round by round: a rule's parts were made in earlier rounds."""
     lengths, low = np.zeros(len(pair), np.int64), 0
