@@ -30,22 +30,27 @@ class Grammar:
 
     def expand(self, first: int = 0, last: int | None = None) -> np.ndarray:
         """The ids of a range of symbols."""
-        out = self.symbols[first:last].astype(np.int64)
-        while True:
-            rule = out >= self.base
-            if not rule.any():
-                return out.astype(np.uint32)
-            spread = np.repeat(out, 1 + rule)
-            left = np.flatnonzero(rule) + np.arange(rule.sum())
-            pair = self.rules[out[rule] - self.base]
-            spread[left], spread[left + 1] = pair[:, 0], pair[:, 1]
-            out = spread
+        own = self.symbols[first:last].astype(np.int64)
+        ends = np.cumsum(self.sizes(own))
+        out = np.zeros(ends[-1] if len(ends) else 0, np.uint32)
+        at = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+        while len(own):
+            rule = own >= self.base
+            out[at[~rule]] = own[~rule]
+            pair, at = self.rules[own[rule] - self.base], at[rule]
+            own, at = np.concatenate([pair[:, 0], pair[:, 1]]), np.concatenate([at, at + self.sizes(pair[:, 0])])
+        return out
+
+    def sizes(self, symbols: np.ndarray) -> np.ndarray:
+        """How many ids each symbol expands to."""
+        out, rule = np.ones(len(symbols), np.int64), symbols >= self.base
+        out[rule] = self.lengths[symbols[rule].astype(np.int64) - self.base]
+        return out
 
     def ids(self, row: int, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of one row, expanding only the symbols that cover them."""
         own = self.symbols[self.bounds[row] : self.bounds[row + 1]].astype(np.int64)
-        size = np.where(own >= self.base, self.lengths[np.maximum(own - self.base, 0)] if len(self.lengths) else 1, 1)
-        ends = np.cumsum(size)
+        ends = np.cumsum(self.sizes(own))
         low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         skip = ends[low - 1] if low else 0
         return self.expand(self.bounds[row] + low, min(self.bounds[row] + high, self.bounds[row + 1]))[start - skip : stop - skip]

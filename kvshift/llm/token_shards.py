@@ -169,8 +169,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 get = lambda name, kind: np.frombuffer(batch.column(name)[i].as_buffer(), kind)
                 grammar = Grammar(get("symbols", np.uint32), get("bounds", np.int64), get("rules", np.uint32).reshape(-1, 2).astype(np.int64), get("lengths", np.uint32).astype(np.int64), batch.column("base")[i].as_py())
-                size = np.where(grammar.symbols >= grammar.base, grammar.lengths[np.maximum(grammar.symbols.astype(np.int64) - grammar.base, 0)] if len(grammar.lengths) else 1, 1)
-                at = np.concatenate([[0], np.cumsum(size)])[grammar.bounds]
+                at = np.concatenate([[0], np.cumsum(grammar.sizes(grammar.symbols))])[grammar.bounds]
                 own, data = batch.column("ids")[i].values, pa.py_buffer(grammar.expand().tobytes())
                 tokens = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer((at * 4).astype(np.int32)), data])
                 number = [pa.array(np.full(len(own), batch.column(x)[i].as_py(), np.int32)) for x in ("part", "shard")]
