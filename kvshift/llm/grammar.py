@@ -115,6 +115,9 @@ def _replace_rest(sequence: np.ndarray, bounds: np.ndarray, number: int, least:
     closes[size] = True
     rank = np.zeros(size + 2, np.int64)
     at = np.flatnonzero(~closes)
+    # Most pairs are alone in their slot, so they cannot repeat and need no sorting.
+    slot = (symbol[at] * np.uint64(0x9E3779B97F4A7C15) + symbol[after[at]] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(42)).astype(np.int64)
+    at = at[np.bincount(slot)[slot] > 1] if len(at) else at
     while len(at):
         key = symbol[at] << np.uint64(32) | symbol[after[at]]
         # Of a run of one symbol, every other pair counts.
