@@ -25,14 +25,19 @@ HELD_PATHS = 100_000
 """Distinct facts a task holds before it hands on their counts and starts anew."""
 
 WALKED_LINES = 256
-"""Lines whose leaves a task holds at once."""
+"""Lines whose leaves, or converted texts, a task holds at once."""
 
 
 def text_function(convert: Callable[[str], str | None]) -> Callable[[Column], Column]:
-    """A column function that converts texts in Arrow batches; null stays null."""
+    """A column function that converts texts in Arrow batches; null stays null.
 
-    def converted(texts: pd.Series) -> pd.Series:
-        return texts.map(convert, na_action="ignore")
+    The results are handed on in parts, so that a task never holds those of a whole batch of long texts.
+    """
+
+    def converted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for start in range(0, len(texts), WALKED_LINES):
+                yield texts.iloc[start : start + WALKED_LINES].map(convert, na_action="ignore")
 
     return F.pandas_udf(converted, "string")
 

@@ -3,9 +3,10 @@
 import json
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
-from kvshift.operators.json_nodes import infer_union_schema, tag_conflict_paths
+from kvshift.operators.json_nodes import WALKED_LINES, infer_union_schema, tag_conflict_paths, text_function
 
 TAGS = {"s", "n", "m", "l"}
 
@@ -108,3 +109,12 @@ def test_union_schema_and_tag_conflicts_on_export(spark, data_root, folder):
     assert got == brute_union_schema(texts)
     conflicts = {r.path: (list(r.tags), r.n_lines) for r in tag_conflict_paths(lines).collect()}
     assert conflicts == brute_tag_conflicts(texts)
+
+
+def test_converted_texts_are_handed_on_in_parts(spark):
+    texts = ["a", None, "b"] * WALKED_LINES
+    parts = list(text_function(str.upper).func(iter([pd.Series(texts)])))
+    assert max(map(len, parts)) <= WALKED_LINES
+    assert [t for part in parts for t in part] == ["A", None, "B"] * WALKED_LINES
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").coalesce(1)
+    assert all(r.u == (r.t and r.t.upper()) for r in rows.select("t", text_function(str.upper)("t").alias("u")).collect())
