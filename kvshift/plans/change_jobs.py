@@ -21,7 +21,7 @@ from kvshift.operators.previous import with_previous
 from kvshift.sinks.json_lines import read_lines
 from kvshift.sinks.keyed_table import KeyedTable, keep_highest
 from kvshift.sources.changes import applied_changes, change_records, distinct_records_by_key, with_image_fields
-from kvshift.sources.export import is_digits
+from kvshift.sources.export import is_digits, valid_items
 from kvshift.sources.tables import read_table
 
 CHANGES = "kv_change_lines"
@@ -179,9 +179,11 @@ def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_rows(lines: DataFrame) -> DataFrame:
     """Valid export lines as keyed-table rows (no sequence number: older than any change)."""
-    from kvshift.sources.export import classify_lines
+    return item_rows(valid_items(lines))
 
-    valid = classify_lines(lines).filter(F.col("reason").isNull())
+
+def item_rows(valid: DataFrame) -> DataFrame:
+    """Lines already found valid, with their header fields, as keyed-table rows."""
     return valid.select(
         "request_key",
         F.lit(None).cast("bigint").alias("seq"),

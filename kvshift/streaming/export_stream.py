@@ -11,29 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kvshift.plans.change_jobs import snapshot_rows
+from kvshift.plans.change_jobs import item_rows
 from kvshift.plans.migrate import migrate_lines
 from kvshift.plans.profiles import Profile, TargetContract
-from kvshift.sinks.keyed_table import KeyedTable
+from kvshift.sinks.keyed_table import KeyedTable, keep_highest
 from kvshift.streaming.sources import read_parquet_stream
 from kvshift.sources.export import classify_lines
-
+from kvshift.sources.tables import spread_small_input
 
 def merge_export_batch(
     batch: DataFrame, table: KeyedTable, quarantine_dir: str, batch_name: str, profile: Profile,
     contract: TargetContract | None, inputs: list[str],
 ) -> None:
     """Quarantine a batch's invalid lines and merge its valid items into the target by key."""
-    batch = batch.persist()
+    lines = classify_lines(spread_small_input(batch)).persist()
     try:
         (
-            classify_lines(batch).filter(F.col("reason").isNotNull())
+            lines.filter(F.col("reason").isNotNull())
             .select("file_name", "line_no", "reason", "line")
             .write.mode("overwrite").json(f"{quarantine_dir}/batch={batch_name}")
         )
-        table.merge(migrate_lines(snapshot_rows(batch), profile, contract), inputs)
+        table.merge(migrate_lines(keep_highest(item_rows(lines.filter(F.col("reason").isNull()))), profile, contract), inputs)
     finally:
-        batch.unpersist()
+        lines.unpersist()
 
 
 def migrate_export_stream(
@@ -44,7 +44,7 @@ def migrate_export_stream(
     checkpoint_dir: str,
     profile: Profile,
     contract: TargetContract | None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream export lines from ``source_path`` (parquet) into the keyed target table.
 

@@ -3,6 +3,9 @@
 import datetime as dt
 
 from kvshift.plans import change_jobs, migration_jobs, stream_jobs
+from kvshift.plans.profiles import Profile
+from kvshift.sinks.keyed_table import KeyedTable
+from kvshift.streaming.export_stream import migrate_export_stream
 from kvshift.streaming.stuck_requests import stuck_requests, watch_requests
 from tests.test_changes import DDL, T0, _item
 
@@ -58,3 +61,16 @@ def test_streamed_changes_equal_one_upsert(spark, sf_small):
     columns = ["request_id", "version", "state", "source", "item_json"]
     streamed = stream_jobs.stream_apply_change_records(spark, sf_small)
     assert _rows(streamed, *columns) == _rows(change_jobs.apply_change_records_upsert(spark, sf_small), *columns)
+
+
+def _export(spark, n):
+    """Made-up export lines, one file each."""
+    return spark.createDataFrame([(f"f{i:03d}", 1, _item(f"K{i}", 1)) for i in range(n)], "file_name string, line_no bigint, line string")
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    _export(spark, 6).repartition(3).write.parquet(f"{tmp_path}/landed")
+    folders = [f"{tmp_path}/{name}" for name in ("landed", "target", "quarantine", "checkpoint")]
+    migrate_export_stream(spark, *folders, Profile("final"), None).awaitTermination()
+    table = KeyedTable(spark, folders[1])
+    assert table.committed_inputs() == {"epoch-0"} and table.current().count() == 6
