@@ -19,6 +19,11 @@ from kvshift.streaming.sources import read_parquet_stream
 from kvshift.sources.export import classify_lines
 from kvshift.sources.tables import spread_small_input
 
+MIN_FILES = 16
+MAX_GROUPS = 8
+"""A resumable run commits groups of at least ``MIN_FILES`` files, and at most ``MAX_GROUPS`` groups."""
+
+
 def merge_export_batch(
     batch: DataFrame, table: KeyedTable, quarantine_dir: str, batch_name: str, profile: Profile,
     contract: TargetContract | None, inputs: list[str],
@@ -72,19 +77,21 @@ def resumable_migration(
     quarantine_dir: str,
     profile: Profile,
     contract: TargetContract | None,
-    files_per_batch: int = 16,
+    files_per_batch: int | None = None,
     stop_after_batches: int | None = None,
 ) -> KeyedTable:
     """Migrate export files in file-name order, committing each group of files with the table.
 
     Started again with the same arguments, it skips the files already committed and processes the
-    rest.  ``stop_after_batches`` ends the run early, as an interruption would.  Only file names
+    rest.  Each group is read from the whole input, so unless ``files_per_batch`` is given there are at most
+    ``MAX_GROUPS`` groups, however many files there are.  ``stop_after_batches`` ends the run early, as an interruption would.  Only file names
     (not rows) are listed on the driver.
     """
     table = KeyedTable(spark, table_path)
     done = table.committed_inputs()
     files = [r["file_name"] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
     todo = [f for f in files if f not in done]
+    files_per_batch = files_per_batch or max(MIN_FILES, -(-len(todo) // MAX_GROUPS))
     for i in range(0, len(todo), files_per_batch):
         if stop_after_batches is not None and i // files_per_batch >= stop_after_batches:
             break

@@ -5,7 +5,7 @@ import datetime as dt
 from kvshift.plans import change_jobs, migration_jobs, stream_jobs
 from kvshift.plans.profiles import Profile
 from kvshift.sinks.keyed_table import KeyedTable
-from kvshift.streaming.export_stream import migrate_export_stream
+from kvshift.streaming.export_stream import MAX_GROUPS, migrate_export_stream, resumable_migration
 from kvshift.streaming.stuck_requests import stuck_requests, watch_requests
 from tests.test_changes import DDL, T0, _item
 
@@ -74,3 +74,9 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     migrate_export_stream(spark, *folders, Profile("final"), None).awaitTermination()
     table = KeyedTable(spark, folders[1])
     assert table.committed_inputs() == {"epoch-0"} and table.current().count() == 6
+
+
+def test_groups_of_files_grow_with_their_number(spark, tmp_path):
+    n = 40 * MAX_GROUPS
+    table = resumable_migration(spark, _export(spark, n), f"{tmp_path}/target", f"{tmp_path}/quarantine", Profile("final"), None, stop_after_batches=1)
+    assert table.committed_inputs() == {f"f{i:03d}" for i in range(40)}
