@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kvshift.plans.change_jobs import change_rows
 from kvshift.plans.migrate import migrate_lines
 from kvshift.plans.profiles import Profile, TargetContract
-from kvshift.sinks.keyed_table import KeyedTable
+from kvshift.sinks.keyed_table import KeyedTable, keep_highest
 from kvshift.streaming.sources import read_parquet_stream
 from kvshift.sources.changes import change_records
+from kvshift.sources.tables import spread_small_input
 
 
 def apply_change_stream(
@@ -30,7 +31,7 @@ def apply_change_stream(
     stream = read_parquet_stream(spark, source_path)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = change_rows(change_records(batch))
+        rows = keep_highest(change_rows(change_records(spread_small_input(batch))))
         table.merge(migrate_lines(rows, profile, contract), [f"changes-epoch-{epoch_id}"])
 
     return (
