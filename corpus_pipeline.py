@@ -59,7 +59,7 @@ def target_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Documents that do not count as toxic keep a rate of one, so none of them is lost; toxic
     ones are kept only as often as their rate says.  Without labels there is nothing to mix by.
     """
-    labelled = cut_lineage(labelled_domains(docs, table(spark, data_dir, "labels")).where("text IS NOT NULL AND domain IS NOT NULL"))
+    labelled = labelled_domains(docs, table(spark, data_dir, "labels")).where("text IS NOT NULL AND domain IS NOT NULL")
     if labelled.isEmpty():
         return docs
     model = fit_domains(labelled)

@@ -91,7 +91,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of labelled documents with their domain: toxic, or else plain or poor by quality."""
+    """The texts of labelled documents with their domain: toxic, or else plain or poor by quality.
+
+    Not to be saved before use: then the join moves only the texts that its reader wants, and none to count them.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "plain").when(F.col("quality") == 0, "poor")
     return documents.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
 
@@ -102,7 +105,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     Without a labelled text there are no domains to mix by: then every rate is one.
     """
     docs = table(spark, data_dir, "documents")
-    labelled = cut_lineage(labelled_domains(docs, table(spark, data_dir, "labels")).where("text IS NOT NULL AND domain IS NOT NULL"))
+    labelled = labelled_domains(docs, table(spark, data_dir, "labels")).where("text IS NOT NULL AND domain IS NOT NULL")
     if labelled.isEmpty():
         words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
         return docs.select("doc_id", F.size(words).cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"))

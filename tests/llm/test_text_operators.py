@@ -4,12 +4,15 @@ import collections
 import functools
 import math
 import os
+import pathlib
+import random
 import re
 import unicodedata
 
 import pytest
 
 from kvshift.llm.decontamination import benchmark_overlap
+from kvshift.llm.jobs import mixing_rates
 from kvshift.llm.language import fit_languages, identify_languages
 from kvshift.llm.license_scan import scan_licenses
 from kvshift.llm.mixing import domain_memberships, fit_domains, fit_rates
@@ -195,3 +198,16 @@ def test_tokens_match_the_tokenizers(spark, docs):
         ids = [*exact.encode(text or "", add_special_tokens=False).ids, 2]
         assert (read[i].start, bytes(read[i].tokens)) == (start, b"".join(x.to_bytes(4, "little") for x in ids)), i
         start += len(ids)
+
+
+def test_domains_are_learned_without_saving_all_texts(spark, tmp_path):
+    # Made-up texts of random letters, which no compression makes small.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefghij klmnop", k=20_000)) for _ in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(60)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    folder = pathlib.Path(new_run_dir(spark, "x").removeprefix("file:")).parent
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("part-*"))
+    before = size()
+    assert mixing_rates(spark, str(tmp_path)).count() == 60
+    assert size() - before < 1.5 * sum(map(len, texts))
