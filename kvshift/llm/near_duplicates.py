@@ -114,10 +114,7 @@ def _band_keys(own: np.ndarray, factors: np.ndarray, step: int = 1024) -> np.nda
 def _links(texts: DataFrame, signed: DataFrame, same: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``(a, b)`` rows that connect exactly the distinct sets that confirmed links connect."""
     bands = signed.join(same.select(F.col("same_as").alias("id")), "id", "left_semi").select("id", F.explode("bands").alias("band"))
-    size = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub"), F.expr("bit_xor(xxhash64(id))").alias("x"), F.expr("sum(xxhash64(id, 1) >> 20)").alias("y")).where("n > 1")
-    # Bands that hold the same documents need one comparison.
-    buckets = size.groupBy("n", "hub", "x", "y").agg(F.min("band").alias("band")).select("band", "n", "hub")
-    members = cut_lineage(bands.join(buckets, "band"))
+    members = cut_lineage(_shared_bands(bands))
     ids = members.select("id").distinct()
     wanted = texts.where(_marks(ids)("id")).join(ids, "id", "left_semi")
     sets = cut_lineage(_shingle_sets(wanted, shingle))
@@ -140,11 +137,28 @@ def _links(texts: DataFrame, signed: DataFrame, same: DataFrame, shingle: int, p
     parts = large.groupBy("band", "part").agg(F.count(F.lit(1)).alias("m"))
     main = parts.groupBy("band").agg(F.max(F.struct("m", "part")).alias("main"), F.sum("m").alias("all"))
     main = main.where("all > main.m").select("band", F.col("main.part").alias("main"), F.ceil((F.col("all") - F.col("main.m")) / SLICE).cast("int").alias("rest"))
+    main = cut_lineage(main)
+    if main.isEmpty():
+        return links
     large = large.join(main, "band").withColumn("of_rest", F.pmod(F.xxhash64("id"), F.col("rest")).cast("int"))
     columns = ["band", "p", "q", "id"]
     every = large.withColumn("p", F.explode(F.sequence(F.lit(0), F.col("rest") - 1))).withColumn("q", F.col("slice")).select(columns)
     apart = large.where("part <> main").withColumn("p", F.col("of_rest")).withColumn("q", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(columns)
-    return links.unionByName(_compare(every.unionByName(apart).distinct(), sets, percent))
+    groups = cut_lineage(every.unionByName(apart).distinct())
+    return links.unionByName(_compare(groups, sets.where(_marks(groups.select("id").distinct())("id")), percent))
+
+
+def _shared_bands(bands: DataFrame) -> DataFrame:
+    """``band, n, hub, id``: members of the bands that hold several ids, with their number and the smallest of them.
+
+    Of bands that hold the same ids, one is given: they need one comparison.
+    """
+    # Most bands hold one document, so summing them up before they are dealt out would only widen them.  Dealt out once, they
+    # serve both uses; the condition, always true, is the one that the join would add to its own use alone.
+    bands = bands.where("band IS NOT NULL").repartition("band")
+    size = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub"), F.expr("bit_xor(xxhash64(id))").alias("x"), F.expr("sum(xxhash64(id, 1) >> 20)").alias("y")).where("n > 1")
+    buckets = size.groupBy("n", "hub", "x", "y").agg(F.min("band").alias("band")).select("band", "n", "hub")
+    return bands.join(buckets, "band")
 
 
 def _marks(ids: DataFrame) -> Callable[[str], Column]:

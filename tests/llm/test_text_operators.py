@@ -16,7 +16,7 @@ from kvshift.llm.jobs import mixing_rates
 from kvshift.llm.language import fit_languages, identify_languages
 from kvshift.llm.license_scan import scan_licenses
 from kvshift.llm.mixing import domain_memberships, fit_domains, fit_rates
-from kvshift.llm.near_duplicates import near_duplicates
+from kvshift.llm.near_duplicates import _shared_bands, near_duplicates
 from kvshift.llm.quality_rules import apply_quality_rules
 from kvshift.llm.text_scoring import score_texts
 from kvshift.llm.token_counts import count_tokens
@@ -200,6 +200,20 @@ def test_tokens_match_the_tokenizers(spark, docs):
         start += len(ids)
 
 
+def test_bands_are_dealt_out_once(spark):
+    bands = spark.range(12).selectExpr("id", "explode(array(id % 2, 10 + id % 2, 100 + id)) AS band").cache()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shared = _shared_bands(bands)
+        found = {(r["band"], r["n"], r["hub"], r["id"]) for r in shared.collect()}
+        plan = shared._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found == {(i % 2, 6, i % 2, i) for i in range(12)}
+    assert "ReusedExchange" in plan
+
+
 def test_domains_are_learned_without_saving_all_texts(spark, tmp_path):
     # Made-up texts of random letters, which no compression makes small.
     rng = random.Random(5)
