@@ -22,6 +22,9 @@ from kvshift.plans.profiles import RESULTS_COLUMN, Profile
 DOCUMENT = f"{RESULTS_COLUMN}.l[].m"
 """Path of a document's members."""
 
+KNOWN_PLACES = 20_000
+"""Members whose places a task remembers at most between items."""
+
 Steps = tuple[str | int, ...]
 
 
@@ -37,19 +40,26 @@ def _target(profile: Profile, path: str, name: str) -> tuple[str, ...] | None:
     return (name,)
 
 
-def expected_leaves(item: dict, profile: Profile) -> Iterator[tuple[str, str | None, Steps, object]]:
+def expected_leaves(item: dict, profile: Profile, known: dict | None = None) -> Iterator[tuple[str, str | None, Steps, object]]:
     """``(source path, target path, steps to it, value)`` of every leaf; the target is None if dropped.
 
-    Paths write list elements as ``[]``.  JSON nulls are no leaves.
+    Paths write list elements as ``[]``.  JSON nulls are no leaves.  ``known`` keeps where members arrive from one
+    item of a profile to the next.
     """
+    known = {} if known is None else known
+    if len(known) > KNOWN_PLACES:
+        known.clear()
     todo: list[tuple[str, str | None, Steps, object]] = [("", "", (), item)]
     while todo:
         path, target, steps, value = todo.pop()
         if isinstance(value, dict) and value:
             for name, child in value.items():
-                names = None if target is None else _target(profile, path, name)
-                place = None if names is None else ".".join((target, *names) if target else names)
-                todo.append((f"{path}.{name}" if path else name, place, steps + (names or ()), child))
+                found = known.get((path, target, name))
+                if found is None:
+                    names = None if target is None else _target(profile, path, name)
+                    place = None if names is None else ".".join((target, *names) if target else names)
+                    found = known[path, target, name] = f"{path}.{name}" if path else name, place, names or ()
+                todo.append((found[0], found[1], steps + found[2], child))
         elif isinstance(value, list) and value:
             place = None if target is None else f"{target}[]"
             todo += [(f"{path}[]", place, (*steps, i), child) for i, child in enumerate(value)]
@@ -59,34 +69,33 @@ def expected_leaves(item: dict, profile: Profile) -> Iterator[tuple[str, str | N
             yield path, target, steps, value
 
 
-def written_leaves(value, steps: Steps = ()) -> Iterator[tuple[Steps, object]]:
-    if isinstance(value, dict) and value:
-        for name, child in value.items():
-            yield from written_leaves(child, (*steps, name))
-    elif isinstance(value, list) and value:
-        for i, child in enumerate(value):
-            yield from written_leaves(child, (*steps, i))
-    else:
-        yield steps, value
-
-
-def without_nulls(value):
-    """A value without its null members, so that an object with no others is empty."""
-    if isinstance(value, dict):
-        return {name: without_nulls(v) for name, v in value.items() if v is not None}
-    return [without_nulls(v) for v in value] if isinstance(value, list) else value
+def written_leaves(item: dict, nulls_count: bool = True) -> Iterator[tuple[Steps, object]]:
+    """``(steps to it, value)`` of every leaf.  Unless nulls count, an object with null members only is empty."""
+    todo: list[tuple[Steps, object]] = [((), item)]
+    while todo:
+        steps, value = todo.pop()
+        if isinstance(value, dict):
+            below = [((*steps, name), child) for name, child in value.items() if nulls_count or child is not None]
+        else:
+            below = [((*steps, i), child) for i, child in enumerate(value)] if isinstance(value, list) else []
+        if below:
+            todo += below
+        else:
+            yield steps, {} if isinstance(value, dict) else value
 
 
 def _digest(leaves: list[tuple[Steps, object]]) -> str:
-    lines = sorted(f"{render(list(map(str, steps)))}{[type(s) is int for s in steps]}{render(value)}" for steps, value in leaves)
+    lines = sorted([f"{steps!r}{render(value)}" for steps, value in leaves])
     return hashlib.blake2b("\n".join(lines).encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
 
 
 def expected_fingerprint(line: Column, profile: Profile, columns: list[str] | None = None) -> Column:
     """Fingerprint of the target item that a source line must become, of the given columns only if any."""
 
+    known: dict = {}
+
     def digest(text: str) -> str:
-        found = expected_leaves(parse_object(text) or {}, profile)
+        found = expected_leaves(parse_object(text) or {}, profile, known)
         return _digest([(s, v) for _, place, s, v in found if place is not None and (columns is None or s[0] in columns)])
 
     return fingerprint(text_function(digest)(line))
@@ -96,8 +105,7 @@ def written_fingerprint(text: Column, nulls_count: bool) -> Column:
     """Fingerprint of a written item.  Where nulls count, a member written as null is a difference."""
 
     def digest(written: str) -> str:
-        item = parse_object(written) or {}
-        return _digest(list(written_leaves(item if nulls_count else without_nulls(item))))
+        return _digest(list(written_leaves(parse_object(written) or {}, nulls_count)))
 
     return fingerprint(text_function(digest)(text))
 
@@ -119,12 +127,13 @@ def account_for_fields(pairs: DataFrame, profile: Profile) -> DataFrame:
         return value
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict = {}
         for batch in batches:
             sources: Counter = Counter()
             arrived: Counter = Counter()
             for line, text in zip(batch.column(0), batch.column(1)):
                 written = parse_object(text.as_py())
-                for path, place, steps, value in expected_leaves(parse_object(line.as_py()) or {}, profile):
+                for path, place, steps, value in expected_leaves(parse_object(line.as_py()) or {}, profile, known):
                     sources[path, place] += 1
                     found = at(written, steps) if place is not None else None
                     arrived[path, place] += type(found) is type(value) and found == value
