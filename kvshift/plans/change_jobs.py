@@ -236,8 +236,9 @@ def target_after_changes(spark: SparkSession, data_dir: str) -> KeyedTable:
     Only the row that counts for a key is migrated, not each of its copies and changes.
     """
     table = KeyedTable(spark, new_run_dir(spark, "target-table"))
-    table.merge(_final_profile_rows(spark, data_dir, keep_highest(snapshot_rows(snap.export_lines(spark, data_dir)))), ["snapshot"])
-    table.merge(_final_profile_rows(spark, data_dir, keep_highest(change_rows(_records(spark, data_dir)))), [CHANGES])
+    migrated = lambda rows: _final_profile_rows(spark, data_dir, rows)
+    table.merge(snapshot_rows(snap.export_lines(spark, data_dir)), ["snapshot"], migrated)
+    table.merge(change_rows(_records(spark, data_dir)), [CHANGES], migrated)
     return table
 
 

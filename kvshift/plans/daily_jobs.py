@@ -12,7 +12,7 @@ from kvshift.plans.change_jobs import CHANGES, change_rows, snapshot_rows
 from kvshift.plans.migrate import migrate_lines
 from kvshift.plans.profiles import Profile
 from kvshift.session import new_run_dir
-from kvshift.sinks.keyed_table import KeyedTable, keep_highest
+from kvshift.sinks.keyed_table import KeyedTable
 from kvshift.sources.changes import change_records, distinct_records_by_key
 from kvshift.sources.tables import collect_config, read_table
 
@@ -46,7 +46,7 @@ def merge_batch(table: KeyedTable, records: DataFrame, name: str, profile: Profi
     changes = change_rows(records)
     effects = merge_effects(table.standing(), records, changes)
     if name not in table.committed_inputs():
-        table.merge(migrate_lines(keep_highest(changes), profile, None), [name])
+        table.merge(changes, [name], lambda rows: migrate_lines(rows, profile, None))
     return effects
 
 
@@ -54,7 +54,7 @@ def merge_by_day(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, list[t
     """The target table with every day's changes merged in turn, and a report row for each day."""
     run, profile = new_run_dir(spark, "daily"), snap.profile(spark, data_dir, "final")
     table = KeyedTable(spark, f"{run}/target")
-    table.merge(migrate_lines(keep_highest(snapshot_rows(snap.export_lines(spark, data_dir))), profile, None), ["snapshot"])
+    table.merge(snapshot_rows(snap.export_lines(spark, data_dir)), ["snapshot"], lambda rows: migrate_lines(rows, profile, None))
     n_items = table.standing().count()
     # Dealt to one folder a day, so that a merge reads its own day only.
     records = distinct_records_by_key(change_records(read_table(spark, data_dir, CHANGES)))

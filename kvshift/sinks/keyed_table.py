@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,9 +49,12 @@ def precedence() -> list[Column]:
     ]
 
 
-def keep_highest(rows: DataFrame) -> DataFrame:
-    """Per key, the row of highest precedence (one shuffle on the key)."""
-    w = Window.partitionBy("request_key").orderBy(*precedence())
+def keep_highest(rows: DataFrame, *within: str) -> DataFrame:
+    """Per key, the row of highest precedence (one shuffle on the key).
+
+    Columns ``within`` follow from the key; the rows come out in their order.
+    """
+    w = Window.partitionBy(*within, "request_key").orderBy(*precedence())
     return rows.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
@@ -84,14 +88,14 @@ class KeyedTable:
         return {int(b): list(names) for b, names in commits[-1]["buckets"].items()} if commits else {}
 
     def _rows(self, folders: dict[int, list[str]]) -> DataFrame:
-        """The highest row of every key in some buckets."""
+        """All stored rows of some buckets."""
         paths = [f"{self.path}/data/{name}/bucket={b}" for b, names in folders.items() for name in names]
         if not paths:
             return self.spark.createDataFrame([], ROW_DDL)
-        return keep_highest(self.spark.read.schema(ROW_DDL).parquet(*paths))
+        return self.spark.read.schema(ROW_DDL).parquet(*paths)
 
     def current(self, include_deleted: bool = False) -> DataFrame:
-        rows = self._rows(self.buckets())
+        rows = keep_highest(self._rows(self.buckets()))
         return rows if include_deleted else rows.filter(~F.col("deleted"))
 
     def standing(self) -> DataFrame:
@@ -103,18 +107,23 @@ class KeyedTable:
         last = F.max(F.struct(F.coalesce("seq", F.lit(-1)).alias("order"), "seq", "deleted"))
         return rows.groupBy("request_key").agg(last.alias("last")).select("request_key", "last.seq", "last.deleted")
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[int]]:
-        """Save rows in a new folder; its name and the buckets they fall into."""
+    def _write(self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None) -> tuple[str, list[int]]:
+        """Save the highest row of every key in a new folder; its name and the buckets they fall into."""
         name = uuid.uuid4().hex
         bucket = F.pmod(F.xxhash64("request_key"), F.lit(BUCKETS)).cast("int")
-        rows.select(*ROW_COLUMNS, bucket.alias("bucket")).write.partitionBy("bucket").parquet(f"{self.path}/data/{name}")
+        # Ranked bucket by bucket, the rows are in order for the writer, so that a task sorts its items once only.
+        highest = keep_highest(rows.withColumn("bucket", bucket), "bucket")
+        (complete(highest) if complete else highest).select(*ROW_COLUMNS, "bucket").write.partitionBy("bucket").parquet(f"{self.path}/data/{name}")
         written = self.spark.read.schema(f"{ROW_DDL}, bucket int").parquet(f"{self.path}/data/{name}")
         return name, [r["bucket"] for r in written.select("bucket").distinct().collect()]
 
-    def merge(self, updates: DataFrame, inputs: list[str]) -> int:
-        """Merge ``updates`` (rows of :data:`ROW_DDL`) by key and commit them with ``inputs``."""
+    def merge(self, updates: DataFrame, inputs: list[str], complete: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Merge ``updates`` (rows of :data:`ROW_DDL`) by key and commit them with ``inputs``.
+
+        ``complete`` adds the columns that ``updates`` lack, for the rows that count for their keys only.
+        """
         version, folders = self.last_version() + 1, self.buckets()
-        name, touched = self._write(keep_highest(updates))
+        name, touched = self._write(updates, complete)
         for b in touched:
             folders.setdefault(b, []).append(name)
         full = {b: folders[b] for b in touched if len(folders[b]) > MAX_DELTAS}

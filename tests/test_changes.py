@@ -136,3 +136,17 @@ def test_many_merges_keep_the_number_of_folders_bounded(spark, tmp_path, monkeyp
     table.merge(_table_rows(spark, [_row("a", 3, "a3")]), ["again"])
     assert {r.request_key: r.line for r in table.current().collect()} == {"a": "a5"} | {f"b{i}": "b" for i in range(1, 6)}
     assert table.committed_inputs() == {"1", "2", "3", "4", "5", "again"}
+
+
+def test_only_the_row_that_counts_for_a_key_is_completed(spark, tmp_path):
+    seen = []
+
+    def complete(rows):
+        seen.extend(sorted((r.request_key, r.seq) for r in rows.collect()))
+        return rows.withColumn("item_json", F.concat(F.lit("new "), "line"))
+
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    updates = _table_rows(spark, [_row("a", 1, "a1"), _row("a", 2, "a2"), _row("b", 3, "b3"), _row("b", 3, "b3")]).drop("item_json")
+    table.merge(updates, ["first"], complete)
+    assert seen == [("a", 2), ("b", 3)]
+    assert {r.request_key: r.item_json for r in table.current().collect()} == {"a": "new a2", "b": "new b3"}
