@@ -36,7 +36,7 @@ def mask_value(value, salt: str, name: str = "", owner: str = ""):
         return {k: mask_value(v, salt, k, name) for k, v in value.items()}
     if isinstance(value, list):
         return [mask_value(v, salt) for v in value]
-    if not isinstance(value, str) or isinstance(value, Number) or not value:
+    if not isinstance(value, str) or not value:
         return value
     if name == "n" and NUMBER_TEXT.fullmatch(value) or name == "s" and owner in OPEN_MEMBERS:
         return value
@@ -51,7 +51,7 @@ def mask_item(text: str, salt: str) -> str | None:
 def _plain(value):
     """The text of a tagged string or number; anything else stays as it is."""
     tag = tag_of(value)
-    return value[tag] if tag in ("s", "n") and isinstance(value[tag], str) else value
+    return value[tag] if tag in ("s", "n") and isinstance(value[tag], (str, Number)) else value
 
 
 def _children(value, tag: str):

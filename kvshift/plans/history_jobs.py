@@ -6,7 +6,8 @@ sequence number, however late or often a change was delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvshift.functions.json_trees import parse_object, render
@@ -107,13 +108,13 @@ def restore_item(written: str, profile: Profile) -> str | None:
     return render(item)
 
 
-def _sorted_text(text: str) -> str:
-    def ordered(value):
-        if isinstance(value, dict):
-            return {name: ordered(value[name]) for name in sorted(value)}
-        return [ordered(v) for v in value] if isinstance(value, list) else value
+def same_item(one: Column | str, other: Column | str) -> Column:
+    """Whether two texts hold the same JSON object, whatever the order of its members; null if one is null."""
 
-    return render(ordered(parse_object(text)))
+    def same(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([None if x is None or y is None else parse_object(x) == parse_object(y) for x, y in zip(a, b)], dtype=object)
+
+    return F.pandas_udf(same, "boolean")(one, other)
 
 
 def roll_back_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,4 @@ def roll_back_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     table.select("request_key", "line", restored.alias("source_json")).write.parquet(f"{out}/items")
     items = spark.read.parquet(f"{out}/items")
     items.select("source_json").write.text(f"{out}/import")
-    same = text_function(_sorted_text)
-    return items.select(
-        F.col("request_key").alias("request_id"), "source_json", (same(F.col("source_json")) == same(F.col("line"))).alias("is_exact")
-    )
+    return items.select(F.col("request_key").alias("request_id"), "source_json", same_item("source_json", "line").alias("is_exact"))
