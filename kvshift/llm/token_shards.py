@@ -26,8 +26,8 @@ from kvshift.llm.grammar import Grammar, compress
 SHARD_BYTES = 4 << 20
 """Text per shard; a longer document has a shard of its own."""
 
-CACHED_WORDS = 500_000
-"""Distinct words whose ids a worker remembers; beyond that it forgets and encodes them again."""
+CACHED_PIECES = 500_000
+"""Distinct pieces of text whose ids a worker remembers; beyond that it forgets and encodes them again."""
 
 # Words of Latin letters and of marks that belong to no contraction or special token.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ.,;:!?#$%&*|()]+")
@@ -35,11 +35,37 @@ PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ.,;:!?#$%&*|()]+")
 # follow from U+0100 on in order.
 HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_MARKS = {byte: 0x100 + i for i, byte in enumerate(HIDDEN)}
-PIECES = re.compile("[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ]+")
+RUNS = re.compile("[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ]+")
+
+SPACE, LETTER, MARK, OTHER = range(4)
+KIND = np.full(256, OTHER, np.uint8)
+"""What each byte is.  A word of ASCII letters and plain marks alone is cut into runs of either."""
+KIND[[0x20, *range(0x09, 0x0E)]] = SPACE
+KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = LETTER
+KIND[list(b".,;:!?#$%&*|()")] = MARK
+
+
+def pieces(body: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces that a text's words are encoded in: first bytes, ends, whether each is a plain run, and the text.
+
+    Plain runs are in lower case in the text returned; a word with any other character is one piece, as written.
+    """
+    starts, ends = W.word_bounds(body, at, W.SPACED_EXACT)
+    if not len(starts):
+        return starts, ends, np.zeros(0, bool), body
+    kind = KIND[body]
+    inside = kind != SPACE
+    kind[inside] = np.where(np.repeat(np.maximum.reduceat(kind, starts) == OTHER, ends - starts), OTHER, kind[inside])
+    begins, closes = np.zeros(len(body), bool), np.zeros(len(body), bool)
+    turns = kind[1:] != kind[:-1]
+    begins[1:], closes[:-1] = turns & inside[1:], turns & inside[:-1]
+    begins[starts], closes[ends - 1] = True, True
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(closes) + 1, kind[starts] != OTHER, body | (kind == LETTER).view(np.uint8) << 5
 
 
 class WordEncoder:
-    """Encodes texts with a lower-casing tokenizer that drops white space, each word once.
+    """Encodes texts with a lower-casing tokenizer that drops white space, each piece of a word once.
 
     The tokenizer must encode words, and runs of letters and of marks within a word, independently, as
     those with word-end marks do.
@@ -54,42 +80,38 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids, self.pieces = np.zeros(0, np.uint32), {}
+        self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        """Encode new words: runs of plain letters and of plain marks each on their own, once."""
-        found = [self._word(text) for text in texts]
+    def _learn(self, hashes: np.ndarray, texts: list[bytes], plain: np.ndarray) -> None:
+        """Encode new pieces; ``plain`` ones need no rules but the vocabulary's."""
+        run = self.tokenizer.model.tokenize
+        found = [[t.id for t in run(text.decode())] if simple else self._word(text.decode("utf-8", "replace")) for text, simple in zip(texts, plain.tolist())]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         begin = len(self.ids) + np.cumsum(sizes) - sizes
         place = np.searchsorted(self.known, hashes)
         self.known, self.begin, self.size = (np.insert(a, place, b) for a, b in ((self.known, hashes), (self.begin, begin), (self.size, sizes)))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
-    def _word(self, text: str) -> tuple[int, ...]:
+    def _word(self, text: str) -> list[int]:
         if PLAIN.fullmatch(text) is None:
-            return tuple(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        out: tuple[int, ...] = ()
-        for piece in PIECES.findall(text.lower()):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.pieces[piece] = tuple(t.id for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_MARKS)))
-            out += ids
-        return out
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        runs = (run.encode().decode("latin-1").translate(BYTE_MARKS) for run in RUNS.findall(text.lower()))
+        return [t.id for run in runs for t in self.tokenizer.model.tokenize(run)]
 
     def encode(self, body: np.ndarray, at: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, each closed by ``end_id``, and the index of each row's first id."""
-        words, first = W.word_hashes(body, at, W.SPACED_EXACT)
-        distinct, where, of = np.unique(words, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
+        starts, ends, plain, text = pieces(body, at)
+        first = np.searchsorted(starts, at)
+        distinct, where, of = np.unique(W.run_hashes(text, starts, ends, W.SPACED_EXACT), return_index=True, return_inverse=True)
+        if len(self.known) > CACHED_PIECES:
             self._forget()
         near = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)
         inside = near < len(self.known)
         new[inside] = self.known[near[inside]] != distinct[inside]
         if new.any():
-            starts, ends = W.word_bounds(body, at, W.SPACED_EXACT)
-            data = body.tobytes()
-            self._learn(distinct[new], [data[starts[i] : ends[i]].decode("utf-8", "replace") for i in where[new]])
+            data, at_new = text.tobytes(), where[new]
+            self._learn(distinct[new], [data[i:j] for i, j in zip(starts[at_new].tolist(), ends[at_new].tolist())], plain[at_new])
             near = np.searchsorted(self.known, distinct)
         size = self.size[near][of] if len(of) else np.zeros(0, np.int64)
         begin = self.begin[near][of] if len(of) else np.zeros(0, np.int64)
@@ -175,4 +197,5 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                 number = [pa.array(np.full(len(own), batch.column(x)[i].as_py(), np.int32)) for x in ("part", "shard")]
                 yield pa.record_batch([*number, own, pa.array(at[:-1]), pa.array(np.diff(at)), tokens], names=schema.names)
 
-    return shards.mapInArrow(decode, schema).join(starts, ["part", "shard"]).select("id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "tokens")
+    # One row per shard: sent to all tasks, so that the decoded ids stay where they are.
+    return shards.mapInArrow(decode, schema).join(F.broadcast(starts), ["part", "shard"]).select("id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "tokens")

@@ -103,6 +103,11 @@ def word_bounds(body: np.ndarray, at: np.ndarray, alphabet: Alphabet) -> tuple[n
 def word_hashes(body: np.ndarray, at: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
     """A hash for every word in order, and the index of each row's first word (one more at the end)."""
     starts, ends = word_bounds(body, at, alphabet)
+    return run_hashes(body, starts, ends, alphabet), np.searchsorted(starts, at)
+
+
+def run_hashes(body: np.ndarray, starts: np.ndarray, ends: np.ndarray, alphabet: Alphabet) -> np.ndarray:
+    """A hash for every run of bytes, given in order and without overlaps."""
     out = np.empty(len(starts), np.uint64)
     low = 0
     while low < len(starts):
@@ -114,7 +119,7 @@ def word_hashes(body: np.ndarray, at: np.ndarray, alphabet: Alphabet) -> tuple[n
         s = starts[low:high] - origin
         out[low:high] = (sums[ends[low:high] - origin] - sums[s]) * back[s]
         low = high
-    return mix(out), np.searchsorted(starts, at)
+    return mix(out)
 
 
 def shingles(words: np.ndarray, first: np.ndarray, k: int, whole_if_short: bool = True) -> tuple[np.ndarray, np.ndarray]:

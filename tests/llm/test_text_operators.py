@@ -9,6 +9,7 @@ import random
 import re
 import unicodedata
 
+import pyarrow as pa
 import pytest
 
 from kvshift.llm.decontamination import benchmark_overlap
@@ -20,7 +21,8 @@ from kvshift.llm.near_duplicates import _shared_bands, near_duplicates
 from kvshift.llm.quality_rules import apply_quality_rules
 from kvshift.llm.text_scoring import score_texts
 from kvshift.llm.token_counts import count_tokens
-from kvshift.llm.token_shards import read_token_shards, write_token_shards
+from kvshift.llm.token_shards import WordEncoder, read_token_shards, write_token_shards
+from kvshift.llm.words import text_bytes
 from kvshift.session import new_run_dir
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -200,6 +202,35 @@ def test_tokens_match_the_tokenizers(spark, docs):
         start += len(ids)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizer files")
+def test_pieces_are_encoded_once_and_ids_are_not_shuffled(spark):
+    from tokenizers import Tokenizer
+
+    file = f"{TOKENIZERS}/word_bpe_49k.json"
+    stems, marks = ["the", "The", "grammar", "compression", "STATION"], ["", ",", "...", "?!", "|", "(", "'s", "<|endoftext|>", "7", "é"]
+    # Made-up texts: words between marks, rows that touch, and control strings in either case.
+    texts = [" ".join(f"{mark}{stem}{mark}" for stem in stems for mark in marks), "edge", "of rows", "", ",", ".a", "A<|ENDOFTEXT|>", "\u0130stanbul, e\u0301t\u00e9"]
+    body, at = text_bytes(pa.array(texts))
+    encoder, exact = WordEncoder(pathlib.Path(file).read_text()), Tokenizer.from_file(file)
+    ids, bounds = encoder.encode(body, at, 2)
+    for i, text in enumerate(texts):
+        assert ids[bounds[i] : bounds[i + 1]].tolist() == [*exact.encode(text, add_special_tokens=False).ids, 2], text
+    known = len(encoder.known)
+    encoder.encode(*text_bytes(pa.array(["(the, (GRAMMAR) compression?! ...station|the"])), 2)
+    assert len(encoder.known) == known + 1  # the lone ")"
+
+    docs, path = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), new_run_dir(spark, "tokens")
+    write_token_shards(docs, path, file)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_token_shards(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert "BroadcastHashJoin" in joins[0], plan
+
+
 def test_bands_are_dealt_out_once(spark):
     bands = spark.range(12).selectExpr("id", "explode(array(id % 2, 10 + id % 2, 100 + id)) AS band").cache()
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
