@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvshift.plans import snapshot as snap
@@ -19,34 +20,43 @@ from kvshift.sources.tables import collect_config, read_table
 REPORT_DDL = "merge_date date, n_inserted bigint, n_updated bigint, n_deleted bigint, n_unchanged bigint, n_items bigint"
 
 
-def merge_effects(table: DataFrame, records: DataFrame, changes: DataFrame) -> dict[str, int]:
-    """How many keys of a batch its merge inserts, updates, deletes or leaves as they are.
+def merge_effects(table: DataFrame, records: DataFrame, changes: DataFrame) -> dict[str, dict[str, int]]:
+    """How many keys the merge of each batch inserts, updates, deletes or leaves as they are, by batch.
 
-    ``table`` holds the rows before the merge, tombstones included; ``changes`` are the records that take
-    effect.  Only the key, order and deletion mark of a row are read, for the batch's keys alone.
+    ``table`` holds the rows before the first merge, tombstones included; ``changes`` are the records that take
+    effect.  Both name their ``batch``, and batches are merged in the order of their names.  The table's own rows
+    count as the batch ``""``, merged into an empty table.  One pass serves all batches, so the table is not read
+    again for each of them.
     """
     state = F.struct(F.coalesce("seq", F.lit(-1)).alias("seq"), (~F.col("deleted")).alias("present"))
-    keys = records.select("request_key").distinct()
-    before = table.join(keys, "request_key", "left_semi").select("request_key", state.alias("old"), F.lit(None).alias("new"))
-    arrived = changes.select("request_key", F.lit(None).alias("old"), state.alias("new"))
-    listed = keys.select("request_key", F.lit(None).alias("old"), F.lit(None).alias("new"))
-    per_key = before.unionByName(arrived).unionByName(listed).groupBy("request_key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    there = F.coalesce("old.present", F.lit(False))
+    arrived = changes.select("batch", "request_key", state.alias("new"))
+    listed = records.select("batch", "request_key", F.lit(None).alias("new"))
+    per_batch = arrived.unionByName(listed).groupBy("batch", "request_key").agg(F.max("new").alias("new"))
+    merges = table.select(F.lit("").alias("batch"), "request_key", state.alias("new")).unionByName(per_batch)
+    earlier = Window.partitionBy("request_key").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    # Of equal sequence numbers in different batches, a deletion counts, as in KeyedTable.standing.
+    old = F.max(F.struct("new.seq", (~F.col("new.present")).alias("deleted"))).over(earlier)
+    there = F.coalesce(~F.col("old.deleted"), F.lit(False))
     wins = F.coalesce(F.col("new.seq") > F.coalesce("old.seq", F.lit(-2)), F.lit(False))
     stays = F.when(wins, F.col("new.present")).otherwise(there)
     effect = F.when(~there & stays, "inserted").when(there & ~stays, "deleted").when(there & wins, "updated").otherwise("unchanged")
-    return {r["effect"]: r["count"] for r in per_key.groupBy(effect.alias("effect")).count().collect()}
+    effects: dict[str, dict[str, int]] = defaultdict(dict)
+    for r in merges.withColumn("old", old).groupBy("batch", effect.alias("effect")).count().collect():
+        effects[r["batch"]][r["effect"]] = r["count"]
+    return effects
 
 
-def merge_batch(table: KeyedTable, records: DataFrame, name: str, profile: Profile) -> dict[str, int]:
-    """Merge a batch of distinct change records into the table under ``name``; what :func:`merge_effects` found.
+def merge_batch(table: KeyedTable, records: DataFrame, name: str, profile: Profile, effects: dict[str, int] | None = None) -> dict[str, int]:
+    """Merge a batch of distinct change records into the table under ``name``; its effects.
 
-    A batch whose name the table has already committed changes nothing.
+    They are worked out by :func:`merge_effects` unless given.  A batch whose name the table has already committed
+    changes nothing.
     """
-    changes = change_rows(records)
-    effects = merge_effects(table.standing(), records, changes)
+    if effects is None:
+        named = records.withColumn("batch", F.lit(name))
+        effects = merge_effects(table.standing(), named, change_rows(named, "batch"))[name]
     if name not in table.committed_inputs():
-        table.merge(changes, [name], lambda rows: migrate_lines(rows, profile, None))
+        table.merge(change_rows(records), [name], lambda rows: migrate_lines(rows, profile, None))
     return effects
 
 
@@ -55,14 +65,15 @@ def merge_by_day(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, list[t
     run, profile = new_run_dir(spark, "daily"), snap.profile(spark, data_dir, "final")
     table = KeyedTable(spark, f"{run}/target")
     table.merge(snapshot_rows(snap.export_lines(spark, data_dir)), ["snapshot"], lambda rows: migrate_lines(rows, profile, None))
-    n_items = table.standing().count()
     # Dealt to one folder a day, so that a merge reads its own day only.
     records = distinct_records_by_key(change_records(read_table(spark, data_dir, CHANGES)))
     records.withColumn("day", F.to_date("arrived_at").cast("string")).write.partitionBy("day").parquet(f"{run}/arrived")
     arrived = spark.read.schema(records.withColumn("day", F.lit("")).schema).parquet(f"{run}/arrived")
-    report = []
+    named = arrived.withColumnRenamed("day", "batch")
+    effects = merge_effects(table.standing(), named, change_rows(named, "batch"))
+    n_items, report = effects[""].get("inserted", 0), []
     for day in sorted(r["day"] for r in collect_config(arrived.select("day").distinct())):
-        n = merge_batch(table, arrived.where(F.col("day") == day), f"changes-{day}", profile)
+        n = merge_batch(table, arrived.where(F.col("day") == day), f"changes-{day}", profile, effects[day])
         n_items += n.get("inserted", 0) - n.get("deleted", 0)
         report.append((dt.date.fromisoformat(day), *(n.get(e, 0) for e in ("inserted", "updated", "deleted", "unchanged")), n_items))
     if table.standing().where("NOT deleted").count() != n_items:

@@ -11,6 +11,7 @@ import pytest
 from kvshift.functions.item_forms import mask_item, table_rows
 from kvshift.plans import change_jobs, copy_jobs, daily_jobs
 from kvshift.plans.migration_jobs import migrate_snapshot_final_profile
+from kvshift.sinks.keyed_table import KeyedTable
 from tests.test_states_and_files import item_of, latest_items, read
 
 OPEN = """useCaseId state DOCUMENT_DOMAIN MIME_TYPE storageType marketplaceId marketplaceTimeZone invoiceCreationDate
@@ -136,7 +137,30 @@ def test_storage_entries_that_never_end(spark):
     assert found == [("d", ms) for ms in (86_401_000, None, None, None, None, 253_402_214_400_000, None)]
 
 
-def test_daily_merges(spark, data_root):
+def test_effects_of_several_merges_in_one_pass(spark):
+    # Made-up changes: late ones, a removal of a missing key, records without effect and a record without a key.
+    table = spark.createDataFrame([("a", None, False), ("b", None, False), ("c", 4, True)], "request_key string, seq bigint, deleted boolean")
+    batches = {
+        "1": [("a", 5, False), ("a", 3, True), ("b", 2, True), ("x", 1, True), (None, 7, False)],
+        "2": [("a", 4, True), ("b", 1, False), ("c", 3, False), ("d", 8, False), ("d", 8, True)],
+        "3": [("a", 6, True), ("b", 9, False), ("c", 5, False), ("d", 9, False), (None, 6, True)],
+    }
+    changes = [(batch, *row) for batch, rows in batches.items() for row in rows]
+    columns = "batch string, request_key string, seq bigint, deleted boolean"
+    without_effect = [("2", "x", 20, False), ("3", "new", 20, False), ("4", "d", 20, False)]
+    got = daily_jobs.merge_effects(table, spark.createDataFrame(changes + without_effect, columns), spark.createDataFrame(changes, columns))
+    assert got == {
+        "": {"inserted": 2, "unchanged": 1},
+        "1": {"updated": 1, "deleted": 1, "unchanged": 1, "inserted": 1},
+        "2": {"unchanged": 4, "inserted": 1},
+        "3": {"deleted": 1, "inserted": 2, "updated": 1, "unchanged": 2},
+        "4": {"unchanged": 1},
+    }
+    none = daily_jobs.merge_effects(table.limit(0), spark.createDataFrame([], columns), spark.createDataFrame([], columns))
+    assert none == {}
+
+
+def test_daily_merges(spark, data_root, monkeypatch):
     folder = f"{data_root}/sf0.001"
     records = {r["event_id"]: r for r in read(folder, "kv_change_lines")}.values()
     days = defaultdict(list)
@@ -159,8 +183,11 @@ def test_daily_merges(spark, data_root):
             else "u" if there(state, k) and state[k] != before[k] else "same" for k in keys
         )
         want.append((day, effects["i"], effects["u"], effects["d"], effects["same"], sum(p for _, p in state.values())))
+    reads, standing = [], KeyedTable.standing
+    monkeypatch.setattr(KeyedTable, "standing", lambda table: reads.append(table) or standing(table))
     table, report = daily_jobs.merge_by_day(spark, folder)
-    assert report == want
+    # The table is read for all reports at once and for the final count, not once a day.
+    assert report == want and len(reads) == 2
     items = lambda rows, key: {(r[key], r["version"], r["state"], r["item_json"]) for r in rows.collect()}
     merged = items(table.current(), "request_key")
     assert merged == items(change_jobs.apply_change_records_upsert(spark, folder), "request_id")
