@@ -108,3 +108,20 @@ def test_union_schema_resolves_conflicts(spark):
         "struct<a:struct<l:array<struct<m:struct<x:struct<s:string>>>>>,"
         "b:struct<m:struct<y:struct<n:string>>>,c:string,d:string,e:boolean>"
     )
+
+
+def test_pattern_of_lacking_attributes_takes_one_scan(spark):
+    from kvshift.plans.migration_jobs import with_lacking_pattern
+
+    # Made-up lines: absent, null and empty attributes, one inside another attribute, and one that is no text Unicode allows.
+    lines = {
+        "{}": 7, '{"a":null,"b":{}}': 5, '{"a":{"s":null},"b":"","c":[]}': 0, '{"x":{"a":{"s":"1"}},"c":0}': 3,
+        '{"a":{"s":"\\u00e9"},"b":false}': 4, '{"a":{"s":"\\ud800"},"c":{"n":"1"}}': 2,
+    }
+    items = spark.createDataFrame([(i, line) for i, line in enumerate(lines)] + [(9, None)], "id int, line string")
+    found = with_lacking_pattern(items, [("a", 0), ("b", 1), ("c", 2)])
+    assert found.columns == ["id", "line", "pattern"]
+    assert {r.line: r.pattern for r in found.collect()} == lines | {None: 7}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("json_tuple(") == 1 and "get_json_object(" not in plan
+    assert {r.pattern for r in with_lacking_pattern(items, []).collect()} == {0}
